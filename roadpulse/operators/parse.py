@@ -7,22 +7,59 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse import schemas
-from roadpulse.functions import decode_payload, is_json_object, text_to_timestamp
+from roadpulse.functions import decode_payload, text_to_timestamp
 
 SOURCE_COLUMNS = ("topic", "partition", "offset")
 
 
+CORRUPT = "_corrupt_record"
+JSON_SPACE = " \t\r\n"
+
+
+def object_shaped(text: F.Column) -> F.Column:
+    """Text whose first and last non-blank characters are '{' and '}'.
+
+    Spark's JSON reader accepts trailing text after the first object; this
+    check rejects it without a second parse.
+    """
+    stripped = F.btrim(text, F.lit(JSON_SPACE))
+    return F.coalesce(stripped.startswith("{") & stripped.endswith("}"), F.lit(False))
+
+
+def parse_payload(envelope: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse ``value`` once into ``schema`` fields plus ``_text`` and ``_is_obj``.
+
+    ``_is_obj`` is true for one complete JSON object.  The reader's corrupt
+    record column marks text that failed to parse; when it is set and no field
+    survived, the text was not an object (truncated, an array, a scalar).  A
+    mistyped field also sets it, but leaves the other fields parsed.
+    """
+    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
+    text = decode_payload("value")
+    keep_cols = [F.col(c) for c in keep]
+    staged = envelope.select(
+        *keep_cols,
+        text.alias("_text"),
+        F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("_msg"),
+    )
+    any_field = F.lit(False)
+    for f in schema.fields:
+        any_field = any_field | F.col(f"_msg.{f.name}").isNotNull()
+    is_obj = object_shaped(F.col("_text")) & (F.col(f"_msg.{CORRUPT}").isNull() | any_field)
+    flagged = staged.select(*keep_cols, "_text", "_msg", is_obj.alias("_is_obj"))
+    fields = [F.when(F.col("_is_obj"), F.col(f"_msg.{f.name}")).alias(f.name) for f in schema.fields]
+    return flagged.select(*keep_cols, "_text", "_is_obj", *fields)
+
+
 def parse_json_value(envelope: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse the ``value`` bytes as one JSON object with ``schema``.
 
     A missing, null or mistyped field is null and the other fields survive;
     text fields take JSON numbers as their text.  A value that is not one
     complete JSON object gives a row of nulls, so the row count never changes.
-    The payload is parsed once per row into a struct, then unpacked.
+    The payload is parsed once per row.
     """
-    text = decode_payload("value")
-    message = F.when(is_json_object(text), F.from_json(text, schema)).alias("_msg")
-    return envelope.select(*[F.col(c) for c in keep], message).select(*[F.col(c) for c in keep], "_msg.*")
+    return parse_payload(envelope, schema, keep).drop("_text", "_is_obj")
 
 
 def parse_telemetry(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -93,17 +130,15 @@ def parse_sensor_csv(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 def parse_sensor_any(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sensor readings sent either as JSON objects or as comma-separated lines.
 
-    Adds ``format``: ``json``, ``csv`` or null when the text is neither.
+    Adds ``format``: ``json``, ``csv`` or null when the text is neither, and
+    keeps ``_text`` for callers that classify the message further.
     """
-    staged = envelope.select(*[F.col(c) for c in keep], decode_payload("value").alias("_text"))
-    is_json = is_json_object(F.col("_text"))
-    is_csv = ~is_json & is_csv_reading(F.col("_text"))
-    parsed = F.from_json(F.col("_text"), schemas.SENSOR)
+    parsed = parse_payload(envelope, schemas.SENSOR, keep)
+    is_csv = ~F.col("_is_obj") & is_csv_reading(F.col("_text"))
     csv_cols = sensor_from_csv_text(F.col("_text"))
-    cols = []
-    for field, csv_col in zip(schemas.SENSOR.fields, csv_cols):
-        cols.append(
-            F.when(is_json, parsed.getField(field.name)).when(is_csv, csv_col).alias(field.name)
-        )
-    fmt = F.when(is_json, F.lit("json")).when(is_csv, F.lit("csv")).alias("format")
-    return staged.select(*[F.col(c) for c in keep], *cols, fmt)
+    cols = [
+        F.when(F.col("_is_obj"), F.col(f.name)).when(is_csv, c).alias(f.name)
+        for f, c in zip(schemas.SENSOR.fields, csv_cols)
+    ]
+    fmt = F.when(F.col("_is_obj"), F.lit("json")).when(is_csv, F.lit("csv")).alias("format")
+    return parsed.select(*[F.col(c) for c in keep], "_text", *cols, fmt)

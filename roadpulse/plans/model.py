@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from roadpulse.operators import metrics as M
 from roadpulse.operators import model as ML
-from roadpulse.plans.telemetry import segment_metrics, telemetry_rows
+from roadpulse.plans.telemetry import TELEMETRY_MESSAGES_SQL, segment_metrics, telemetry_rows
 from roadpulse.session import run_dir
 
 TRAIN_CUTOFF = "2026-03-10 00:00:00"
@@ -127,3 +127,12 @@ def congestion_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
     scored.unpersist()
     schema = "test_rows bigint, positives bigint, predicted_positives bigint, accuracy double, auc double"
     return spark.createDataFrame([result], schema)
+
+
+# Reference SQL (DuckDB) for the rule label over the segment windows.
+CONGESTION_LABEL_SQL = (
+    TELEMETRY_MESSAGES_SQL
+    + """
+SELECT *, CASE WHEN avg_speed < 15 AND percent_slow > 0.4 THEN 1 ELSE 0 END AS congested FROM windows
+"""
+)

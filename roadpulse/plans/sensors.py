@@ -131,3 +131,101 @@ def batch_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{run_dir(spark, 'processing')}/sensor_readings"
     df.write.mode("errorifexists").parquet(target)
     return spark.read.schema(schemas.SENSOR).parquet(target)
+
+
+# Reference SQL (DuckDB, tables registered as views by name).  Sensor JSON:
+# integer fields take only JSON integers in range, the speed any JSON number;
+# text that is not one JSON object gives a row of nulls.
+SENSOR_MESSAGES_SQL = r"""
+WITH msg AS (
+  SELECT "topic", "partition", "offset", "timestamp" AS arrival,
+         CASE WHEN "value" IS NOT NULL THEN decode("value") END AS txt
+  FROM sensor_log
+), obj AS (
+  SELECT *, CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS j FROM msg
+), sensor AS (
+  SELECT "topic", "partition", "offset", arrival,
+    j ->> '$.id' AS id,
+    j ->> '$.serial_number' AS serial_number,
+    CASE WHEN json_type(j, '$.message_number') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.message_number' AS INTEGER) END AS message_number,
+    CASE WHEN json_type(j, '$.timestamp_seconds') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.timestamp_seconds' AS BIGINT) END AS timestamp_seconds,
+    CASE WHEN json_type(j, '$.lane') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.lane' AS INTEGER) END AS lane,
+    CASE WHEN json_type(j, '$.vehicle_class') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.vehicle_class' AS INTEGER) END AS vehicle_class,
+    CASE WHEN json_type(j, '$.vehicle_volume') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.vehicle_volume' AS INTEGER) END AS vehicle_volume,
+    CASE WHEN json_type(j, '$.vehicle_avg_speed') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.vehicle_avg_speed')::DOUBLE END AS vehicle_avg_speed
+  FROM obj
+)
+"""
+
+SENSOR_ROLLUP_SQL = SENSOR_MESSAGES_SQL + """
+SELECT serial_number, timestamp_seconds, vehicle_class,
+       sum(vehicle_volume)::BIGINT AS total_volume, avg(vehicle_avg_speed) AS avg_speed
+FROM sensor GROUP BY ALL
+"""
+
+SENSOR_ROLLUP_COUNTED_SQL = SENSOR_MESSAGES_SQL + """
+SELECT serial_number, timestamp_seconds, vehicle_class,
+       sum(vehicle_volume)::BIGINT AS total_volume, avg(vehicle_avg_speed) AS avg_speed, count(*) AS record_count
+FROM sensor GROUP BY ALL
+"""
+
+
+def _windowed_rollup_sql(seconds: int) -> str:
+    return SENSOR_MESSAGES_SQL + f"""
+SELECT serial_number, vehicle_class,
+       make_timestamp((timestamp_seconds // {seconds}) * {seconds} * 1000000) AS window_start,
+       make_timestamp(((timestamp_seconds // {seconds}) * {seconds} + {seconds}) * 1000000) AS window_end,
+       sum(vehicle_volume)::BIGINT AS total_volume, avg(vehicle_avg_speed) AS avg_speed, count(*) AS record_count
+FROM sensor WHERE timestamp_seconds IS NOT NULL GROUP BY ALL
+"""
+
+
+SENSOR_WINDOWED_ROLLUP_5S_SQL = _windowed_rollup_sql(5)
+SENSOR_WINDOWED_ROLLUP_1S_SQL = _windowed_rollup_sql(1)
+
+LANE_FLOW_SQL = SENSOR_MESSAGES_SQL + """
+SELECT serial_number, lane, make_timestamp((timestamp_seconds // 60) * 60 * 1000000) AS window_start,
+       sum(vehicle_volume)::BIGINT AS vehicles, (sum(vehicle_volume) * 60)::BIGINT AS hourly_rate
+FROM sensor WHERE timestamp_seconds IS NOT NULL GROUP BY ALL
+"""
+
+DEVICE_READINGS_ROLLUP_SQL = """
+SELECT serial_number, timestamp_seconds, vehicle_class,
+       sum(vehicle_volume)::BIGINT AS total_volume, avg(vehicle_avg_speed) AS avg_speed
+FROM sensor_readings GROUP BY ALL
+"""
+
+DEVICE_ROW_COUNTS_SQL = "SELECT device, count(*) AS row_count FROM sensor_readings GROUP BY device"
+
+TIME_KEY_SQL = """
+lpad((((timestamp_seconds % 86400) + 86400) % 86400 // 3600)::VARCHAR, 2, '0') || ':' ||
+lpad(((((timestamp_seconds % 86400) + 86400) % 86400 % 3600) // 60)::VARCHAR, 2, '0') || ':' ||
+lpad((((timestamp_seconds % 86400) + 86400) % 60)::VARCHAR, 2, '0')
+"""
+
+TIME_KEY_COLUMN_SQL = f"SELECT id, source_file, timestamp_seconds, {TIME_KEY_SQL} AS time_key FROM sensor_readings"
+
+EPOCH_TO_EVENT_TIME_SQL = """
+SELECT id, source_file, timestamp_seconds, make_timestamp(timestamp_seconds * 1000000) AS event_time
+FROM sensor_readings
+"""
+
+TIME_OF_DAY_SLICE_SQL = """
+SELECT * FROM sensor_readings WHERE ((timestamp_seconds % 86400) + 86400) % 86400 = 27000
+"""
+
+SPEED_TREND_SQL = """
+WITH w AS (
+  SELECT serial_number, (timestamp_seconds // 60) * 60 AS ws,
+         avg(vehicle_avg_speed) AS mean_speed,
+         sum(vehicle_volume * vehicle_avg_speed) FILTER (WHERE vehicle_volume IS NOT NULL AND vehicle_avg_speed IS NOT NULL) AS vs,
+         sum(vehicle_volume) FILTER (WHERE vehicle_volume IS NOT NULL AND vehicle_avg_speed IS NOT NULL) AS v
+  FROM sensor_readings WHERE serial_number IS NOT NULL AND timestamp_seconds IS NOT NULL
+  GROUP BY ALL
+)
+SELECT serial_number, make_timestamp(ws * 1000000) AS window_start, mean_speed,
+       CASE WHEN v <> 0 THEN vs / v END AS weighted_speed,
+       mean_speed - lag(mean_speed) OVER (PARTITION BY serial_number ORDER BY ws) AS change,
+       avg(mean_speed) OVER (PARTITION BY serial_number ORDER BY ws RANGE BETWEEN 120 PRECEDING AND CURRENT ROW) AS trailing_mean
+FROM w
+"""

@@ -99,3 +99,115 @@ def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = telemetry_rows(spark, data_dir, arrival=True)
     windows = M.segment_metrics(rows, extra=[F.max("arrival").alias("emitted_at")])
     return Mon.processing_latency(windows)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what the
+# telemetry queries return.  Parsed messages: a value that is one JSON object
+# gives its fields; text fields take any JSON value as text, numeric fields
+# only JSON numbers; event time only for date-time text with an optional
+# fraction and Z or +HH:MM offset.
+TELEMETRY_MESSAGES_SQL = r"""
+WITH msg AS (
+  SELECT "topic", "partition", "offset", "timestamp" AS arrival,
+         CASE WHEN "value" IS NOT NULL THEN decode("value") END AS txt
+  FROM telemetry_log
+), obj AS (
+  SELECT *, CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS j FROM msg
+), tel AS (
+  SELECT "topic", "partition", "offset", arrival, txt, j IS NOT NULL AS is_obj,
+    j ->> '$.vehicle_id' AS vehicle_id,
+    j ->> '$.timestamp' AS "timestamp",
+    CASE WHEN json_type(j, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.lat')::DOUBLE END AS lat,
+    CASE WHEN json_type(j, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.lon')::DOUBLE END AS lon,
+    CASE WHEN json_type(j, '$.speed') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.speed')::DOUBLE END AS speed,
+    CASE WHEN json_type(j, '$.heading') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.heading')::DOUBLE END AS heading,
+    j ->> '$.road_segment_id' AS road_segment_id,
+    j ->> '$.weather_code' AS weather_code
+  FROM obj
+), events AS (
+  SELECT *,
+    CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+         THEN CASE WHEN regexp_matches("timestamp", '(Z|[+-]\d{2}:\d{2})$')
+                   THEN try_cast("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+                   ELSE try_cast("timestamp" AS TIMESTAMP) END
+    END AS event_time
+  FROM tel
+), windows AS (
+  SELECT road_segment_id,
+         make_timestamp((epoch_us(event_time) // 120000000) * 120000000) AS window_start,
+         make_timestamp((epoch_us(event_time) // 120000000) * 120000000 + 120000000) AS window_end,
+         avg(speed) AS avg_speed,
+         count(*)::INTEGER AS vehicle_count,
+         (count(*) FILTER (WHERE speed < 20))::DOUBLE / count(*) AS percent_slow
+  FROM events WHERE event_time IS NOT NULL
+  GROUP BY ALL
+)
+"""
+
+SEGMENT_METRICS_SQL = TELEMETRY_MESSAGES_SQL + "SELECT * FROM windows"
+
+SEGMENT_METRICS_WIRE_SQL = TELEMETRY_MESSAGES_SQL + """
+SELECT road_segment_id, strftime(window_start, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(window_end, '%Y-%m-%d %H:%M:%S') AS window_end, avg_speed, vehicle_count, percent_slow
+FROM windows
+"""
+
+PERCENT_SLOW_BY_SEGMENT_SQL = TELEMETRY_MESSAGES_SQL + """
+SELECT road_segment_id, count(*) AS messages, count(*) FILTER (WHERE speed < 20) AS slow,
+       (count(*) FILTER (WHERE speed < 20))::DOUBLE / count(*) AS percent_slow
+FROM events WHERE event_time IS NOT NULL GROUP BY road_segment_id
+"""
+
+LATEST_SEGMENT_STATE_SQL = TELEMETRY_MESSAGES_SQL + """
+SELECT * FROM windows
+QUALIFY row_number() OVER (PARTITION BY road_segment_id ORDER BY window_start DESC) = 1
+"""
+
+TEXT_TO_TIMESTAMP_PARSE_SQL = TELEMETRY_MESSAGES_SQL + """
+SELECT "topic", "partition", "offset", "timestamp" AS timestamp_text, event_time FROM events
+"""
+
+VALIDATE_REQUIRED_FIELDS_SQL = TELEMETRY_MESSAGES_SQL + """
+SELECT "topic", "partition", "offset",
+       concat_ws(',', CASE WHEN vehicle_id IS NULL THEN 'vehicle_id' END,
+                      CASE WHEN "timestamp" IS NULL THEN 'timestamp' END,
+                      CASE WHEN road_segment_id IS NULL THEN 'road_segment_id' END) AS missing_fields,
+       vehicle_id IS NOT NULL AND "timestamp" IS NOT NULL AND road_segment_id IS NOT NULL AS is_valid
+FROM events
+"""
+
+TELEMETRY_DEAD_LETTERS_SQL = TELEMETRY_MESSAGES_SQL + r"""
+SELECT "topic", "partition", "offset",
+       CASE WHEN reason IS NULL THEN 'valid' ELSE 'dead' END AS status, reason
+FROM (
+  SELECT *, CASE
+      WHEN txt IS NULL OR regexp_full_match(txt, '\s*') THEN 'empty'
+      WHEN NOT is_obj THEN 'malformed'
+      WHEN vehicle_id IS NULL OR "timestamp" IS NULL OR road_segment_id IS NULL THEN 'missing_required'
+      WHEN event_time IS NULL THEN 'bad_timestamp'
+    END AS reason
+  FROM events
+)
+"""
+
+SUSTAINED_CONGESTION_SQL = TELEMETRY_MESSAGES_SQL + """
+SELECT w.road_segment_id, w2.window_start AS run_start, w.window_end AS run_end
+FROM windows w
+JOIN windows w1 ON w1.road_segment_id IS NOT DISTINCT FROM w.road_segment_id
+               AND w1.window_start = w.window_start - INTERVAL 2 MINUTE
+JOIN windows w2 ON w2.road_segment_id IS NOT DISTINCT FROM w.road_segment_id
+               AND w2.window_start = w.window_start - INTERVAL 4 MINUTE
+WHERE w.percent_slow > 0.6 AND w1.percent_slow > 0.6 AND w2.percent_slow > 0.6
+"""
+
+PROCESSING_LATENCY_SQL = TELEMETRY_MESSAGES_SQL + """
+SELECT road_segment_id, count(*) AS windows, avg(latency_ms) AS mean_ms, max(latency_ms) AS max_ms,
+       (count(*) FILTER (WHERE latency_ms <= 5000))::DOUBLE / count(*) AS within_sla
+FROM (
+  SELECT road_segment_id,
+         epoch_us(max(arrival)) // 1000 - ((epoch_us(event_time) // 120000000) * 120000000 + 120000000) // 1000 AS latency_ms
+  FROM events WHERE event_time IS NOT NULL
+  GROUP BY road_segment_id, (epoch_us(event_time) // 120000000)
+)
+GROUP BY road_segment_id
+"""
