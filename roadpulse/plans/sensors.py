@@ -81,10 +81,11 @@ def parse_sensor_csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format, dead-letter status and reason of every sensor message."""
-    use_utc(spark)
-    classified = Q.classify_sensor(read_table(spark, data_dir, "sensor_log"), SOURCE_COLUMNS)
-    return classified.select(*SOURCE_COLUMNS, "format", "status", "reason")
+    """Route the sensor topic: unusable messages to the dead-letter topic with a
+    reason; JSON and comma-separated readings pass on.  One row per message."""
+    from roadpulse.plans.routing import route_topic
+
+    return route_topic(spark, data_dir, "sensor_log", "sensor")
 
 
 def epoch_to_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,3 +230,47 @@ SELECT serial_number, make_timestamp(ws * 1000000) AS window_start, mean_speed,
        avg(mean_speed) OVER (PARTITION BY serial_number ORDER BY ws RANGE BETWEEN 120 PRECEDING AND CURRENT ROW) AS trailing_mean
 FROM w
 """
+
+# Comma-separated sensor lines (continuing the CTEs above): eight cells, not
+# starting with '{'; blank cells and cells that are not of the column's type are null.
+SENSOR_CSV_CTES = r"""
+, cells AS (
+  SELECT "topic", "partition", "offset", string_split(txt, ',') AS c FROM msg
+  WHERE NOT starts_with(txt, '{') AND len(string_split(txt, ',')) = 8
+), csv AS (
+  SELECT "topic", "partition", "offset",
+    CASE WHEN trim(c[1]) <> '' THEN c[1] END AS id,
+    CASE WHEN trim(c[2]) <> '' THEN c[2] END AS serial_number,
+    CASE WHEN regexp_full_match(trim(c[3]), '[+-]?\d+') THEN try_cast(trim(c[3]) AS INTEGER) END AS message_number,
+    CASE WHEN regexp_full_match(trim(c[4]), '[+-]?\d+') THEN try_cast(trim(c[4]) AS BIGINT) END AS timestamp_seconds,
+    CASE WHEN regexp_full_match(trim(c[5]), '[+-]?\d+') THEN try_cast(trim(c[5]) AS INTEGER) END AS lane,
+    CASE WHEN regexp_full_match(trim(c[6]), '[+-]?\d+') THEN try_cast(trim(c[6]) AS INTEGER) END AS vehicle_class,
+    CASE WHEN regexp_full_match(trim(c[7]), '[+-]?\d+') THEN try_cast(trim(c[7]) AS INTEGER) END AS vehicle_volume,
+    CASE WHEN trim(c[8]) <> '' THEN try_cast(trim(c[8]) AS DOUBLE) END AS vehicle_avg_speed
+  FROM cells
+)
+"""
+
+PARSE_SENSOR_CSV_MESSAGES_SQL = SENSOR_MESSAGES_SQL + SENSOR_CSV_CTES + """
+SELECT "topic", "partition", "offset", id, serial_number, message_number, timestamp_seconds, lane,
+       vehicle_class, vehicle_volume, vehicle_avg_speed
+FROM csv
+"""
+
+SENSOR_DEAD_LETTERS_SQL = SENSOR_MESSAGES_SQL + SENSOR_CSV_CTES + r"""
+SELECT "topic", "partition", "offset", fmt AS format,
+       CASE WHEN reason IS NULL THEN 'valid' ELSE 'dead' END AS status, reason
+FROM (
+  SELECT o."topic", o."partition", o."offset",
+    CASE WHEN o.j IS NOT NULL THEN 'json' WHEN c."offset" IS NOT NULL THEN 'csv' END AS fmt,
+    CASE
+      WHEN o.txt IS NULL OR regexp_full_match(o.txt, '\s*') THEN 'empty'
+      WHEN o.j IS NULL AND c."offset" IS NULL THEN 'malformed'
+      WHEN o.j IS NOT NULL AND (s.serial_number IS NULL OR s.timestamp_seconds IS NULL) THEN 'missing_required'
+      WHEN o.j IS NULL AND (c.serial_number IS NULL OR c.timestamp_seconds IS NULL) THEN 'missing_required'
+    END AS reason
+  FROM obj o
+  JOIN sensor s ON s."topic" = o."topic" AND s."partition" = o."partition" AND s."offset" = o."offset"
+  LEFT JOIN csv c ON c."topic" = o."topic" AND c."partition" = o."partition" AND c."offset" = o."offset"
+)
+"""

@@ -82,10 +82,15 @@ def clean_normalize_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead-letter status and reason of every telemetry message."""
-    use_utc(spark)
-    classified = Q.classify_telemetry(read_table(spark, data_dir, "telemetry_log"), SOURCE_COLUMNS)
-    return classified.select(*SOURCE_COLUMNS, "status", "reason")
+    """Route the telemetry topic: dead letters with payload and reason to
+    ``dlq_traffic_stream``, valid messages on to the metrics input.
+
+    Runs the streaming router over the archived topic and reads both outputs
+    back as one status row per message.
+    """
+    from roadpulse.plans.routing import route_topic
+
+    return route_topic(spark, data_dir, "telemetry_log", "telemetry")
 
 
 def sustained_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
