@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.windows import duration_seconds, spark_duration
@@ -21,19 +21,25 @@ def sustained_congestion(
 
     A window is slow when ``percent_slow > above``.  Runs need windows that are
     adjacent in time: a missing window breaks the run, and every further slow
-    window alerts again.  Only slow windows reach the analytic step, and a
-    segment has at most one row per window length of time, so the per-segment
-    sort is bounded by the time span, not by message volume.
+    window alerts again.  Each slow window is counted toward itself and the
+    ``windows - 1`` windows after it; a window credited ``windows`` times ends
+    a run.  That is an aggregate keyed by (segment, window), so it combines
+    map-side and never sorts a segment's history in one task.
     """
     width = duration_seconds(duration)
-    slow = metrics.where(F.col("percent_slow") > F.lit(above)).select("road_segment_id", "window_start", "window_end")
-    by_segment = Window.partitionBy("road_segment_id").orderBy("window_start")
-    earliest = F.lag("window_start", windows - 1).over(by_segment)
-    runs = slow.select("road_segment_id", "window_start", "window_end", earliest.alias("run_start"))
+    slow = metrics.where(F.col("percent_slow") > F.lit(above)).select("road_segment_id", "window_start")
+    steps = F.explode(F.sequence(F.lit(0), F.lit(windows - 1))).alias("_step")
+    credited = slow.select("road_segment_id", "window_start", steps).select(
+        "road_segment_id",
+        F.timestamp_seconds(F.unix_seconds("window_start") + F.col("_step") * F.lit(width)).alias("_end_window"),
+    )
+    runs = credited.groupBy("road_segment_id", "_end_window").agg(F.count(F.lit(1)).alias("_slow"))
     span = (windows - 1) * width
-    return runs.where(
-        F.unix_seconds(F.col("window_start")) - F.unix_seconds(F.col("run_start")) == F.lit(span)
-    ).select("road_segment_id", "run_start", F.col("window_end").alias("run_end"))
+    return runs.where(F.col("_slow") == F.lit(windows)).select(
+        "road_segment_id",
+        F.timestamp_seconds(F.unix_seconds("_end_window") - F.lit(span)).alias("run_start"),
+        F.timestamp_seconds(F.unix_seconds("_end_window") + F.lit(width)).alias("run_end"),
+    )
 
 
 def sustained_congestion_stream(

@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.windows import duration_seconds
@@ -30,24 +30,34 @@ def congestion_label(metrics: DataFrame, horizon: int = 0, duration: str = M.DEF
     """Add ``congested``; with a positive ``horizon`` take the label of the
     segment's window ``horizon`` window lengths later, dropping windows without one.
 
-    The shifted label comes from ``lead`` over each segment's windows ordered in
-    time, checked to be exactly ``horizon`` lengths ahead; a segment holds at
-    most one row per window length, so the sort per segment is time-bounded.
+    The later window's label is moved back onto the earlier window start and
+    both are brought together by an aggregate on (segment, window start), a
+    key with one row per side, so no segment's history is sorted in one task
+    and a null segment matches itself.
     """
     labelled = metrics.withColumn("congested", congestion_rule())
     if horizon <= 0:
         return labelled
     ahead = horizon * duration_seconds(duration)
-    by_segment = Window.partitionBy("road_segment_id").orderBy("window_start")
-    nxt_start = F.lead("window_start", horizon).over(by_segment)
-    nxt_label = F.lead("congested", horizon).over(by_segment)
-    shifted = labelled.select(*metrics.columns, nxt_start.alias("_next_start"), nxt_label.alias("_next_label"))
-    # Rows are at distinct window starts, so the row `horizon` steps ahead is
-    # exactly `ahead` seconds later only when no window in between is missing.
-    target = shifted.where(
-        F.unix_seconds(F.col("_next_start")) - F.unix_seconds(F.col("window_start")) == F.lit(ahead)
+    current = labelled.select(
+        "road_segment_id", "window_start",
+        F.struct(*[F.col(c) for c in metrics.columns if c not in ("road_segment_id", "window_start")]).alias("_row"),
+        F.lit(None).cast("int").alias("_next"),
+    )
+    later = labelled.select(
+        "road_segment_id",
+        F.timestamp_seconds(F.unix_seconds("window_start") - F.lit(ahead)).alias("window_start"),
+        F.lit(None).cast(current.schema["_row"].dataType).alias("_row"),
+        F.col("congested").alias("_next"),
+    )
+    paired = current.unionByName(later).groupBy("road_segment_id", "window_start").agg(
+        F.first("_row", ignorenulls=True).alias("_row"), F.max("_next").alias("_next")
+    )
+    kept = paired.where(F.col("_row").isNotNull() & F.col("_next").isNotNull())
+    return kept.select(
+        *[F.col(c) if c in ("road_segment_id", "window_start") else F.col(f"_row.{c}").alias(c) for c in metrics.columns],
+        F.col("_next").cast("int").alias("congested"),
     )
-    return target.select(*metrics.columns, F.col("_next_label").alias("congested"))
 
 
 def weather_mode() -> Column:

@@ -136,3 +136,25 @@ CONGESTION_LABEL_SQL = (
 SELECT *, CASE WHEN avg_speed < 15 AND percent_slow > 0.4 THEN 1 ELSE 0 END AS congested FROM windows
 """
 )
+
+CONGESTION_LABEL_HORIZON_SQL = TELEMETRY_MESSAGES_SQL + """
+SELECT w.*, CASE WHEN n.avg_speed < 15 AND n.percent_slow > 0.4 THEN 1 ELSE 0 END AS congested
+FROM windows w JOIN windows n
+  ON n.road_segment_id IS NOT DISTINCT FROM w.road_segment_id AND n.window_start = w.window_start + INTERVAL 2 MINUTE
+"""
+
+CONGESTION_FEATURES_SQL = TELEMETRY_MESSAGES_SQL + r"""
+, codes AS (
+  SELECT road_segment_id, make_timestamp((epoch_us(event_time) // 120000000) * 120000000) AS window_start,
+         try_cast(trim(weather_code) AS INTEGER) AS code, count(*) AS n
+  FROM events
+  WHERE event_time IS NOT NULL AND regexp_full_match(trim(weather_code), '[+-]?\d+')
+  GROUP BY ALL
+), top AS (
+  SELECT road_segment_id, window_start, code FROM codes
+  QUALIFY row_number() OVER (PARTITION BY road_segment_id, window_start ORDER BY n DESC, code) = 1
+)
+SELECT w.*, coalesce(t.code, -1) AS weather_code, hour(w.window_start)::INTEGER AS time_of_day
+FROM windows w LEFT JOIN top t
+  ON t.road_segment_id IS NOT DISTINCT FROM w.road_segment_id AND t.window_start = w.window_start
+"""
