@@ -56,10 +56,17 @@ def parse_json_value(envelope: DataFrame, schema: T.StructType, keep: tuple[str,
 
     A missing, null or mistyped field is null and the other fields survive;
     text fields take JSON numbers as their text.  A value that is not one
-    complete JSON object gives a row of nulls, so the row count never changes.
-    The payload is parsed once per row.
+    complete JSON object gives a row of nulls, so the row count never changes:
+    the reader itself nulls every field of text that fails to parse, and the
+    shape check covers text trailing a complete object.  Because nothing here
+    reads all fields, the optimizer narrows the parse to the fields a query
+    uses, and each payload is still parsed once.
     """
-    return parse_payload(envelope, schema, keep).drop("_text", "_is_obj")
+    text = decode_payload("value")
+    keep_cols = [F.col(c) for c in keep]
+    staged = envelope.select(*keep_cols, text.alias("_text"))
+    message = F.when(object_shaped(F.col("_text")), F.from_json(F.col("_text"), schema)).alias("_msg")
+    return staged.select(*keep_cols, message).select(*keep_cols, "_msg.*")
 
 
 def parse_telemetry(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
