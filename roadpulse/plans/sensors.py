@@ -257,20 +257,37 @@ SELECT "topic", "partition", "offset", id, serial_number, message_number, timest
 FROM csv
 """
 
-SENSOR_DEAD_LETTERS_SQL = SENSOR_MESSAGES_SQL + SENSOR_CSV_CTES + r"""
-SELECT "topic", "partition", "offset", fmt AS format,
-       CASE WHEN reason IS NULL THEN 'valid' ELSE 'dead' END AS status, reason
-FROM (
-  SELECT o."topic", o."partition", o."offset",
-    CASE WHEN o.j IS NOT NULL THEN 'json' WHEN c."offset" IS NOT NULL THEN 'csv' END AS fmt,
-    CASE
-      WHEN o.txt IS NULL OR regexp_full_match(o.txt, '\s*') THEN 'empty'
-      WHEN o.j IS NULL AND c."offset" IS NULL THEN 'malformed'
-      WHEN o.j IS NOT NULL AND (s.serial_number IS NULL OR s.timestamp_seconds IS NULL) THEN 'missing_required'
-      WHEN o.j IS NULL AND (c.serial_number IS NULL OR c.timestamp_seconds IS NULL) THEN 'missing_required'
-    END AS reason
-  FROM obj o
-  JOIN sensor s ON s."topic" = o."topic" AND s."partition" = o."partition" AND s."offset" = o."offset"
-  LEFT JOIN csv c ON c."topic" = o."topic" AND c."partition" = o."partition" AND c."offset" = o."offset"
+SENSOR_REASONS_SQL = SENSOR_MESSAGES_SQL + SENSOR_CSV_CTES + r"""
+SELECT o."topic", o."partition", o."offset", o.arrival,
+  CASE WHEN o.j IS NOT NULL THEN 'json' WHEN c."offset" IS NOT NULL THEN 'csv' END AS format,
+  CASE
+    WHEN o.txt IS NULL OR regexp_full_match(o.txt, '\s*') THEN 'empty'
+    WHEN o.j IS NULL AND c."offset" IS NULL THEN 'malformed'
+    WHEN o.j IS NOT NULL AND (s.serial_number IS NULL OR s.timestamp_seconds IS NULL) THEN 'missing_required'
+    WHEN o.j IS NULL AND (c.serial_number IS NULL OR c.timestamp_seconds IS NULL) THEN 'missing_required'
+  END AS reason
+FROM obj o
+JOIN sensor s ON s."topic" = o."topic" AND s."partition" = o."partition" AND s."offset" = o."offset"
+LEFT JOIN csv c ON c."topic" = o."topic" AND c."partition" = o."partition" AND c."offset" = o."offset"
+"""
+
+SENSOR_DEAD_LETTERS_SQL = (
+    """SELECT "topic", "partition", "offset", format, CASE WHEN reason IS NULL THEN 'valid' ELSE 'dead' END AS status, reason
+FROM ("""
+    + SENSOR_REASONS_SQL
+    + ")"
 )
+
+PARSE_SENSOR_MESSAGES_SQL = SENSOR_MESSAGES_SQL + """
+SELECT "topic", "partition", "offset", id, serial_number, message_number, timestamp_seconds, lane,
+       vehicle_class, vehicle_volume, vehicle_avg_speed
+FROM sensor
+"""
+
+FORMAT_READING_LINES_SQL = f"""
+SELECT id, device,
+  '[' || {TIME_KEY_SQL.strip()} || '] TIME ' || timestamp_seconds::VARCHAR || ' DEVICE ' || device ||
+  ' SENDING: Speed ' || CASE WHEN isnan(vehicle_avg_speed) THEN 'NaN' ELSE vehicle_avg_speed::VARCHAR END ||
+  ' km/h, Volume ' || vehicle_volume::VARCHAR AS line
+FROM sensor_readings
 """

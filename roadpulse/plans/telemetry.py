@@ -181,18 +181,49 @@ SELECT "topic", "partition", "offset",
 FROM events
 """
 
-TELEMETRY_DEAD_LETTERS_SQL = TELEMETRY_MESSAGES_SQL + r"""
-SELECT "topic", "partition", "offset",
-       CASE WHEN reason IS NULL THEN 'valid' ELSE 'dead' END AS status, reason
-FROM (
-  SELECT *, CASE
-      WHEN txt IS NULL OR regexp_full_match(txt, '\s*') THEN 'empty'
-      WHEN NOT is_obj THEN 'malformed'
-      WHEN vehicle_id IS NULL OR "timestamp" IS NULL OR road_segment_id IS NULL THEN 'missing_required'
-      WHEN event_time IS NULL THEN 'bad_timestamp'
-    END AS reason
-  FROM events
+TELEMETRY_REASONS_SQL = TELEMETRY_MESSAGES_SQL + r"""
+SELECT "topic", "partition", "offset", arrival, CASE
+    WHEN txt IS NULL OR regexp_full_match(txt, '\s*') THEN 'empty'
+    WHEN NOT is_obj THEN 'malformed'
+    WHEN vehicle_id IS NULL OR "timestamp" IS NULL OR road_segment_id IS NULL THEN 'missing_required'
+    WHEN event_time IS NULL THEN 'bad_timestamp'
+  END AS reason
+FROM events
+"""
+
+TELEMETRY_DEAD_LETTERS_SQL = (
+    """SELECT "topic", "partition", "offset", CASE WHEN reason IS NULL THEN 'valid' ELSE 'dead' END AS status, reason
+FROM ("""
+    + TELEMETRY_REASONS_SQL
+    + ")"
+)
+
+PARSE_TELEMETRY_MESSAGES_SQL = TELEMETRY_MESSAGES_SQL + """
+SELECT "topic", "partition", "offset", vehicle_id, "timestamp", lat, lon, speed, heading, road_segment_id, weather_code
+FROM events
+"""
+
+CLEAN_NORMALIZE_TELEMETRY_SQL = TELEMETRY_MESSAGES_SQL + r"""
+, stripped AS (
+  SELECT "topic", "partition", "offset", lat, lon, speed, heading,
+    nullif(regexp_replace(vehicle_id, '^\s+|\s+$', '', 'g'), '') AS vehicle_id,
+    nullif(regexp_replace("timestamp", '^\s+|\s+$', '', 'g'), '') AS ts,
+    nullif(regexp_replace(road_segment_id, '^\s+|\s+$', '', 'g'), '') AS road_segment_id,
+    nullif(regexp_replace(weather_code, '^\s+|\s+$', '', 'g'), '') AS weather
+  FROM tel
+), cleaned AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+         THEN CASE WHEN regexp_matches(ts, '(Z|[+-]\d{2}:\d{2})$')
+                   THEN try_cast(ts AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+                   ELSE try_cast(ts AS TIMESTAMP) END
+    END AS event_time,
+    CASE WHEN regexp_full_match(weather, '[+-]?\d+') THEN try_cast(weather AS INTEGER) END AS weather_code
+  FROM stripped
 )
+SELECT "topic", "partition", "offset", vehicle_id, event_time, lat, lon, speed, heading, road_segment_id, weather_code
+FROM cleaned
+WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL AND road_segment_id IS NOT NULL
 """
 
 SUSTAINED_CONGESTION_SQL = TELEMETRY_MESSAGES_SQL + """
