@@ -11,11 +11,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "roadpulse", master: str | None = None, **conf: str) -> SparkSession:
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(
+    app_name: str = "roadpulse", master: str | None = None, rocksdb_state: bool = False, **conf: str
+) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     Adaptive execution is on so shuffle partition counts follow the data, and the
     session time zone is UTC because every event time in the traffic feeds is UTC.
+    ``rocksdb_state`` keeps streaming aggregate state in RocksDB rather than on
+    the JVM heap, for long-running jobs whose state outgrows memory.  Keyword
+    arguments are further Spark settings (dots written as given).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +35,8 @@ def build_session(app_name: str = "roadpulse", master: str | None = None, **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
     }
+    if rocksdb_state:
+        defaults["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     defaults.update(conf)
     for key, value in defaults.items():
         builder = builder.config(key, value)

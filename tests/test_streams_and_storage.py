@@ -190,3 +190,27 @@ def test_model_trains_on_one_class_and_reloads(spark):
     b = ML.score(PipelineModel.load(path), feats.drop("weather_code")).orderBy("window_start").collect()
     assert all(0.0 <= r["probability"] <= 1.0 for r in a)
     assert len(a) == len(b)
+
+
+def test_kafka_options_are_built(spark):
+    from roadpulse.sinks.topics import KafkaTopicSink
+    from roadpulse.sources.topics import KafkaTopic
+
+    src = KafkaTopic("b:9092", "traffic_stream", "earliest", {"maxOffsetsPerTrigger": "10000"})
+    assert src.source_options() == {
+        "kafka.bootstrap.servers": "b:9092", "subscribe": "traffic_stream", "startingOffsets": "earliest",
+        "failOnDataLoss": "false", "maxOffsetsPerTrigger": "10000",
+    }
+    assert KafkaTopicSink("b:9092", "segment_metrics").sink_options() == {"kafka.bootstrap.servers": "b:9092", "topic": "segment_metrics"}
+
+
+def test_streamed_serving_table_merges(spark):
+    from roadpulse.streaming.reliability import start_jdbc_serving
+
+    base = fresh("jdbc-stream")
+    url = f"jdbc:derby:{base}/db;create=true"
+    landing = f"{base}/in"
+    envelopes(spark, [telemetry(s) for s in (0, 10, 130, 600)]).write.parquet(landing)
+    start_jdbc_serving(spark, ArchivedTopic(landing), url, "served", f"{base}/cp", "2 seconds", trigger=DRAIN).awaitTermination()
+    rows = {r["window_start"]: r["vehicle_count"] for r in St.read_jdbc_table(spark, url, "served").collect()}
+    assert rows == {BASE: 2, BASE + dt.timedelta(minutes=2): 1}
