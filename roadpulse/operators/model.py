@@ -30,33 +30,38 @@ def congestion_label(metrics: DataFrame, horizon: int = 0, duration: str = M.DEF
     """Add ``congested``; with a positive ``horizon`` take the label of the
     segment's window ``horizon`` window lengths later, dropping windows without one.
 
-    The later window's label is moved back onto the earlier window start and
-    both are brought together by an aggregate on (segment, window start), a
-    key with one row per side, so no segment's history is sorted in one task
-    and a null segment matches itself.
+    Each labelled window is emitted twice, as itself and as the label of the
+    window ``horizon`` lengths earlier, and the two meet in one hash aggregate
+    keyed by (segment, window start).  The metrics are computed once, every
+    key holds at most two rows, and a null segment matches itself.
     """
     labelled = metrics.withColumn("congested", congestion_rule())
     if horizon <= 0:
         return labelled
     ahead = horizon * duration_seconds(duration)
-    current = labelled.select(
-        "road_segment_id", "window_start",
-        F.struct(*[F.col(c) for c in metrics.columns if c not in ("road_segment_id", "window_start")]).alias("_row"),
-        F.lit(None).cast("int").alias("_next"),
+    carried = [c for c in metrics.columns if c not in ("road_segment_id", "window_start")]
+    itself = F.struct(
+        F.col("window_start").alias("_key"),
+        F.lit(True).alias("_is_window"),
+        *[F.col(c).alias(c) for c in carried],
+        F.lit(None).cast("int").alias("_label"),
     )
-    later = labelled.select(
-        "road_segment_id",
-        F.timestamp_seconds(F.unix_seconds("window_start") - F.lit(ahead)).alias("window_start"),
-        F.lit(None).cast(current.schema["_row"].dataType).alias("_row"),
-        F.col("congested").alias("_next"),
+    as_label = F.struct(
+        F.timestamp_seconds(F.unix_seconds("window_start") - F.lit(ahead)).alias("_key"),
+        F.lit(False).alias("_is_window"),
+        *[F.lit(None).cast(metrics.schema[c].dataType).alias(c) for c in carried],
+        F.col("congested").cast("int").alias("_label"),
     )
-    paired = current.unionByName(later).groupBy("road_segment_id", "window_start").agg(
-        F.first("_row", ignorenulls=True).alias("_row"), F.max("_next").alias("_next")
+    both = labelled.select("road_segment_id", F.inline(F.array(itself, as_label)))
+    paired = both.groupBy("road_segment_id", "_key").agg(
+        F.max("_is_window").alias("_is_window"),
+        *[F.max(c).alias(c) for c in carried],
+        F.max("_label").alias("_label"),
     )
-    kept = paired.where(F.col("_row").isNotNull() & F.col("_next").isNotNull())
+    kept = paired.where(F.col("_is_window") & F.col("_label").isNotNull())
     return kept.select(
-        *[F.col(c) if c in ("road_segment_id", "window_start") else F.col(f"_row.{c}").alias(c) for c in metrics.columns],
-        F.col("_next").cast("int").alias("congested"),
+        *[F.col("_key").alias(c) if c == "window_start" else F.col(c) for c in metrics.columns],
+        F.col("_label").alias("congested"),
     )
 
 
