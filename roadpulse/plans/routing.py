@@ -23,15 +23,19 @@ def route_topic(spark: SparkSession, data_dir: str, log: str, kind: str) -> Data
     """
     use_utc(spark)
     base = run_dir(spark, f"dead_letters_{kind}")
-    dlq = FileTopicSink(f"{base}/{DEAD_LETTER_TOPIC}", topic=DEAD_LETTER_TOPIC)
-    valid = FileTopicSink(f"{base}/valid_{kind}")
+    sink = FileTopicSink(f"{base}/topics", by_topic=True)
+    valid_topic = f"valid_{log}"
     source = ArchivedTopic(table_path(data_dir, log))
-    start_dead_letter_router(spark, source, dlq, valid, f"{base}/checkpoint", kind, {"availableNow": True}).awaitTermination()
+    start_dead_letter_router(
+        spark, source, sink, f"{base}/checkpoint", kind, DEAD_LETTER_TOPIC, valid_topic, {"availableNow": True}
+    ).awaitTermination()
     extra = ["format"] if kind == "sensor" else []
-    dead = dlq.read(spark).select(
-        F.col("source_topic").alias("topic"), "partition", "offset", *extra, F.lit("dead").alias("status"), "reason"
+    status = F.when(F.col("topic") == F.lit(DEAD_LETTER_TOPIC), F.lit("dead")).otherwise(F.lit("valid"))
+    return sink.read(spark).select(
+        F.col("source_topic").alias("topic"),
+        F.col("source_partition").alias("partition"),
+        F.col("source_offset").alias("offset"),
+        *extra,
+        status.alias("status"),
+        "reason",
     )
-    passed = valid.read(spark).select(
-        "topic", "partition", "offset", *extra, F.lit("valid").alias("status"), F.lit(None).cast("string").alias("reason")
-    )
-    return dead.unionByName(passed)

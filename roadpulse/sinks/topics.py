@@ -19,18 +19,32 @@ def _apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
+KAFKA_COLUMNS = ("key", "value", "topic", "partition", "headers")
+
+
 @dataclass(frozen=True)
 class KafkaTopicSink:
+    """Spark's Kafka sink.  With ``topic`` empty, each row's ``topic`` column
+    names its destination, so one query can route rows to several topics."""
+
     servers: str
-    topic: str
+    topic: str = ""
     options: dict = field(default_factory=dict)
 
     def sink_options(self) -> dict:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
+        opts = {"kafka.bootstrap.servers": self.servers, **self.options}
+        if self.topic:
+            opts["topic"] = self.topic
+        return opts
+
+    @staticmethod
+    def records(df: DataFrame) -> DataFrame:
+        """Only the columns the Kafka sink writes."""
+        return df.select(*[c for c in KAFKA_COLUMNS if c in df.columns])
 
     def start(self, df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
         writer = (
-            df.writeStream.format("kafka")
+            self.records(df).writeStream.format("kafka")
             .options(**self.sink_options())
             .option("checkpointLocation", checkpoint)
             .outputMode(mode)
@@ -39,20 +53,28 @@ class KafkaTopicSink:
             writer = writer.queryName(name)
         return _apply_trigger(writer, trigger).start()
 
-    def write_batch(self, df: DataFrame) -> None:
-        df.write.format("kafka").options(**self.sink_options()).save()
+    def write_batch(self, df: DataFrame, batch_id: int | None = None) -> None:
+        self.records(df).write.format("kafka").options(**self.sink_options()).save()
 
 
 @dataclass(frozen=True)
 class FileTopicSink:
-    """Published records as Parquet under ``path/batch_id=<n>/``."""
+    """Published records as Parquet under ``path/batch_id=<n>/``.
+
+    With ``by_topic`` each row's ``topic`` column names its destination and
+    records land under ``batch_id=<n>/topic=<name>/``.
+    """
 
     path: str
     topic: str = ""
+    by_topic: bool = False
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         out = df.withColumn("topic", F.lit(self.topic)) if self.topic and "topic" not in df.columns else df
-        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        writer = out.write.mode("overwrite")
+        if self.by_topic:
+            writer = writer.partitionBy("topic")
+        writer.parquet(f"{self.path}/batch_id={batch_id}")
 
     def start(self, df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
         writer = (
@@ -68,6 +90,10 @@ class FileTopicSink:
         """All published records with their ``batch_id``."""
         return spark.read.parquet(self.path)
 
+    def read_topic(self, spark: SparkSession, topic: str) -> DataFrame:
+        """Records routed to one topic (a partition filter on the folders)."""
+        return self.read(spark).where(F.col("topic") == F.lit(topic))
+
 
 def last_per_key(published: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """Reduce an update-mode changelog to the newest row per key."""
