@@ -28,6 +28,9 @@ def sensor_rollup(sensor: DataFrame, counted: bool = False) -> DataFrame:
 
 
 def with_event_time(sensor: DataFrame, target: str = "event_time") -> DataFrame:
+    """Add the event time from epoch seconds, keeping one (and its watermark) if present."""
+    if target in sensor.columns:
+        return sensor
     return sensor.withColumn(target, epoch_to_timestamp(F.col("timestamp_seconds")))
 
 

@@ -182,3 +182,20 @@ def congestion_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_per_key(sink.read(spark), ["road_segment_id", "window_start"]).select(
         "road_segment_id", "window_start", "probability", "prediction"
     )
+
+
+def sensor_windowed_rollup_final(spark: SparkSession, data_dir: str, delay: str = "10 seconds") -> DataFrame:
+    """5-second sensor roll-up emitted once per window after a watermark delay.
+
+    The long-running form of the windowed roll-up: append mode, closed windows
+    leave the state store, readings later than ``delay`` behind the newest
+    reading are dropped.  Windows still open when the backlog ends are not
+    emitted.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "sensor_windowed_rollup_final")
+    sink = FileTopicSink(f"{base}/rollup")
+    J.start_sensor_windowed_rollup(
+        spark, _topic(data_dir, "sensor_log"), sink, f"{base}/checkpoint", "5 seconds", delay, DRAIN
+    ).awaitTermination()
+    return sink.read(spark).drop("batch_id")

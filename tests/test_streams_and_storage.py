@@ -214,3 +214,32 @@ def test_streamed_serving_table_merges(spark):
     start_jdbc_serving(spark, ArchivedTopic(landing), url, "served", f"{base}/cp", "2 seconds", trigger=DRAIN).awaitTermination()
     rows = {r["window_start"]: r["vehicle_count"] for r in St.read_jdbc_table(spark, url, "served").collect()}
     assert rows == {BASE: 2, BASE + dt.timedelta(minutes=2): 1}
+
+
+def test_router_keeps_payloads_and_splits_input(spark):
+    from roadpulse.streaming.reliability import start_dead_letter_router
+
+    base = fresh("router")
+    payloads = ["{oops", "", None, telemetry(1), telemetry(2, vehicle=None)]
+    env = envelopes(spark, payloads, keys=["k0", None, None, "seg-a", None])
+    env.write.parquet(f"{base}/in")
+    sink = FileTopicSink(f"{base}/out", by_topic=True)
+    start_dead_letter_router(spark, ArchivedTopic(f"{base}/in"), sink, f"{base}/cp", "telemetry", "dlq", "ok", DRAIN).awaitTermination()
+    out = {r["source_offset"]: r for r in sink.read(spark).collect()}
+    assert len(out) == len(payloads)
+    src = {r["offset"]: r for r in env.collect()}
+    for off, row in out.items():
+        assert row["value"] == src[off]["value"] and row["key"] == src[off]["key"]
+    assert sorted(r["topic"] for r in out.values()) == ["dlq", "dlq", "dlq", "dlq", "ok"]
+    dead = [r for r in out.values() if r["topic"] == "dlq"]
+    assert all(r["headers"][0]["value"].decode() == r["reason"] for r in dead)
+
+
+def test_final_sensor_windows_match_batch_for_closed_windows(spark, data_root):
+    from roadpulse.plans import sensors as PSe
+
+    d = f"{data_root}/sf0.01"
+    final = PS.sensor_windowed_rollup_final(spark, d)
+    batch = PSe.sensor_windowed_rollup_5s(spark, d)
+    assert final.count() > 0
+    assert final.exceptAll(batch).count() == 0
