@@ -155,8 +155,8 @@ def raw_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "raw_archive")
     path = f"{base}/raw"
-    for log in ("telemetry_log", "sensor_log", "counter_log"):
-        J.start_raw_archive(spark, _topic(data_dir, log), path, f"{base}/checkpoint_{log}", "parquet", DRAIN).awaitTermination()
+    topics = [_topic(data_dir, log) for log in ("telemetry_log", "sensor_log", "counter_log")]
+    J.start_raw_archive(spark, topics, path, f"{base}/checkpoint", "parquet", DRAIN).awaitTermination()
     schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, arrival_date date"
     return spark.read.schema(schema).parquet(path)
 

@@ -122,16 +122,26 @@ class SnapshotSink:
             writer = writer.queryName(name)
         return _apply_trigger(writer, trigger).start()
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def batches(self, spark: SparkSession) -> list[int]:
+        """Batch ids of the snapshots written so far (empty before the first)."""
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        batches = [
+        if not fs.exists(hpath):
+            return []
+        return sorted(
             int(s.getPath().getName().split("=", 1)[1])
             for s in fs.listStatus(hpath)
             if s.isDirectory() and s.getPath().getName().startswith("batch_id=")
-        ]
-        return spark.read.parquet(f"{self.path}/batch_id={max(batches)}")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+        )
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest complete snapshot (older than batch ``before`` when given)."""
+        ids = [b for b in self.batches(spark) if before is None or b < before]
+        if not ids:
+            raise FileNotFoundError(f"no snapshot under {self.path}")
+        return spark.read.parquet(f"{self.path}/batch_id={ids[-1]}")
 
 
 @dataclass(frozen=True)

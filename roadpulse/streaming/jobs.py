@@ -116,13 +116,17 @@ def start_latest_state_snapshot(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        try:
-            previous = sink.read(session)
-        except Exception:
-            previous = None
         changed = M.latest_per_key(batch, "road_segment_id")
-        merged = changed if previous is None else M.latest_per_key(previous.select(*changed.columns).unionByName(changed), "road_segment_id")
-        sink.write_batch(merged, batch_id)
+        # A replayed batch merges into the snapshot before it, not into its own output.
+        if any(b < batch_id for b in sink.batches(session)):
+            previous = sink.read(session, before=batch_id).select(*changed.columns)
+            # On the same window the row from this batch wins: it has seen more messages.
+            both = previous.withColumn("_newer", F.lit(0)).unionByName(changed.withColumn("_newer", F.lit(1)))
+            order = F.struct(F.col("window_start"), F.col("_newer"))
+            values = [c for c in changed.columns if c != "road_segment_id"]
+            latest = both.groupBy("road_segment_id").agg(F.max_by(F.struct(*values), order).alias("_row"))
+            changed = latest.select("road_segment_id", *[F.col(f"_row.{c}").alias(c) for c in values])
+        sink.write_batch(changed, batch_id)
 
     writer = metrics.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("update")
     writer = writer.queryName("latest_segment_state")
@@ -198,10 +202,20 @@ def start_topic_relay(spark: SparkSession, source, sink, checkpoint: str, trigge
 
 
 def start_raw_archive(
-    spark: SparkSession, source, path: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None
+    spark: SparkSession, sources, path: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append every message unparsed to the raw zone, partitioned by arrival date."""
-    raw = source.read_stream(spark).select(
+    """Append every message unparsed to the raw zone, partitioned by arrival date.
+
+    ``sources`` is one topic source or several; several are read as one
+    stream, because a file sink folder belongs to exactly one query (its
+    commit log would skip a second query's batches).
+    """
+    sources = sources if isinstance(sources, (list, tuple)) else [sources]
+    streams = [src.read_stream(spark) for src in sources]
+    envelopes = streams[0]
+    for other in streams[1:]:
+        envelopes = envelopes.unionByName(other)
+    raw = envelopes.select(
         "topic", "partition", "offset", "key", "value", "timestamp", F.to_date("timestamp").alias("arrival_date")
     )
     writer = (

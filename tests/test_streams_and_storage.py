@@ -243,3 +243,27 @@ def test_final_sensor_windows_match_batch_for_closed_windows(spark, data_root):
     batch = PSe.sensor_windowed_rollup_5s(spark, d)
     assert final.count() > 0
     assert final.exceptAll(batch).count() == 0
+
+
+def test_raw_archive_keeps_every_message(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    archived = PS.raw_message_archive(spark, d)
+    logs = [spark.read.parquet(f"{d}/{t}.parquet") for t in ("telemetry_log", "sensor_log", "counter_log")]
+    assert archived.count() == sum(l.count() for l in logs)
+    cols = ["topic", "partition", "offset", "key", "value", "timestamp"]
+    union = logs[0].select(*cols).unionByName(logs[1].select(*cols)).unionByName(logs[2].select(*cols))
+    assert archived.select(*cols).exceptAll(union).count() == 0
+    assert archived.where(F.col("arrival_date") != F.to_date("timestamp")).count() == 0
+
+
+def test_snapshot_follows_updates_across_batches(spark):
+    from roadpulse.sinks.topics import SnapshotSink
+
+    base = fresh("snapshot")
+    sink = SnapshotSink(f"{base}/snap")
+    run = lambda src: J.start_latest_state_snapshot(spark, src, sink, f"{base}/cp", DRAIN).awaitTermination()
+    # Second batch updates the newest window; third brings a late row for an older one.
+    deliver_in_batches(spark, [[0, 130], [131], [5]], run)
+    (row,) = sink.read(spark).collect()
+    assert row["window_start"] == BASE + dt.timedelta(minutes=2)
+    assert row["vehicle_count"] == 2
