@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +12,21 @@ from roadpulse.functions import encode_json
 from roadpulse.operators import metrics as M
 from roadpulse.operators import sensors as S
 from roadpulse.operators.parse import parse_counter, parse_counter_long, parse_sensor, parse_telemetry, with_event_time
+from roadpulse.sources.topics import KafkaTopic
 
 METRIC_FIELDS = ["road_segment_id", "window_start", "window_end", "avg_speed", "vehicle_count", "percent_slow"]
 
 
+def from_earliest(source):
+    """The source read from its earliest offset on a query's first run.
+
+    Later runs continue from the checkpointed offsets whatever this says.
+    """
+    if isinstance(source, KafkaTopic) and source.starting_offsets == "latest":
+        return replace(source, starting_offsets="earliest")
+    return source
+
+
 def telemetry_events(envelopes: DataFrame, watermark: str | None = None) -> DataFrame:
     """Parsed telemetry with event times, optionally watermarked by ``watermark``."""
     events = with_event_time(parse_telemetry(envelopes))
@@ -146,7 +159,7 @@ def start_sensor_rollup(
     present at start, emits the full table and stops; a rerun on the same
     checkpoint reads only newer messages and continues the saved totals.
     """
-    rollup = sensor_rollup_stream(source.read_stream(spark))
+    rollup = sensor_rollup_stream(from_earliest(source).read_stream(spark))
     return sink.start(rollup, checkpoint, "complete", trigger or {"availableNow": True}, "sensor_rollup")
 
 
@@ -197,7 +210,9 @@ def start_counter_console(spark: SparkSession, source, sink, checkpoint: str, tr
 
 def start_topic_relay(spark: SparkSession, source, sink, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Copy key, value and partition of every message to another topic unchanged."""
-    records = source.read_stream(spark).select("key", "value", "partition", F.col("topic").alias("source_topic"), "offset")
+    records = from_earliest(source).read_stream(spark).select(
+        "key", "value", "partition", F.col("topic").alias("source_topic"), "offset"
+    )
     return sink.start(records, checkpoint, "append", trigger, "topic_relay")
 
 

@@ -267,3 +267,24 @@ def test_snapshot_follows_updates_across_batches(spark):
     (row,) = sink.read(spark).collect()
     assert row["window_start"] == BASE + dt.timedelta(minutes=2)
     assert row["vehicle_count"] == 2
+
+
+def test_drain_jobs_start_from_earliest():
+    from roadpulse.sources.topics import KafkaTopic
+
+    assert J.from_earliest(KafkaTopic("b:9092", "sensor_stream")).starting_offsets == "earliest"
+    assert J.from_earliest(KafkaTopic("b:9092", "sensor_stream", "{\"sensor_stream\":{\"0\":5}}")).starting_offsets.startswith("{")
+
+
+def test_distinct_estimate_within_ten_percent(spark, data_root):
+    from roadpulse.plans.telemetry import distinct_vehicle_estimate, telemetry_rows
+    from roadpulse.operators.metrics import segment_metrics
+
+    d = f"{data_root}/sf0.01"
+    rows = telemetry_rows(spark, d)
+    exact = segment_metrics(rows, extra=[F.countDistinct("vehicle_id").alias("exact")]).select("road_segment_id", "window_start", "exact")
+    est = distinct_vehicle_estimate(spark, d)
+    joined = est.join(exact, [est.road_segment_id.eqNullSafe(exact.road_segment_id), est.window_start == exact.window_start])
+    assert joined.count() == est.count()
+    close = joined.where(F.abs(F.col("distinct_vehicles") - F.col("exact")) <= F.col("exact") * 0.1).count()
+    assert close >= 0.95 * joined.count()
