@@ -16,6 +16,8 @@ from roadpulse.functions import percent_slow, text_to_timestamp
 from roadpulse.functions.windows import windowed_agg
 
 DEFAULT_DURATION = "2 minutes"
+# Payload fields the window metrics read.
+METRIC_INPUT = ("timestamp", "speed", "road_segment_id")
 DEFAULT_SLOW_BELOW = 20.0
 
 

@@ -51,17 +51,30 @@ def parse_payload(envelope: DataFrame, schema: T.StructType, keep: tuple[str, ..
     return flagged.select(*keep_cols, "_text", "_is_obj", *fields)
 
 
-def parse_json_value(envelope: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+def narrow(schema: T.StructType, fields: tuple[str, ...] | None) -> T.StructType:
+    """The schema limited to ``fields`` (all fields when None), in schema order."""
+    if fields is None:
+        return schema
+    unknown = set(fields) - set(schema.fieldNames())
+    if unknown:
+        raise ValueError(f"not in the schema: {sorted(unknown)}")
+    return T.StructType([f for f in schema.fields if f.name in fields])
+
+
+def parse_json_value(
+    envelope: DataFrame, schema: T.StructType, keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None
+) -> DataFrame:
     """Parse the ``value`` bytes as one JSON object with ``schema``.
 
     A missing, null or mistyped field is null and the other fields survive;
     text fields take JSON numbers as their text.  A value that is not one
     complete JSON object gives a row of nulls, so the row count never changes:
     the reader itself nulls every field of text that fails to parse, and the
-    shape check covers text trailing a complete object.  Because nothing here
-    reads all fields, the optimizer narrows the parse to the fields a query
-    uses, and each payload is still parsed once.
+    shape check covers text trailing a complete object.  ``fields`` limits the
+    parse to the fields a job uses: values of other fields are then skipped,
+    not converted.  Each payload is parsed once.
     """
+    schema = narrow(schema, fields)
     text = decode_payload("value")
     keep_cols = [F.col(c) for c in keep]
     staged = envelope.select(*keep_cols, text.alias("_text"))
@@ -69,14 +82,14 @@ def parse_json_value(envelope: DataFrame, schema: T.StructType, keep: tuple[str,
     return staged.select(*keep_cols, message).select(*keep_cols, "_msg.*")
 
 
-def parse_telemetry(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Vehicle position reports with the eight telemetry fields."""
-    return parse_json_value(envelope, schemas.TELEMETRY, keep)
+def parse_telemetry(envelope: DataFrame, keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Vehicle position reports with the eight telemetry fields (or ``fields``)."""
+    return parse_json_value(envelope, schemas.TELEMETRY, keep, fields)
 
 
-def parse_sensor(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_sensor(envelope: DataFrame, keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None) -> DataFrame:
     """Sensor readings; a list or a fraction sent for an integer field is null."""
-    return parse_json_value(envelope, schemas.SENSOR, keep)
+    return parse_json_value(envelope, schemas.SENSOR, keep, fields)
 
 
 def parse_counter(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

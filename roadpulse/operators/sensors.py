@@ -9,6 +9,8 @@ from roadpulse.functions import epoch_to_timestamp, time_key
 from roadpulse.functions.windows import duration_seconds, windowed_agg
 
 ROLLUP_KEYS = ["serial_number", "timestamp_seconds", "vehicle_class"]
+# Payload fields the roll-ups read.
+ROLLUP_INPUT = ("serial_number", "timestamp_seconds", "vehicle_class", "vehicle_volume", "vehicle_avg_speed")
 
 
 def sensor_rollup(sensor: DataFrame, counted: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from roadpulse.operators import metrics as M
 from roadpulse.operators import model as ML
-from roadpulse.plans.telemetry import TELEMETRY_MESSAGES_SQL, segment_metrics, telemetry_rows
+from roadpulse.plans.telemetry import METRIC_INPUT, TELEMETRY_MESSAGES_SQL, segment_metrics, telemetry_rows
 from roadpulse.session import run_dir
 
 TRAIN_CUTOFF = "2026-03-10 00:00:00"
@@ -42,7 +42,7 @@ def congestion_label_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five model features per segment window."""
-    return ML.congestion_features(telemetry_rows(spark, data_dir))
+    return ML.congestion_features(telemetry_rows(spark, data_dir, fields=(*METRIC_INPUT, "weather_code")))
 
 
 def congestion_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

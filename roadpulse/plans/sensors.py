@@ -9,15 +9,19 @@ from roadpulse import schemas
 from roadpulse.functions import epoch_to_timestamp, format_reading, time_key
 from roadpulse.operators import quality as Q
 from roadpulse.operators import sensors as S
+from roadpulse.operators.sensors import ROLLUP_INPUT
 from roadpulse.operators.parse import SOURCE_COLUMNS, parse_sensor, parse_sensor_csv
 from roadpulse.session import run_dir, use_utc
 from roadpulse.sources.tables import read_table, table_path
 
 
-def sensor_rows(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def sensor_rows(
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None
+) -> DataFrame:
     """Sensor JSON messages as typed rows; other text gives a row of nulls."""
     use_utc(spark)
-    return parse_sensor(read_table(spark, data_dir, "sensor_log"), keep)
+    return parse_sensor(read_table(spark, data_dir, "sensor_log"), keep, fields)
+
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +31,12 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings rolled up per device, second and class, lanes merged."""
-    return S.sensor_rollup(sensor_rows(spark, data_dir))
+    return S.sensor_rollup(sensor_rows(spark, data_dir, fields=ROLLUP_INPUT))
 
 
 def sensor_rollup_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor roll-up with the number of readings merged into each row."""
-    return S.sensor_rollup(sensor_rows(spark, data_dir), counted=True)
+    return S.sensor_rollup(sensor_rows(spark, data_dir, fields=ROLLUP_INPUT), counted=True)
 
 
 def device_readings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,8 @@ def device_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timed_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_rows(spark, data_dir).where(F.col("timestamp_seconds").isNotNull())
+    fields = (*ROLLUP_INPUT, "lane")
+    return sensor_rows(spark, data_dir, fields=fields).where(F.col("timestamp_seconds").isNotNull())
 
 
 def sensor_windowed_rollup_5s(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ def stream_congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "stream_congestion_features")
     sink = FileTopicSink(f"{base}/features")
-    features = ML.congestion_features(J.telemetry_events(_topic(data_dir, "telemetry_log").read_stream(spark)))
+    envelopes = _topic(data_dir, "telemetry_log").read_stream(spark)
+    features = ML.congestion_features(J.telemetry_events(envelopes, fields=(*J.METRIC_INPUT, "weather_code")))
     sink.start(features, f"{base}/checkpoint", "update", DRAIN, "congestion_features").awaitTermination()
     return last_per_key(sink.read(spark), ["road_segment_id", "window_start"])
 

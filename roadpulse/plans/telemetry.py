@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import alerts as A
 from roadpulse.operators import metrics as M
+from roadpulse.operators.metrics import METRIC_INPUT
 from roadpulse.operators import monitoring as Mon
 from roadpulse.operators import quality as Q
 from roadpulse.operators.parse import SOURCE_COLUMNS, parse_telemetry, with_event_time
@@ -15,24 +16,28 @@ from roadpulse.sources.tables import read_table
 
 
 def telemetry_rows(
-    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), arrival: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    keep: tuple[str, ...] = (),
+    arrival: bool = False,
+    fields: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Parsed telemetry messages with their event time; re-sent copies stay.
 
     With ``arrival`` the envelope timestamp is kept as ``arrival`` (the payload
-    has a ``timestamp`` field of its own).
+    has a ``timestamp`` field of its own); ``fields`` limits the parse.
     """
     use_utc(spark)
     log = read_table(spark, data_dir, "telemetry_log")
     if arrival:
         log = log.withColumnRenamed("timestamp", "arrival")
         keep = (*keep, "arrival")
-    return with_event_time(parse_telemetry(log, keep))
+    return with_event_time(parse_telemetry(log, keep, fields))
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average speed, message count and slow share per segment and 2-minute window."""
-    return M.segment_metrics(telemetry_rows(spark, data_dir))
+    return M.segment_metrics(telemetry_rows(spark, data_dir, fields=METRIC_INPUT))
 
 
 def segment_metrics_wire(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def segment_metrics_wire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percent_slow_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slow-message share per segment over the whole log."""
-    return M.percent_slow_by_segment(telemetry_rows(spark, data_dir))
+    return M.percent_slow_by_segment(telemetry_rows(spark, data_dir, fields=METRIC_INPUT))
 
 
 def latest_segment_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def latest_segment_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_vehicle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct vehicles per segment and 2-minute window."""
-    return M.distinct_vehicle_estimate(telemetry_rows(spark, data_dir))
+    return M.distinct_vehicle_estimate(telemetry_rows(spark, data_dir, fields=(*METRIC_INPUT, "vehicle_id")))
 
 
 def parse_telemetry_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def parse_telemetry_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_to_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time of each telemetry message from its timestamp text."""
-    rows = telemetry_rows(spark, data_dir, SOURCE_COLUMNS)
+    rows = telemetry_rows(spark, data_dir, SOURCE_COLUMNS, fields=("timestamp",))
     return rows.select(*SOURCE_COLUMNS, F.col("timestamp").alias("timestamp_text"), "event_time")
 
 
@@ -101,7 +106,7 @@ def sustained_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window-to-output latency per segment, taking each window's last arrival
     as the moment its result is emitted."""
-    rows = telemetry_rows(spark, data_dir, arrival=True)
+    rows = telemetry_rows(spark, data_dir, arrival=True, fields=METRIC_INPUT)
     windows = M.segment_metrics(rows, extra=[F.max("arrival").alias("emitted_at")])
     return Mon.processing_latency(windows)
 

@@ -27,9 +27,17 @@ def from_earliest(source):
     return source
 
 
-def telemetry_events(envelopes: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Parsed telemetry with event times, optionally watermarked by ``watermark``."""
-    events = with_event_time(parse_telemetry(envelopes))
+METRIC_INPUT = M.METRIC_INPUT
+
+
+def telemetry_events(
+    envelopes: DataFrame, watermark: str | None = None, fields: tuple[str, ...] | None = METRIC_INPUT
+) -> DataFrame:
+    """Parsed telemetry with event times, optionally watermarked by ``watermark``.
+
+    By default only the fields the window metrics read are parsed.
+    """
+    events = with_event_time(parse_telemetry(envelopes, fields=fields))
     return events.withWatermark("event_time", watermark) if watermark else events
 
 
@@ -147,7 +155,7 @@ def start_latest_state_snapshot(
 
 
 def sensor_rollup_stream(envelopes: DataFrame, counted: bool = False) -> DataFrame:
-    return S.sensor_rollup(parse_sensor(envelopes), counted)
+    return S.sensor_rollup(parse_sensor(envelopes, fields=S.ROLLUP_INPUT), counted)
 
 
 def start_sensor_rollup(
@@ -172,7 +180,8 @@ def start_sensor_windowed_rollup(
     With a ``watermark`` the state of closed windows is evicted and output is
     append-only; without one late readings still update their window.
     """
-    sensor = parse_sensor(source.read_stream(spark)).where(F.col("timestamp_seconds").isNotNull())
+    fields = (*S.ROLLUP_INPUT, "lane")
+    sensor = parse_sensor(source.read_stream(spark), fields=fields).where(F.col("timestamp_seconds").isNotNull())
     events = sensor.withColumn("event_time", F.timestamp_seconds("timestamp_seconds"))
     if watermark:
         events = events.withWatermark("event_time", watermark)
