@@ -12,6 +12,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WATERMARK_KEY = "spark.watermarkDelayMs"
+
 _UNIT_SECONDS = {
     "second": 1,
     "minute": 60,
@@ -56,11 +58,14 @@ def windowed_agg(
     """Aggregate ``measures`` per ``keys`` and tumbling window of ``time_col``.
 
     Returns ``keys``, ``window_start``, ``window_end`` and the measures; rows
-    whose time is null belong to no window.  On a batch frame the null-time
-    rows fall into one bucket that a HAVING-style filter drops after the
-    aggregate, so each payload is parsed once; on a stream ``F.window`` is used.
+    whose time is null belong to no window.  Rows are grouped on an arithmetic
+    window start; null-time rows fall into one bucket that a HAVING-style
+    filter drops after the aggregate.  (A null-time filter before the
+    aggregate would be pushed below the payload parse and parse it again.)
+    Only a time column carrying a watermark is grouped with ``F.window``,
+    which streaming needs to evict closed windows.
     """
-    if df.isStreaming:
+    if df.isStreaming and WATERMARK_KEY in df.schema[time_col].metadata:
         out = df.groupBy(F.window(time_col, spark_duration(duration)).alias("_w"), *keys).agg(*measures)
         names = [c for c in out.columns if c not in ("_w", *keys)]
         return out.select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *names)
