@@ -53,7 +53,7 @@ def consumer_lag(envelope: DataFrame, commits: DataFrame) -> DataFrame:
     newest = commits.groupBy("group_id", "topic", "partition").agg(
         F.max_by("committed_offset", F.struct("commit_time", "committed_offset")).alias("committed")
     )
-    groups = commits.select("group_id", "topic").distinct()
+    groups = newest.select("group_id", "topic").distinct()
     pairs = groups.join(ends, "topic")
     lag = F.col("log_end") - F.coalesce(F.col("committed"), F.col("log_start"))
     return pairs.join(newest, ["group_id", "topic", "partition"], "left").select(

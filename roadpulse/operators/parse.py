@@ -26,6 +26,17 @@ def object_shaped(text: F.Column) -> F.Column:
     return F.coalesce(stripped.startswith("{") & stripped.endswith("}"), F.lit(False))
 
 
+def unpack(struct: F.Column) -> F.Column:
+    """The fields of a parsed struct as columns, computed exactly once.
+
+    The struct goes through a one-element ``inline``: filters on its fields
+    then stay above the parse, where a plain projection would let the
+    optimizer copy the parse into each pushed-down filter.  A null struct
+    gives a row of nulls, so no row is lost.
+    """
+    return F.inline(F.array(struct))
+
+
 def parse_payload(envelope: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` once into ``schema`` fields plus ``_text`` and ``_is_obj``.
 
@@ -37,17 +48,15 @@ def parse_payload(envelope: DataFrame, schema: T.StructType, keep: tuple[str, ..
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
     text = decode_payload("value")
     keep_cols = [F.col(c) for c in keep]
-    staged = envelope.select(
-        *keep_cols,
-        text.alias("_text"),
-        F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("_msg"),
-    )
+    staged = envelope.select(*keep_cols, text.alias("_text"))
+    parsed = F.from_json(F.col("_text"), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    unpacked = staged.select(*keep_cols, "_text", unpack(parsed))
     any_field = F.lit(False)
     for f in schema.fields:
-        any_field = any_field | F.col(f"_msg.{f.name}").isNotNull()
-    is_obj = object_shaped(F.col("_text")) & (F.col(f"_msg.{CORRUPT}").isNull() | any_field)
-    flagged = staged.select(*keep_cols, "_text", "_msg", is_obj.alias("_is_obj"))
-    fields = [F.when(F.col("_is_obj"), F.col(f"_msg.{f.name}")).alias(f.name) for f in schema.fields]
+        any_field = any_field | F.col(f.name).isNotNull()
+    is_obj = object_shaped(F.col("_text")) & (F.col(CORRUPT).isNull() | any_field)
+    flagged = unpacked.select(*keep_cols, "_text", *schema.fieldNames(), is_obj.alias("_is_obj"))
+    fields = [F.when(F.col("_is_obj"), F.col(f.name)).alias(f.name) for f in schema.fields]
     return flagged.select(*keep_cols, "_text", "_is_obj", *fields)
 
 
@@ -78,8 +87,8 @@ def parse_json_value(
     text = decode_payload("value")
     keep_cols = [F.col(c) for c in keep]
     staged = envelope.select(*keep_cols, text.alias("_text"))
-    message = F.when(object_shaped(F.col("_text")), F.from_json(F.col("_text"), schema)).alias("_msg")
-    return staged.select(*keep_cols, message).select(*keep_cols, "_msg.*")
+    message = F.when(object_shaped(F.col("_text")), F.from_json(F.col("_text"), schema))
+    return staged.select(*keep_cols, unpack(message))
 
 
 def parse_telemetry(envelope: DataFrame, keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None) -> DataFrame:

@@ -153,3 +153,26 @@ def test_scan_reads_only_the_payload(spark, data_root):
     df = segment_metrics(spark, f"{data_root}/sf0.001")
     scan = df._jdf.queryExecution().sparkPlan().toString()
     assert "value" in scan and "offset" not in scan and "key" not in scan.replace("keys", "")
+
+
+PARSING_PLANS = [
+    "segment_metrics", "percent_slow_by_segment", "latest_segment_state", "distinct_vehicle_estimate",
+    "clean_normalize_telemetry", "validate_required_fields", "sustained_congestion", "processing_latency",
+]
+
+
+@pytest.mark.parametrize("name", PARSING_PLANS)
+def test_each_payload_parsed_once(spark, data_root, name):
+    from roadpulse.plans import telemetry as PT
+
+    plan = getattr(PT, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert plan.count("FileScan") == 1
+
+
+def test_sensor_plans_parse_once(spark, data_root):
+    from roadpulse.plans import sensors as PS
+
+    for job in (PS.sensor_rollup, PS.sensor_windowed_rollup_5s, PS.lane_flow, PS.parse_sensor_messages):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1, job.__name__
