@@ -288,3 +288,11 @@ def test_distinct_estimate_within_ten_percent(spark, data_root):
     assert joined.count() == est.count()
     close = joined.where(F.abs(F.col("distinct_vehicles") - F.col("exact")) <= F.col("exact") * 0.1).count()
     assert close >= 0.95 * joined.count()
+
+
+def test_command_line_runs_a_job(spark, data_root):
+    from roadpulse.__main__ import main
+
+    out = f"{fresh('cli')}/segment_metrics"
+    assert main(["run", "segment_metrics", f"{data_root}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() == PT.segment_metrics(spark, f"{data_root}/sf0.001").count()
