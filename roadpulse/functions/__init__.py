@@ -6,7 +6,6 @@ from roadpulse.functions.scalars import (
     epoch_to_timestamp,
     format_reading,
     is_blank,
-    is_json_object,
     percent_slow,
     text_to_timestamp,
     time_key,
@@ -18,7 +17,6 @@ __all__ = [
     "epoch_to_timestamp",
     "format_reading",
     "is_blank",
-    "is_json_object",
     "percent_slow",
     "text_to_timestamp",
     "time_key",

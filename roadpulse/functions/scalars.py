@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 # dates, epoch digits, empty text) is not an event time.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
-# A JSON object after surrounding white space is removed: starts with '{' and
-# ends with '}' (anything after the closing brace makes it incomplete).
-JSON_OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,17 +26,6 @@ def is_blank(text: Column | str) -> Column:
     return t.isNull() | (F.regexp_replace(t, r"\s", "") == F.lit(""))
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when text is one complete JSON object.
-
-    Spark's JSON reader accepts trailing text after the first object, so the
-    shape check rejects that case; ``json_object_keys`` is null for anything
-    that does not parse as an object (truncated text, arrays, scalars).
-    """
-    t = _col(text)
-    return F.coalesce(t.rlike(JSON_OBJECT_SHAPE) & F.json_object_keys(t).isNotNull(), F.lit(False))
-
-
 def text_to_timestamp(text: Column | str) -> Column:
     """Parse ISO-style event-time text, honouring any offset; UTC when none.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.functions import epoch_to_timestamp, format_reading, time_key
-from roadpulse.operators import quality as Q
 from roadpulse.operators import sensors as S
 from roadpulse.operators.sensors import ROLLUP_INPUT
 from roadpulse.operators.parse import SOURCE_COLUMNS, parse_sensor, parse_sensor_csv

@@ -5,7 +5,6 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse import schemas
 from roadpulse.operators.parse import parse_counter, parse_counter_long
 from roadpulse.plans import model as PM
 from roadpulse.plans import streams as PS

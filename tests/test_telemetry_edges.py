@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadpulse.operators import metrics as M
 from roadpulse.operators import quality as Q
