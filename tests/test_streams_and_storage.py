@@ -296,3 +296,26 @@ def test_command_line_runs_a_job(spark, data_root):
     out = f"{fresh('cli')}/segment_metrics"
     assert main(["run", "segment_metrics", f"{data_root}/sf0.001", out]) == 0
     assert spark.read.parquet(out).count() == PT.segment_metrics(spark, f"{data_root}/sf0.001").count()
+
+
+def test_raw_archive_as_orc(spark):
+    base = fresh("orc")
+    env = envelopes(spark, [telemetry(1), "{oops", None])
+    env.write.parquet(f"{base}/in")
+    J.start_raw_archive(spark, ArchivedTopic(f"{base}/in"), f"{base}/raw", f"{base}/cp", "orc", DRAIN).awaitTermination()
+    back = spark.read.orc(f"{base}/raw")
+    cols = ["topic", "partition", "offset", "key", "value"]
+    assert back.select(*cols).exceptAll(env.select(*cols)).count() == 0 and back.count() == 3
+
+
+def test_batch_ingest_csv_drop(spark):
+    from roadpulse.sources.drops import batch_ingest
+
+    base = fresh("ingest")
+    rows = [("r1", "0x01", 1, 100, 0, 3, 5, 2.5), ("r2", None, None, 101, 1, 3, 0, float("nan"))]
+    spark.createDataFrame(rows, schemas.SENSOR).write.option("header", True).csv(f"{base}/drop")
+    back = batch_ingest(spark, f"{base}/drop", "csv").orderBy("id").collect()
+    assert back[0]["vehicle_avg_speed"] == 2.5 and back[1]["serial_number"] is None
+    assert back[1]["vehicle_avg_speed"] != back[1]["vehicle_avg_speed"]
+    with pytest.raises(ValueError):
+        batch_ingest(spark, f"{base}/drop", "xml")
