@@ -14,7 +14,8 @@ TABLES = (
 
 def duck(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC session zone: the reference SQL must not depend on it.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
