@@ -195,7 +195,14 @@ def doubled_counter_records(envelopes: DataFrame) -> DataFrame:
     Keeps the source position; doubling overflows loudly rather than wrapping.
     """
     counters = parse_counter(envelopes, ("topic", "partition", "offset"))
-    doubled = counters.withColumn("event_value", F.col("event_value") * F.lit(2))
+    value = F.col("event_value")
+    # Fail on overflow whatever the session's ANSI setting: a wrapped value
+    # would be published as if it were right.
+    fits = value.isNull() | value.between(-(2**30), 2**30 - 1)
+    doubled_value = F.when(fits, value * F.lit(2)).otherwise(
+        F.raise_error(F.concat(F.lit("ARITHMETIC_OVERFLOW: doubling event_value "), value.cast("string")))
+    )
+    doubled = counters.withColumn("event_value", doubled_value.cast("int"))
     return doubled.select(
         "topic", "partition", "offset", encode_json("event_id", "event_value", "timestamp").alias("value")
     )

@@ -319,3 +319,16 @@ def test_batch_ingest_csv_drop(spark):
     assert back[1]["vehicle_avg_speed"] != back[1]["vehicle_avg_speed"]
     with pytest.raises(ValueError):
         batch_ingest(spark, f"{base}/drop", "xml")
+
+
+def test_counter_doubling_overflow_fails_without_ansi(spark):
+    env = envelopes(spark, ['{"event_id": 1, "event_value": 1073741824, "timestamp": 1.5}'], "my-topic")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+            J.doubled_counter_records(env).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    ok = envelopes(spark, ['{"event_id": 1, "event_value": 1073741823, "timestamp": 1.5}'], "my-topic")
+    assert J.doubled_counter_records(ok).first()["value"] == '{"event_id":1,"event_value":2147483646,"timestamp":1.5}'
