@@ -332,3 +332,13 @@ def test_counter_doubling_overflow_fails_without_ansi(spark):
         spark.conf.set("spark.sql.ansi.enabled", previous)
     ok = envelopes(spark, ['{"event_id": 1, "event_value": 1073741823, "timestamp": 1.5}'], "my-topic")
     assert J.doubled_counter_records(ok).first()["value"] == '{"event_id":1,"event_value":2147483646,"timestamp":1.5}'
+
+
+def test_streamed_store_holds_final_windows_once(spark):
+    base = fresh("store-stream")
+    landing = f"{base}/in"
+    envelopes(spark, [telemetry(s) for s in (0, 10, 130, 600)]).write.parquet(landing)
+    final = J.final_segment_metrics(ArchivedTopic(landing).read_stream(spark), "2 seconds")
+    St.start_metrics_store(final, f"{base}/store", f"{base}/cp", DRAIN).awaitTermination()
+    stored = St.read_metrics_store(spark, f"{base}/store", ["seg-a"], ["2026-03-09"]).collect()
+    assert sorted((r["window_start"], r["vehicle_count"]) for r in stored) == [(BASE, 2), (BASE + dt.timedelta(minutes=2), 1)]
