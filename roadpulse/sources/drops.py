@@ -24,13 +24,29 @@ def batch_ingest(spark: SparkSession, path: str | list[str], fmt: str, schema: T
     return df.select(*schema.fieldNames())
 
 
-def _qualify(spark: SparkSession, path: str) -> tuple[str, bool]:
-    """Fully qualified form of a path and whether it exists."""
+def _qualify(spark: SparkSession, path: str) -> tuple[str, bool, list[str]]:
+    """Fully qualified form of a path, whether it exists, and its data files
+    that cannot be opened (file metadata and one byte each, no data read)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     qualified = fs.makeQualified(hpath)
-    return qualified.toString(), bool(fs.exists(qualified))
+    if not fs.exists(qualified):
+        return qualified.toString(), False, []
+    unreadable = []
+    files = fs.listFiles(qualified, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().getName()
+        if name.startswith("_") or name.startswith("."):
+            continue
+        try:
+            stream = fs.open(status.getPath())
+            stream.read()
+            stream.close()
+        except Exception:
+            unreadable.append(status.getPath().toString())
+    return qualified.toString(), True, unreadable
 
 
 def device_csv_scan(
@@ -38,18 +54,22 @@ def device_csv_scan(
 ) -> tuple[DataFrame, list[str]]:
     """Load one CSV (file or folder) per device and tag rows with the device.
 
-    Paths are checked first: a path that does not exist is reported and left
-    out, because ``ignoreMissingFiles`` only covers files that vanish after
-    planning.  Files that cannot be read are skipped (``ignoreCorruptFiles``).
-    All present paths go into one scan; each row's device comes from the file
-    it was read from.  Returns the rows and the list of unreadable paths.
+    Paths are checked first: a path that does not exist, or a file in it that
+    cannot be opened, is reported, because ``ignoreMissingFiles`` only covers
+    files that vanish after planning; files that fail while being read are
+    skipped (``ignoreCorruptFiles``).  All present paths go into one scan; each
+    row's device comes from the file it was read from.  Returns the rows and
+    the list of paths and files that could not be loaded.
     """
     present: dict[str, str] = {}
     missing: list[str] = []
     for device, path in device_paths.items():
-        qualified, exists = _qualify(spark, path)
+        qualified, exists, unreadable = _qualify(spark, path)
         if exists:
             present[qualified.rstrip("/")] = device
+            for f in unreadable:
+                missing.append(f)
+                log.warning("device file unreadable, skipped: %s (%s)", f, device)
         else:
             missing.append(path)
             log.warning("device file not found, skipped: %s (%s)", path, device)
