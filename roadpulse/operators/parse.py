@@ -10,8 +10,6 @@ from roadpulse import schemas
 from roadpulse.functions import decode_payload, text_to_timestamp
 
 SOURCE_COLUMNS = ("topic", "partition", "offset")
-
-
 CORRUPT = "_corrupt_record"
 JSON_SPACE = " \t\r\n"
 
@@ -116,10 +114,6 @@ def with_event_time(telemetry: DataFrame, source: str = "timestamp", target: str
     return telemetry.withColumn(target, text_to_timestamp(F.col(source)))
 
 
-def csv_cells(text_col: str = "text") -> F.Column:
-    return F.split(F.col(text_col), ",", -1)
-
-
 def is_csv_reading(text) -> F.Column:
     """Text not starting with '{' and holding exactly eight comma-separated cells."""
     t = text if isinstance(text, F.Column) else F.col(text)
