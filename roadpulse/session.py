@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,20 +54,23 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and staged tables.
 
-    Taken from ``spark.checkpoint.dir``.  Only a local-mode session without that
-    setting gets a fresh folder of its own, which is then recorded in the
-    session so later calls agree; a cluster session without it is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    Taken from ``spark.checkpoint.dir``, or from a checkpoint folder set on the
+    SparkContext.  Only a local-mode session without either gets a fresh
+    folder of its own, registered as its checkpoint folder so later calls
+    agree; a cluster session without one is an error, because a machine-local
+    folder would not survive the loss of an executor.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-    path = tempfile.mkdtemp(prefix="roadpulse-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadpulse-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
