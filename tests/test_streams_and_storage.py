@@ -342,3 +342,22 @@ def test_streamed_store_holds_final_windows_once(spark):
     St.start_metrics_store(final, f"{base}/store", f"{base}/cp", DRAIN).awaitTermination()
     stored = St.read_metrics_store(spark, f"{base}/store", ["seg-a"], ["2026-03-09"]).collect()
     assert sorted((r["window_start"], r["vehicle_count"]) for r in stored) == [(BASE, 2), (BASE + dt.timedelta(minutes=2), 1)]
+
+
+def test_live_alerts_across_micro_batches(spark):
+    base = fresh("live-alerts")
+    sink = FileTopicSink(f"{base}/out")
+    landing = os.path.join(base, "in")
+    batches = [
+        [telemetry(s, speed=5.0) for s in (10, 130)],
+        [telemetry(s, speed=5.0) for s in (250, 370)] + [telemetry(500, speed=90.0)],
+        [telemetry(3600, speed=90.0)],  # a much later reading closes the earlier windows
+    ]
+    for i, payloads in enumerate(batches):
+        envelopes(spark, payloads).withColumn("offset", F.col("offset") + 100 * i).write.mode("append").parquet(landing)
+        J.start_sustained_congestion(spark, ArchivedTopic(landing), sink, f"{base}/cp", "2 seconds", DRAIN).awaitTermination()
+    alerts = sorted((r["run_start"], r["run_end"]) for r in sink.read(spark).collect())
+    assert alerts == [
+        (BASE, BASE + dt.timedelta(minutes=6)),
+        (BASE + dt.timedelta(minutes=2), BASE + dt.timedelta(minutes=8)),
+    ]
