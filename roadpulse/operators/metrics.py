@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.functions import percent_slow, text_to_timestamp
 from roadpulse.functions.windows import windowed_agg
@@ -77,16 +78,31 @@ def percent_slow_by_segment(telemetry: DataFrame, below: float = DEFAULT_SLOW_BE
     ).withColumn("percent_slow", F.col("slow") / F.col("messages"))
 
 
+_FIXED_WIDTH = (
+    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+    T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
+
 def latest_per_key(df: DataFrame, key: str | list[str], order_col: str = "window_start") -> DataFrame:
     """The row with the greatest ``order_col`` for each key (null keys included).
 
-    ``max_by`` over a struct is an ordinary aggregate, so it is combined map-side
-    and never gathers a key's rows in one place, however many windows it has.
+    ``order_col`` must be unique within a key (a window start per segment is).
+    ``max_by`` is an ordinary aggregate, so it is combined map-side and never
+    gathers a key's rows in one place.  When every value column is fixed-width
+    each is taken with its own ``max_by``, which runs as a hash aggregate;
+    otherwise the values travel together in one struct (a sort-based aggregate).
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
+    order = F.col(order_col)
+    if all(isinstance(df.schema[c].dataType, _FIXED_WIDTH) for c in others):
+        latest = df.groupBy(*keys).agg(
+            *[(F.max(order) if c == order_col else F.max_by(c, order)).alias(c) for c in others]
+        )
+        return latest.select(*keys, *others)
     packed = F.struct(*[F.col(c) for c in others])
-    latest = df.groupBy(*keys).agg(F.max_by(packed, F.col(order_col)).alias("_latest"))
+    latest = df.groupBy(*keys).agg(F.max_by(packed, order).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others])
 
 
