@@ -167,7 +167,13 @@ class ConsoleSink:
                 batch.unpersist()
 
     def start(self, df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-        writer = df.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", checkpoint).outputMode(mode)
+        """Spark's own console sink, or a printing and recording batch writer
+        when ``record`` is set."""
+        if self.record:
+            writer = df.writeStream.foreachBatch(self.write_batch)
+        else:
+            writer = df.writeStream.format("console").option("numRows", self.num_rows).option("truncate", False)
+        writer = writer.option("checkpointLocation", checkpoint).outputMode(mode)
         if name:
             writer = writer.queryName(name)
         return _apply_trigger(writer, trigger).start()

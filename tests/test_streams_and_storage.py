@@ -361,3 +361,13 @@ def test_live_alerts_across_micro_batches(spark):
         (BASE, BASE + dt.timedelta(minutes=6)),
         (BASE + dt.timedelta(minutes=2), BASE + dt.timedelta(minutes=8)),
     ]
+
+
+def test_plain_console_sink_runs(spark):
+    from roadpulse.sinks.topics import ConsoleSink
+
+    base = fresh("console")
+    envelopes(spark, ['{"event_id": 1, "event_value": 10, "timestamp": 1}'], "my-topic").write.parquet(f"{base}/in")
+    q = J.start_counter_console(spark, ArchivedTopic(f"{base}/in"), ConsoleSink(), f"{base}/cp", DRAIN)
+    q.awaitTermination()
+    assert q.lastProgress["numInputRows"] == 1
