@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from roadpulse import schemas
 from roadpulse.operators import model as ML
+from roadpulse.plans.model import CONGESTION_FEATURES_SQL
+from roadpulse.plans.sensors import SENSOR_ROLLUP_SQL, SENSOR_WINDOWED_ROLLUP_5S_SQL
+from roadpulse.plans.telemetry import LATEST_SEGMENT_STATE_SQL, TELEMETRY_MESSAGES_SQL
 from roadpulse.operators import metrics as M
 from roadpulse.sinks.topics import ConsoleSink, FileTopicSink, SnapshotSink, last_per_key
 from roadpulse.session import run_dir, use_utc
@@ -200,3 +203,42 @@ def sensor_windowed_rollup_final(spark: SparkSession, data_dir: str, delay: str
         spark, _topic(data_dir, "sensor_log"), sink, f"{base}/checkpoint", "5 seconds", delay, DRAIN
     ).awaitTermination()
     return sink.read(spark).drop("batch_id")
+
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the stream
+# jobs whose drained result equals a batch statement over the same log.
+SEGMENT_METRICS_STREAM_SQL = TELEMETRY_MESSAGES_SQL + """
+SELECT road_segment_id AS key, road_segment_id,
+       strftime(window_start, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(window_end, '%Y-%m-%d %H:%M:%S') AS window_end, avg_speed, vehicle_count, percent_slow
+FROM windows
+"""
+
+STREAM_LATEST_SEGMENT_STATE_SQL = LATEST_SEGMENT_STATE_SQL
+STREAM_CONGESTION_FEATURES_SQL = CONGESTION_FEATURES_SQL
+STREAM_SENSOR_WINDOWED_ROLLUP_SQL = SENSOR_WINDOWED_ROLLUP_5S_SQL
+SENSOR_ROLLUP_AVAILABLE_NOW_SQL = SENSOR_ROLLUP_SQL
+
+TOPIC_RELAY_SQL = 'SELECT "topic", "partition", "offset", "key", "value" FROM counter_log'
+
+RAW_MESSAGE_ARCHIVE_SQL = """
+SELECT "topic", "partition", "offset", "key", "value", "timestamp",
+       CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS arrival_date
+FROM (SELECT * FROM telemetry_log UNION ALL SELECT * FROM sensor_log UNION ALL SELECT * FROM counter_log)
+"""
+
+COUNTER_CONSOLE_STREAM_SQL = """
+WITH obj AS (
+  SELECT CASE WHEN "value" IS NOT NULL AND json_valid(decode("value")) AND json_type(decode("value")::JSON) = 'OBJECT'
+              THEN decode("value")::JSON END AS j
+  FROM counter_log
+), fields AS (
+  SELECT
+    CASE WHEN json_type(j, '$.event_id') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.event_id' AS BIGINT) END AS event_id,
+    CASE WHEN json_type(j, '$.event_value') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.event_value' AS BIGINT) END AS event_value,
+    CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.timestamp' AS BIGINT) END AS "timestamp"
+  FROM obj
+)
+SELECT event_id, event_value, "timestamp", event_value * 2 AS event_value_doubled FROM fields
+"""
