@@ -164,3 +164,9 @@ SELECT w.*, coalesce(t.code, -1) AS weather_code, hour(w.window_start)::INTEGER
 FROM windows w LEFT JOIN top t
   ON t.road_segment_id IS NOT DISTINCT FROM w.road_segment_id AND t.window_start = w.window_start
 """
+
+CONGESTION_TRAINING_SET_SQL = (
+    "SELECT *, CASE WHEN avg_speed < 15 AND percent_slow > 0.4 THEN 1 ELSE 0 END AS congested FROM ("
+    + CONGESTION_FEATURES_SQL
+    + ") WHERE avg_speed IS NOT NULL"
+)

@@ -295,3 +295,8 @@ SELECT id, device,
   ' km/h, Volume ' || vehicle_volume::VARCHAR AS line
 FROM sensor_readings
 """
+
+BATCH_SENSOR_INGEST_SQL = """
+SELECT id, serial_number, message_number, timestamp_seconds, lane, vehicle_class, vehicle_volume, vehicle_avg_speed
+FROM sensor_readings
+"""
