@@ -107,13 +107,20 @@ def _table_exists(spark: SparkSession, url: str, table: str, properties: dict |
 
 
 def jdbc_upsert_metrics(
-    batch: DataFrame, url: str, table: str, batch_id: int | None = None, properties: dict | None = None
+    batch: DataFrame,
+    url: str,
+    table: str,
+    batch_id: int | None = None,
+    properties: dict | None = None,
+    connections: int = 8,
 ) -> None:
     """Stage a batch of metrics in the database, then merge it on (segment, window).
 
     The staging table is written by Spark's JDBC writer in parallel; the merge
     runs as one statement inside the database, so a rerun or a replayed batch
     replaces rows by key instead of adding copies.  Null segments match null.
+    ``connections`` caps the parallel writers, so a large batch does not open
+    one database connection per Spark partition.
     """
     spark = batch.sparkSession
     staging = f"{table}_stage" if batch_id is None else f"{table}_stage_{batch_id}"
@@ -130,6 +137,7 @@ def jdbc_upsert_metrics(
     )
     (
         staged.write.mode("overwrite")
+        .option("numPartitions", connections)
         .option("createTableColumnTypes", "segment_key VARCHAR(512)")
         .jdbc(url, staging, properties=properties or {})
     )
