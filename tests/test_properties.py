@@ -1,4 +1,4 @@
-"""Property checks of event-time parsing and time keys against Python's own datetime."""
+"""Property checks of event-time parsing, time keys and comma-separated cells against plain Python."""
 
 import datetime as dt
 
@@ -64,3 +64,38 @@ def test_time_key_matches_python(spark, seconds):
     got = [r[0] for r in df.select(time_key(F.col("s"))).collect()]
     for s, key in zip(seconds, got):
         assert key == dt.datetime.fromtimestamp(s, UTC).strftime("%H:%M:%S")
+
+
+cells = st.one_of(
+    st.just(""), st.just(" "), st.integers(min_value=-5, max_value=3_000_000_000).map(str),
+    st.floats(allow_nan=False, allow_infinity=False, width=32).map(repr), st.text(alphabet="abc0x.", max_size=6),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(cells, min_size=8, max_size=8), min_size=30, max_size=30))
+def test_csv_cells_match_python(spark, lines):
+    from roadpulse import schemas
+    from roadpulse.operators.parse import sensor_from_csv_text
+
+    texts = [",".join(line) for line in lines]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(*sensor_from_csv_text(F.col("t"))).collect()
+
+    def expect(cell, kind):
+        if cell.strip() == "":
+            return None
+        if kind == "string":
+            return cell
+        try:
+            value = int(cell.strip()) if kind in ("int", "bigint") else float(cell.strip())
+        except ValueError:
+            return None
+        limit = 2**31 if kind == "int" else 2**63
+        if kind in ("int", "bigint") and not -limit <= value < limit:
+            return None
+        return value
+
+    kinds = [f.dataType.simpleString() for f in schemas.SENSOR.fields]
+    for line, row in zip(lines, got):
+        assert list(row) == [expect(c, k) for c, k in zip(line, kinds)], line
