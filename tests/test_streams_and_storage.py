@@ -371,3 +371,20 @@ def test_plain_console_sink_runs(spark):
     q = J.start_counter_console(spark, ArchivedTopic(f"{base}/in"), ConsoleSink(), f"{base}/cp", DRAIN)
     q.awaitTermination()
     assert q.lastProgress["numInputRows"] == 1
+
+
+def test_consumer_lag_edges(spark):
+    from roadpulse.operators.monitoring import consumer_lag
+
+    logs = spark.createDataFrame(
+        [("t", 0, 100), ("t", 0, 104), ("t", 1, 50), ("t", 1, 52), ("u", 0, 7)], "topic string, partition int, offset bigint"
+    )
+    t0 = dt.datetime(2026, 3, 9, 8)
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 102, t0), ("g", "t", 0, 101, t0), ("g", "t", 0, 99, t0 - dt.timedelta(hours=1))],
+        "group_id string, topic string, partition int, committed_offset bigint, commit_time timestamp",
+    )
+    rows = {(r["topic"], r["partition"]): (r["log_end"], r["committed"], r["lag"]) for r in consumer_lag(logs, commits).collect()}
+    # Newest commit wins, the larger offset on a tie; a partition without a commit counts from its lowest offset;
+    # topics the group never committed on are not reported.
+    assert rows == {("t", 0): (105, 102, 3), ("t", 1): (53, None, 3)}
