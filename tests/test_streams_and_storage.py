@@ -388,3 +388,19 @@ def test_consumer_lag_edges(spark):
     # Newest commit wins, the larger offset on a tie; a partition without a commit counts from its lowest offset;
     # topics the group never committed on are not reported.
     assert rows == {("t", 0): (105, 102, 3), ("t", 1): (53, None, 3)}
+
+
+def test_throughput_and_late_share_edges(spark):
+    from roadpulse.operators.monitoring import late_event_share, throughput
+
+    arrivals = [(BASE + dt.timedelta(seconds=s),) for s in (0, 59, 60)]
+    env = spark.createDataFrame([("t", a) for (a,) in arrivals], "topic string, timestamp timestamp")
+    rates = {r["window_start"]: (r["messages"], r["msgs_per_sec"], r["meets_target"]) for r in throughput(env, "1 minute").collect()}
+    assert rates == {BASE: (2, 2 / 60, False), BASE + dt.timedelta(minutes=1): (1, 1 / 60, False)}
+    events = spark.createDataFrame(
+        [("t", BASE + dt.timedelta(seconds=2), BASE), ("t", BASE + dt.timedelta(seconds=3), BASE), ("t", BASE, None)],
+        "topic string, timestamp timestamp, event_time timestamp",
+    )
+    share = {r["delay_seconds"]: (r["messages"], r["late"]) for r in late_event_share(events).collect()}
+    # Lateness must exceed the delay: 2 s late is not late for a 2-second watermark.
+    assert share == {2: (2, 1), 60: (2, 0), 600: (2, 0), 3600: (2, 0)}
