@@ -404,3 +404,20 @@ def test_throughput_and_late_share_edges(spark):
     share = {r["delay_seconds"]: (r["messages"], r["late"]) for r in late_event_share(events).collect()}
     # Lateness must exceed the delay: 2 s late is not late for a 2-second watermark.
     assert share == {2: (2, 1), 60: (2, 0), 600: (2, 0), 3600: (2, 0)}
+
+
+def test_rocksdb_state_aggregate(spark):
+    from roadpulse.session import ROCKSDB_PROVIDER
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        base = fresh("rocksdb")
+        sink = FileTopicSink(f"{base}/out")
+        run = lambda src: J.start_segment_metrics(spark, src, sink, f"{base}/cp", DRAIN).awaitTermination()
+        deliver_in_batches(spark, [[0, 10], [20]], run)
+        last = PS.decode_metric_records(sink.read(spark)).orderBy(F.col("batch_id").desc()).first()
+        assert last["vehicle_count"] == 3
+    finally:
+        spark.conf.set(key, previous)
