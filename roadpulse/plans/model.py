@@ -61,6 +61,11 @@ def _summary(spark: SparkSession, train: DataFrame, test: DataFrame, test_auc: f
 
 def _train_and_save(spark: SparkSession, rows: DataFrame, job: str, data_dir: str) -> tuple[DataFrame, str]:
     train, test = ML.split_by_time(rows, TRAIN_CUTOFF)
+    # Each boosting round passes over every partition; more partitions than
+    # cores only adds task overhead, so merge down to one per core.
+    cores = spark.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() > cores:
+        train = train.coalesce(cores)
     train, test = train.persist(), test.persist()
     model = ML.fit_congestion_model(train, SEED)
     path = f"{run_dir(spark, job)}/model"
