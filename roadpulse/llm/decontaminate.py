@@ -10,33 +10,40 @@ to the exact words that they cover.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.text import broadcast_if_small, count_words, gram_hashes, row_key, words, written
+from roadpulse.llm.text import broadcast_if_small, gram_hashes, row_key, words, written
 
 #: Rows of fingerprints or keys (8 to 24 bytes each) that may be broadcast.
 BROADCAST_ROWS = 1_000_000
 
 
 def winnow(hashes: Column, window: int) -> Column:
-    """The distinct smallest hashes of all runs of ``window`` hashes (of one run, if shorter)."""
-    last = F.greatest(F.size(hashes) - window + 1, F.lit(1))
-    kept = F.transform(F.sequence(F.lit(1), last), lambda i: F.array_min(F.slice(hashes, i, window)))
-    return F.when(F.size(hashes) > 0, F.array_distinct(kept)).otherwise(F.array().cast("array<bigint>"))
+    """The distinct smallest hashes of all runs of ``window`` hashes (of the whole, if shorter).
+
+    ``hashes`` must be a plain column.  Runs cut short by the end only add marks.
+    """
+    smallest = F.transform(hashes, lambda h, i: F.least(h, *[F.get(hashes, i + j) for j in range(1, window)]))
+    return F.array_distinct(smallest)
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda w: F.xxhash64(w)).alias("hashes")
 
 
 def _fingerprints(texts: DataFrame, span: int, k: int) -> DataFrame:
-    """Kept hashes of each text: key, hash."""
-    grams = texts.select("key", gram_hashes(F.col("words"), k).alias("grams"))
-    return grams.select("key", F.explode(winnow(F.col("grams"), span - k + 1)).alias("hash"))
+    """``texts`` with ``hashes`` (one a word) replaced by ``prints``, the kept k-gram hashes."""
+    grams = texts.withColumn("hashes", gram_hashes(F.col("hashes"), k))
+    return grams.withColumn("prints", winnow(F.col("hashes"), span - k + 1)).drop("hashes")
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
     """Places where a window of ``length`` words occurs: key, start, end, item."""
-    grams = docs.select("key", F.posexplode(gram_hashes(F.col("words"), length)).alias("start", "hash"))
-    known = broadcast_if_small(windows.where(F.col("length") == length), BROADCAST_ROWS)
-    return grams.join(known, "hash").select(
+    grams = docs.select("key", F.posexplode(gram_hashes(F.col("hashes"), length)).alias("start", "hash"))
+    return grams.join(broadcast_if_small(windows, BROADCAST_ROWS), "hash").select(
         "key", "start", (F.col("start") + length).alias("end"), "item"
     )
 
@@ -76,48 +83,35 @@ def find_contamination(
     get equal results.  Other columns of the inputs are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    texts = texts.withColumn("key", row_key(F.col("id"), F.col("text")))
-    split = texts.select("key", words(F.col("text")).alias("words"))
-
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("words"))
-    items = written(items.where(F.size("words") > 0), "decontaminate")
-    lengths = [r[0] for r in items.select(F.least(F.size("words"), F.lit(span))).distinct().collect()]
-    windows = None
-    for length in lengths:  # at most `span` different lengths
-        of_length = items.where(F.least(F.size("words"), F.lit(span)) == length)
-        part = of_length.select(
-            F.lit(length).alias("length"), F.explode(gram_hashes(F.col("words"), length)).alias("hash"), "item"
-        ).distinct()
-        windows = part if windows is None else windows.unionByName(part)
-
-    found = None
-    if windows is not None:
-        windows = written(windows, "decontaminate")
-    for length in lengths:
-        candidates = split
+    texts = texts.withColumn("key", row_key(F.col("text")))
+
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), _word_hashes(F.col(item_text_col)))
+    items = written(items.where(F.size("hashes") > 0), "decontaminate")
+    lengths = [r[0] for r in items.select(F.least(F.size("hashes"), F.lit(span))).distinct().collect()]
+    marked = _fingerprints(texts.select("key", "id", _word_hashes(F.col("text"))).withColumn("n_words", F.size("hashes")), span, k)
+    marked = written(marked, "decontaminate")
+
+    found = []
+    for length in lengths:  # at most `span` different ones
+        of_length = items.where(F.least(F.size("hashes"), F.lit(span)) == length)
+        windows = of_length.select("item", F.explode(gram_hashes(F.col("hashes"), length)).alias("hash")).distinct()
+        candidates = texts
         if length == span:
-            marks = _fingerprints(items.withColumn("key", F.lit(0)), span, k).select("hash").distinct()
+            marks = _fingerprints(of_length, span, k).select(F.explode("prints").alias("hash")).distinct()
             marks = broadcast_if_small(written(marks, "decontaminate"), BROADCAST_ROWS)
-            shared = _fingerprints(split, span, k).join(marks, "hash", "left_semi")
+            shared = marked.select("key", F.explode("prints").alias("hash")).join(marks, "hash", "left_semi")
             keys = written(shared.select("key").distinct(), "decontaminate")
-            candidates = texts.join(broadcast_if_small(keys, BROADCAST_ROWS), "key", "left_semi").select(
-                "key", words(F.col("text")).alias("words")
-            )
-        part = _occurrences(candidates, windows, length)
-        found = part if found is None else found.unionByName(part)
-
-    counted = texts.select("key", "id", count_words(F.col("text")).alias("n_words"))
-    if found is None:
-        empty = "array<struct<start:int,end:int>>"
-        hits = counted.withColumns(
-            {"items": F.array().cast("array<string>"), "spans": F.array().cast(empty)}
-        )
-    else:
-        by_doc = found.groupBy("key").agg(
-            F.sort_array(F.collect_set("item")).alias("items"),
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        )
-        hits = counted.join(written(by_doc, "decontaminate"), "key", "left")
+            candidates = texts.join(broadcast_if_small(keys, BROADCAST_ROWS), "key", "left_semi")
+        split = candidates.select("key", _word_hashes(F.col("text")))
+        found.append(_occurrences(split, written(windows, "decontaminate"), length))
+
+    none = texts.select("key", F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("item")).limit(0)
+    by_doc = reduce(DataFrame.unionByName, found, none).groupBy("key").agg(
+        F.sort_array(F.collect_set("item")).alias("items"),
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
+    )
+    by_doc = written(by_doc, "decontaminate")
+    hits = marked.select("key", "id", F.col("n_words").cast("long")).join(by_doc, "key", "left")
     n_hit = F.coalesce(_covered(F.col("spans")), F.lit(0).cast("long"))
     return hits.withColumn("n_hit", n_hit).select(
         F.col("id").alias(id_col),

@@ -12,10 +12,10 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.text import count_words, row_key, words, written
+from roadpulse.llm.text import row_key, words, written
 
 #: Exact phrases and the labels that they give.
 PHRASES = (
@@ -64,44 +64,45 @@ def phrase_places(words: Column, phrases=PHRASES) -> Column:
     return F.filter(F.transform(words, labels_at), lambda p: p["label"].isNotNull())
 
 
-def matching_notices(texts: DataFrame, notices=NOTICES, threshold: float = 0.8) -> DataFrame:
-    """Lines of ``texts`` (key, text) that contain a notice: key, label, containment."""
-    sets = [(label, _notice_words(text)) for label, text in notices]
-    vocabulary = sorted({w for _, ws in sets for w in ws})
-    per_doc = texts.select(F.explode(F.array_intersect(words(F.col("text")), _text_array(vocabulary))).alias("word"))
-    counts = {r["word"]: r["count"] for r in per_doc.groupBy("word").count().collect()}  # one row a notice word at most
-    order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
-    rank = {w: i for i, w in enumerate(order)}
-
-    index, prefix_words = [], set()
-    for label, ws in sets:
-        by_rank = sorted(ws, key=rank.__getitem__)
-        need = math.ceil(threshold * len(ws))
-        for at, word in enumerate(by_rank[: len(ws) - need + 1]):
-            prefix_words.add(word)
-            index.append(
-                F.struct(
-                    F.lit(word).alias("word"), F.lit(at).alias("at"), F.lit(label).alias("label"),
-                    F.lit(need).alias("need"), _text_array(by_rank).alias("notice"),
-                )
-            )
-    spark = texts.sparkSession
-    index = spark.range(1).select(F.inline(F.array(*index)))
-
-    any_prefix = r"(?i)(?<![0-9a-z])(?:" + "|".join(sorted(prefix_words)) + r")(?![0-9a-z])"
-    lines = texts.where(F.col("text").rlike(any_prefix)).select("key", F.explode(F.split("text", "\n")).alias("line"))
-    blocks = lines.where(F.col("line").rlike(any_prefix)).select(
-        "key", F.array_intersect(_text_array(order), words(F.col("line"))).alias("block")
-    )
-    pairs = (
-        blocks.select("key", "block", F.posexplode("block").alias("pos", "word"))
-        .join(F.broadcast(index), "word")  # a few rows for each notice given
-        .where(F.size("block") >= F.col("need"))
-        .where(F.least(F.size("notice") - F.col("at"), F.size("block") - F.col("pos")) + F.least("at", "pos") >= F.col("need"))
-    )
+def word_order(texts: DataFrame, vocabulary: list[str]) -> list[str]:
+    """``vocabulary`` by how often its words occur in all of ``texts`` (key, text), rarest first."""
+    every = texts.select(F.explode(words(F.col("text"))).alias("word")).where(F.col("word").isin(vocabulary))
+    counts = {r["word"]: r["count"] for r in every.groupBy("word").count().collect()}  # at most the vocabulary
+    return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
+
+
+def prefix_entries(notices, order: list[str], threshold: float) -> list[dict]:
+    """For each notice, its first words in ``order``, one of which every matching block holds."""
+    entries = []
+    for label, text in notices:
+        by_rank = sorted(_notice_words(text), key=order.index)
+        need = math.ceil(threshold * len(by_rank))
+        for at, word in enumerate(by_rank[: len(by_rank) - need + 1]):
+            entries.append({"word": word, "at": at, "label": label, "need": need, "notice": by_rank})
+    return entries
+
+
+def _index(spark: SparkSession, entries: list[dict]) -> DataFrame:
+    column = lambda v: _text_array(v) if isinstance(v, list) else F.lit(v)
+    rows = [F.struct(*[column(v).alias(k) for k, v in e.items()]) for e in entries]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def matching_notices(lines: DataFrame, index: DataFrame, order: list[str]) -> DataFrame:
+    """Lines (key, line) that contain a notice of the ``index``: key, label, containment.
+
+    Only a line's words known from notices matter, sorted as ``order``.  With ``at``
+    and ``pos`` the places of a common word in notice and line, no more words can be
+    common than the smaller of both before it and the smaller of both from it on.
+    """
+    blocks = lines.select("key", F.array_intersect(_text_array(order), words(F.col("line"))).alias("block"))
+    after = F.least(F.size("notice") - F.col("at"), F.size("block") - F.col("pos"))
     overlap = F.size(F.array_intersect("block", "notice"))
     return (
-        pairs.where(overlap >= F.col("need"))
+        blocks.select("key", "block", F.posexplode("block").alias("pos", "word"))
+        .join(F.broadcast(index), "word")  # a few rows for each notice given
+        .where((F.size("block") >= F.col("need")) & (F.least("at", "pos") + after >= F.col("need")))
+        .where(overlap >= F.col("need"))
         .select("key", "label", (overlap / F.size("notice")).alias("containment"))
     )
 
@@ -124,20 +125,29 @@ def scan_licenses(
     Repeated rows get equal results.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("key", row_key(F.col("text")))
-    similar = matching_notices(texts.select("key", "text"), notices, threshold)
+    order = word_order(texts, sorted({w for _, text in notices for w in _notice_words(text)}))
+    entries = prefix_entries(notices, order, threshold)
+    index = _index(docs.sparkSession, entries)
+    rare = sorted({e["word"] for e in entries})
+
+    split = texts.withColumns({"key": row_key(F.col("text")), "words": words(F.col("text"))})
+    no_places = F.array().cast("array<struct<start:int,label:string>>")
+    last_words = _text_array(sorted({phrase.split()[-1] for phrase, _ in phrases}))
+    found = split.select(
+        "key",
+        "id",
+        F.size("words").cast("long").alias("n_words"),
+        F.when(F.arrays_overlap("words", last_words), phrase_places(F.col("words"), phrases))
+        .otherwise(no_places)
+        .alias("places"),
+        F.when(F.arrays_overlap("words", _text_array(rare)), F.split("text", "\n")).alias("lines"),
+    )
+    found = written(found, "licenses")
+    similar = matching_notices(found.select("key", F.explode("lines").alias("line")), index, order)
     similar = written(
         similar.groupBy("key").agg(F.collect_set("label").alias("more"), F.max("containment").alias("best")),
         "licenses",
     )
-    last_words = "|".join(sorted({p.split()[-1] for p, _ in phrases}))
-    maybe = F.when(F.col("text").rlike(f"(?i)(?:{last_words})"), words(F.col("text")))
-    found = texts.select("key", "id", count_words(F.col("text")).alias("n_words"), maybe.alias("words"))
-    none = F.array().cast("array<struct<start:int,label:string>>")
-    found = found.select(
-        "key", "id", "n_words",
-        F.when(F.col("words").isNotNull(), phrase_places(F.col("words"), phrases)).otherwise(none).alias("places"),
-    )
     named = F.array_sort(F.array_distinct(F.col("places")["label"]))
     more = F.coalesce("more", F.array().cast("array<string>"))
     return found.join(similar, "key", "left").select(

@@ -58,18 +58,13 @@ def remove_boilerplate(
     that loses every line becomes empty; null texts stay null with no lines.  A
     null site counts as one site of its own.  Repeated rows are all returned.
     """
-    row = docs.select(
-        F.struct("*").alias("row"),
-        F.col(text_col).cast("string").alias("text"),
-        F.coalesce(F.concat(F.lit("="), F.col(site_col).cast("string")), F.lit("")).alias("site"),
-    ).withColumn("doc", row_key(F.col("text")))
+    row = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
+    row = row.withColumn("doc", row_key(F.col("text")))
+    site = F.coalesce(F.concat(F.lit("="), F.col("row")[site_col].cast("string")), F.lit(""))
     pieces = F.split("text", "\n")
-    long_lines = F.filter(
-        F.transform(pieces, lambda s: F.lower(F.trim(s))), lambda s: F.length(s) >= min_chars
-    )
-    lines = row.select("doc", "site", F.explode(F.array_distinct(long_lines)).alias("s")).select(
-        "doc", "site", F.xxhash64("s").alias("line")
-    )
+    long_lines = F.filter(pieces, lambda s: F.length(F.trim(s)) >= min_chars)
+    lines = row.select("doc", site.alias("site"), F.explode(long_lines).alias("s"))
+    lines = written(lines.select("doc", "site", F.xxhash64(F.lower(F.trim("s"))).alias("line")), "line-dedup")
     common = written(boilerplate_lines(lines.select("line", "site"), min_sites, lg_k), "line-dedup")
     found = lines.select("doc", "line").join(broadcast_if_small(common, BROADCAST_ROWS), "line")
     drops = written(found.groupBy("doc").agg(F.collect_set("line").alias("drop")), "line-dedup")

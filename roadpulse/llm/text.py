@@ -10,33 +10,33 @@ from pyspark.sql import functions as F
 from roadpulse.session import run_dir
 
 #: A word is a run of ASCII letters and digits and of any non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
-
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z and nothing else, so accented capitals stay as written."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+_GAPS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 
 
 def words(text: Column) -> Column:
-    """The words of a text in order, lower-cased; null text has none."""
-    pieces = F.split(lower_ascii(F.coalesce(text, F.lit(""))), NOT_WORD)
-    return F.filter(pieces, lambda w: w != "")
+    """The words of a text in order, with A-Z lower-cased; null text has none.
 
-
-def count_words(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+    Only A-Z change case, so accented capitals stay as written.  One translation
+    turns everything between words into spaces; splitting at a single character is
+    many times faster than at a pattern.
+    """
+    spaced = F.translate(
+        F.coalesce(text, F.lit("")),
+        string.ascii_uppercase + _GAPS,
+        string.ascii_lowercase + " " * len(_GAPS),
+    )
+    return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
-def gram_hashes(words: Column, k: int) -> Column:
-    """A 64-bit hash for each run of ``k`` words, by start; empty if there are fewer words.
+def gram_hashes(items: Column, k: int) -> Column:
+    """A 64-bit hash for each run of ``k`` array items, by start; empty if there are fewer items.
 
-    ``words`` must be a plain column: it is read several times for each element.
+    ``items`` must be a plain column: it is read several times for each element.
     """
-    starts = F.sequence(F.lit(0), F.size(words) - k)
-    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(k)]))
-    return F.when(F.size(words) >= k, hashes).otherwise(F.array().cast("array<bigint>"))
+    hashes = F.transform(
+        F.sequence(F.lit(0), F.size(items) - k), lambda i: F.xxhash64(*[F.get(items, i + j) for j in range(k)])
+    )
+    return F.when(F.size(items) >= k, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
 def row_key(*columns: Column) -> Column:
