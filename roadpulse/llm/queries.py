@@ -6,13 +6,20 @@ ids and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.bpe import encode_and_decode
 from roadpulse.llm.decontaminate import find_contamination
 from roadpulse.llm.licenses import scan_licenses
 from roadpulse.llm.line_dedup import remove_boilerplate
+from roadpulse.llm.ngram_join import near_duplicates
 from roadpulse.llm.pii import find_pii
+from roadpulse.llm.token_files import read_token_files, write_token_files
+from roadpulse.llm.topk import top_k
+from roadpulse.session import run_dir
 from roadpulse.sources.tables import read_table
 
 
@@ -57,3 +64,37 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest other vectors of every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places, sizes and checksums of all documents in freshly written token files."""
+    folder = run_dir(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of all documents, encoded and decoded."""
+    coded = encode_and_decode(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
