@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.bpe import encode_and_decode
 from roadpulse.llm.decontaminate import find_contamination
+from roadpulse.llm.language import declared_language, fit_text_model, identify_languages, visible_text
 from roadpulse.llm.licenses import scan_licenses
 from roadpulse.llm.line_dedup import remove_boilerplate
 from roadpulse.llm.ngram_join import near_duplicates
 from roadpulse.llm.pii import find_pii
 from roadpulse.llm.token_files import read_token_files, write_token_files
 from roadpulse.llm.topk import top_k
+from roadpulse.llm.toxicity import fit_chain, score_toxicity
 from roadpulse.session import run_dir
 from roadpulse.sources.tables import read_table
 
@@ -98,3 +100,37 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of low quality and toxic, learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels")
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    scored = score_toxicity(docs, fit_chain(docs, labels, ["low_quality", "toxic"]))
+    return scored.select(
+        "doc_id", F.col("low_quality").alias("p_low_quality"), F.col("toxic").alias("p_toxic"), (F.col("toxic") >= 0.5).alias("toxic")
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and web page.
+
+    Rows of documents have a doc_id, those of pages a page_id.  A document's source
+    stands for its host, and its language column for a declaration.
+    """
+    docs, pages = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "pages")
+    model = fit_text_model(docs)
+    host = F.try_parse_url("url", F.lit("HOST"))
+    none = F.lit(None)
+    both = docs.select(
+        "doc_id", none.cast("long").alias("page_id"), "text", F.col("lang").alias("declared"),
+        none.cast("string").alias("suffix"), F.col("source").alias("host"),
+    ).unionByName(
+        pages.select(
+            none.cast("long").alias("doc_id"), "page_id", visible_text(F.col("html")).alias("text"),
+            declared_language(F.col("html")).alias("declared"), F.regexp_extract(host, r"[^.]+$", 0).alias("suffix"), host.alias("host"),
+        )
+    )
+    columns = [F.col(c) for c in ("text", "declared", "suffix", "host")]
+    return identify_languages(both, model, *columns).select("doc_id", "page_id", "language", "confidence")
