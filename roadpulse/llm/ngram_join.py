@@ -8,9 +8,9 @@ links connect.  The join skips work by relations between sets:
   Each index list is sorted by the place that the n-gram has in its sets.  A place
   bounds how much two sets can share, so entries after a bound are skipped unread.
 - A set that is very similar to another has nearly the same answers.  So the sets of a
-  list are first compared with its leader, the set with the fewest n-grams of its own.
-  Whatever links to the leader already has the leader's group as its answer; only pairs
-  that are still in different groups are compared with each other, until none is left.
+  list are first compared with its leaders, the sets with the fewest n-grams of their
+  own.  Whatever links to a leader has the leader's group as its answer; only pairs
+  that are in different groups even then are compared with each other.
 
 Large groups of copies thus cost a comparison or two a set, not one a pair.
 """
@@ -30,6 +30,8 @@ from roadpulse.llm.text import broadcast_if_small, written
 
 #: Counters of n-gram frequency.  More of them tell frequent n-grams apart in larger corpora.
 COUNTERS = 1 << 18
+#: Sets at the head of each index list that the rest of it is compared with first.
+LEADERS = 6
 BROADCAST_ROWS = 2_000_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -75,12 +77,13 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            rows = []
+            rows, seen = [], [np.empty(0, np.uint64)]
             for text in batch.column(1):
                 grams = ngrams(text.as_py(), n)
-                np.add.at(counts, (grams % np.uint64(COUNTERS)).astype(np.int64), 1)
+                seen.append(grams)
                 with np.errstate(over="ignore"):
                     rows.append((len(grams), int(_mixed(grams).sum().view(np.int64)), int(_mixed(grams ^ _MIX[0]).sum().view(np.int64))))
+            counts += np.bincount((np.concatenate(seen) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
             size, a, b = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_pydict(
                 {"id": batch.column(0), "size": pa.array(size, pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "counts": pa.nulls(len(rows), pa.binary())}
@@ -172,21 +175,20 @@ def near_duplicates(
     distinct = texts.join(chosen, "id", "left_semi")
     index = _index(distinct, frequencies, n, percent)
     by_place = Window.partitionBy("gram").orderBy("place", "size", "id")
-    lists = index.select(
-        "gram", "place", "size", "id",
-        F.first("id").over(by_place).alias("leader"),
-        F.first("size").over(by_place).alias("leader_size"),
-        F.lead("id").over(by_place).alias("after"),
-    ).where((F.col("leader") != F.col("id")) | F.col("after").isNotNull())
-    lists = written(lists.drop("after"), "near-duplicates")
+    alone = F.lag("id").over(by_place).isNull() & F.lead("id").over(by_place).isNull()
+    lists = written(index.withColumn("alone", alone).where(~F.col("alone")).drop("alone"), "near-duplicates")
 
     members = broadcast_if_small(written(lists.select("id").distinct(), "near-duplicates"), BROADCAST_ROWS)
     packed = F.pandas_udf(lambda s: s.map(lambda t: ngrams(t, n).tobytes()), "binary")
     sets = written(distinct.join(members, "id", "left_semi").select("id", packed("text").alias("grams")), "near-duplicates")
 
     fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    stars = lists.where((F.col("id") != F.col("leader")) & fits(F.col("size"), F.col("leader_size")))
-    pairs = stars.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    entry = F.struct("id", "size")
+    leaders = F.array(*[F.nth_value(entry, i + 1).over(by_place) for i in range(LEADERS)])
+    stars = lists.select("id", "size", leaders.alias("leaders"))
+    stars = stars.select("id", "size", F.explode("leaders").alias("leader")).where(F.col("leader.id") != F.col("id"))
+    pairs = stars.where(fits(F.col("size"), F.col("leader.size")))
+    pairs = pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
     links = written(_linked(written(pairs, "near-duplicates"), sets, percent), "near-duplicates")
     groups = connected_components(links)
     # Pairs that are not in one group yet and could still be linked.
