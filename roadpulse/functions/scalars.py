@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date, 'T' or space, time, optional fraction,
 # optional 'Z' or +HH:MM / -HH:MM offset.  Anything else (a bare time, slash
 # dates, epoch digits, empty text) is not an event time.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,8 +37,9 @@ def text_to_timestamp(text: Column | str) -> Column:
 
 
 def epoch_to_timestamp(seconds: Column | str) -> Column:
-    """Epoch seconds to a timestamp, with no local-time detour."""
-    return F.timestamp_seconds(_col(seconds))
+    """Epoch seconds to a timestamp, with no local-time detour; null outside the years 1 to 9999."""
+    s = _col(seconds)
+    return F.when(s.between(-62135596800, 253402300799), F.timestamp_seconds(s))
 
 
 def time_key(seconds: Column | str) -> Column:
@@ -73,6 +74,13 @@ def encode_json(*cols: Column | str) -> Column:
     return F.to_json(F.struct(*[_col(c) for c in cols]))
 
 
+def plain_number(number: Column | str) -> Column:
+    """A number as decimal text, never with an exponent."""
+    text = _col(number).cast("string")
+    decimal = F.regexp_replace(_col(number).try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), decimal).otherwise(text)
+
+
 def format_reading(seconds: Column | str, device: Column | str, speed: Column | str, volume: Column | str) -> Column:
     """One display line for a reading; null when any part is null.
 
@@ -82,6 +90,6 @@ def format_reading(seconds: Column | str, device: Column | str, speed: Column |
     return F.concat(
         F.lit("["), time_key(s), F.lit("] TIME "), s.cast("string"),
         F.lit(" DEVICE "), d,
-        F.lit(" SENDING: Speed "), v.cast("string"),
+        F.lit(" SENDING: Speed "), plain_number(v),
         F.lit(" km/h, Volume "), n.cast("string"),
     )

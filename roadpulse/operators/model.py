@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,22 +89,24 @@ def _binary_label(col: str = "congested") -> Column:
     )
 
 
-def congestion_pipeline(seed: int = 42, max_iter: int = 30, max_depth: int = 4) -> Pipeline:
+def congestion_pipeline(
+    indexer: StringIndexerModel, seed: int = 42, max_iter: int = 30, max_depth: int = 4
+) -> Pipeline:
     """Weather as a category (unseen codes kept), five features, gradient-boosted trees."""
-    indexer = StringIndexer(inputCol="weather_category", outputCol="weather_index", handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=["avg_speed", "vehicle_count", "percent_slow", "weather_index", "time_of_day"],
         outputCol="features",
         handleInvalid="keep",
     )
     gbt = GBTClassifier(labelCol="label", featuresCol="features", seed=seed, maxIter=max_iter, maxDepth=max_depth)
+    gbt.setMaxBins(max(32, len(indexer.labels) + 1))  # a tree needs a bin for each category
     return Pipeline(stages=[indexer, assembler, gbt])
 
 
 def model_input(features: DataFrame) -> DataFrame:
     """Columns the pipeline reads; six-field metrics score with weather unknown."""
     cols = features.columns
-    weather = F.col("weather_code") if "weather_code" in cols else F.lit(None).cast("int")
+    weather = F.coalesce(F.col("weather_code") if "weather_code" in cols else F.lit(None), F.lit(UNKNOWN_WEATHER))
     hour = F.col("time_of_day") if "time_of_day" in cols else F.hour("window_start")
     return features.withColumn("weather_category", weather.cast("string")).withColumn(
         "time_of_day", hour.cast("int")
@@ -113,7 +115,8 @@ def model_input(features: DataFrame) -> DataFrame:
 
 def fit_congestion_model(train: DataFrame, seed: int = 42) -> PipelineModel:
     data = model_input(train).select("*", _binary_label())
-    return congestion_pipeline(seed).fit(data)
+    indexer = StringIndexer(inputCol="weather_category", outputCol="weather_index", handleInvalid="keep").fit(data)
+    return congestion_pipeline(indexer, seed).fit(data)
 
 
 def score(model: PipelineModel, features: DataFrame, keep: tuple[str, ...] = ("road_segment_id", "window_start")) -> DataFrame:

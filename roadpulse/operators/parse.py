@@ -10,52 +10,39 @@ from roadpulse import schemas
 from roadpulse.functions import decode_payload, text_to_timestamp
 
 SOURCE_COLUMNS = ("topic", "partition", "offset")
-CORRUPT = "_corrupt_record"
-JSON_SPACE = " \t\r\n"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def object_shaped(text: F.Column) -> F.Column:
-    """Text whose first and last non-blank characters are '{' and '}'.
+def parse_object(text: F.Column, schema: T.StructType) -> F.Column:
+    """The fields of ``text`` as columns, and ``_is_obj``: it is one complete JSON object.
 
-    Spark's JSON reader accepts trailing text after the first object; this
-    check rejects it without a second parse.
+    The text is read as the only item of a JSON array.  Trailing text, a second
+    object or a truncated one then fail the whole array, which the reader would
+    forgive after a single object.  The parse stands once in a one-element
+    ``inline``, so filters on its fields stay above it instead of copying it.
+    Anything else than one object gives a row of nulls, so no row is lost.
     """
-    stripped = F.btrim(text, F.lit(JSON_SPACE))
-    return F.coalesce(stripped.startswith("{") & stripped.endswith("}"), F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
 
+    def only(found: F.Column) -> F.Column:
+        item = F.get(found, F.lit(0))
+        fields = [item[f].alias(f) for f in schema.fieldNames()]
+        return F.when((F.size(found) == 1) & item.isNotNull(), F.struct(*fields, F.lit(True).alias("_is_obj")))
 
-def unpack(struct: F.Column) -> F.Column:
-    """The fields of a parsed struct as columns, computed exactly once.
-
-    The struct goes through a one-element ``inline``: filters on its fields
-    then stay above the parse, where a plain projection would let the
-    optimizer copy the parse into each pushed-down filter.  A null struct
-    gives a row of nulls, so no row is lost.
-    """
-    return F.inline(F.array(struct))
+    return F.inline(F.transform(F.array(items), only))
 
 
 def parse_payload(envelope: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` once into ``schema`` fields plus ``_text`` and ``_is_obj``.
 
-    ``_is_obj`` is true for one complete JSON object.  The reader's corrupt
-    record column marks text that failed to parse; when it is set and no field
-    survived, the text was not an object (truncated, an array, a scalar).  A
-    mistyped field also sets it, but leaves the other fields parsed.
+    ``_is_obj`` is true for one complete JSON object, whatever its fields hold.
     """
-    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    text = decode_payload("value")
     keep_cols = [F.col(c) for c in keep]
-    staged = envelope.select(*keep_cols, text.alias("_text"))
-    parsed = F.from_json(F.col("_text"), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    unpacked = staged.select(*keep_cols, "_text", unpack(parsed))
-    any_field = F.lit(False)
-    for f in schema.fields:
-        any_field = any_field | F.col(f.name).isNotNull()
-    is_obj = object_shaped(F.col("_text")) & (F.col(CORRUPT).isNull() | any_field)
-    flagged = unpacked.select(*keep_cols, "_text", *schema.fieldNames(), is_obj.alias("_is_obj"))
-    fields = [F.when(F.col("_is_obj"), F.col(f.name)).alias(f.name) for f in schema.fields]
-    return flagged.select(*keep_cols, "_text", "_is_obj", *fields)
+    staged = envelope.select(*keep_cols, decode_payload("value").alias("_text"))
+    parsed = staged.select(*keep_cols, "_text", parse_object(F.col("_text"), schema))
+    return parsed.select(
+        *keep_cols, "_text", F.coalesce("_is_obj", F.lit(False)).alias("_is_obj"), *schema.fieldNames()
+    )
 
 
 def narrow(schema: T.StructType, fields: tuple[str, ...] | None) -> T.StructType:
@@ -75,9 +62,8 @@ def parse_json_value(
 
     A missing, null or mistyped field is null and the other fields survive;
     text fields take JSON numbers as their text.  A value that is not one
-    complete JSON object gives a row of nulls, so the row count never changes:
-    the reader itself nulls every field of text that fails to parse, and the
-    shape check covers text trailing a complete object.  ``fields`` limits the
+    complete JSON object gives a row of nulls, so the row count never changes.
+    ``fields`` limits the
     parse to the fields a job uses: values of other fields are then skipped,
     not converted.  Each payload is parsed once.
     """
@@ -85,8 +71,7 @@ def parse_json_value(
     text = decode_payload("value")
     keep_cols = [F.col(c) for c in keep]
     staged = envelope.select(*keep_cols, text.alias("_text"))
-    message = F.when(object_shaped(F.col("_text")), F.from_json(F.col("_text"), schema))
-    return staged.select(*keep_cols, unpack(message))
+    return staged.select(*keep_cols, parse_object(F.col("_text"), schema)).drop("_is_obj")
 
 
 def parse_telemetry(envelope: DataFrame, keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None) -> DataFrame:
@@ -131,11 +116,12 @@ def sensor_from_csv_text(text) -> list[F.Column]:
     out = []
     for i, field in enumerate(schemas.SENSOR.fields):
         cell = cells.getItem(i)
-        blank = F.trim(cell) == F.lit("")
+        blank = cell.rlike(r"^\s*\z")
         if isinstance(field.dataType, T.StringType):
             value = F.when(~blank, cell)
         else:
-            value = F.when(~blank, cell.try_cast(field.dataType))
+            # A number's text only: the cast also takes suffixes such as 7.5d.
+            value = F.when(cell.rlike(r"^\s*[+-]?[0-9.]+(?:[eE][+-]?[0-9]+)?\s*\z"), cell.try_cast(field.dataType))
         out.append(value.alias(field.name))
     return out
 

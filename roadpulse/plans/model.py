@@ -14,6 +14,7 @@ from roadpulse.session import run_dir
 
 TRAIN_CUTOFF = "2026-03-10 00:00:00"
 SEED = 42
+TRAIN_PARTITIONS = 8
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -60,13 +61,10 @@ def _summary(spark: SparkSession, train: DataFrame, test: DataFrame, test_auc: f
 
 
 def _train_and_save(spark: SparkSession, rows: DataFrame, job: str, data_dir: str) -> tuple[DataFrame, str]:
+    # Each boosting round passes over every partition, and samples rows by partition:
+    # a fixed, small number keeps rounds short and the trees alike on any machine.
+    rows = rows.coalesce(TRAIN_PARTITIONS).persist()
     train, test = ML.split_by_time(rows, TRAIN_CUTOFF)
-    # Each boosting round passes over every partition; more partitions than
-    # cores only adds task overhead, so merge down to one per core.
-    cores = spark.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() > cores:
-        train = train.coalesce(cores)
-    train, test = train.persist(), test.persist()
     model = ML.fit_congestion_model(train, SEED)
     path = f"{run_dir(spark, job)}/model"
     model.write().save(path)
@@ -75,8 +73,7 @@ def _train_and_save(spark: SparkSession, rows: DataFrame, job: str, data_dir: st
     scored = ML.score(reloaded, test)
     summary = _summary(spark, train, test, ML.auc(scored))
     summary = spark.createDataFrame(summary.collect(), SUMMARY_SCHEMA)
-    train.unpersist()
-    test.unpersist()
+    rows.unpersist()
     return summary, path
 
 
@@ -89,8 +86,7 @@ def congestion_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier to predict the next window's label."""
-    features = congestion_features(spark, data_dir).where(F.col("avg_speed").isNotNull())
-    rows = ML.congestion_label(features, horizon=1)
+    rows = ML.congestion_label(congestion_features(spark, data_dir), horizon=1).where(F.col("avg_speed").isNotNull())
     summary, _ = _train_and_save(spark, rows, "congestion_forecast_model", data_dir)
     return summary
 

@@ -140,7 +140,7 @@ def counter_console_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters with 64-bit fields and a doubled column, printed per micro-batch."""
     use_utc(spark)
     base = run_dir(spark, "counter_console")
-    sink = ConsoleSink(num_rows=20, record=f"{base}/printed")
+    sink = ConsoleSink(record=f"{base}/printed")
     J.start_counter_console(spark, _topic(data_dir, "counter_log"), sink, f"{base}/checkpoint", DRAIN).awaitTermination()
     return sink.read(spark).drop("batch_id")
 

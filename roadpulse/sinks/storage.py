@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +13,15 @@ STORE_PARTITIONS = ["road_segment_id", "date"]
 STORE_SCHEMA = T.StructType([*schemas.SEGMENT_METRIC.fields, T.StructField("date", T.DateType())])
 
 
+def stored_segment(segment: Column) -> Column:
+    """A segment id as a folder value: empty text, which would come back as null, becomes ``%``."""
+    return F.when(segment == "", "%").when(segment.startswith("%"), F.concat(F.lit("%"), segment)).otherwise(segment)
+
+
+def _segment_read(stored: Column) -> Column:
+    return F.when(stored.startswith("%"), F.substring(stored, 2, 2**31 - 1)).otherwise(stored)
+
+
 def with_date(metrics: DataFrame) -> DataFrame:
     """Add ``date``, the UTC date of ``window_start`` (the session zone is UTC)."""
     return metrics.withColumn("date", F.to_date("window_start"))
@@ -28,7 +37,8 @@ def write_metrics_store(metrics: DataFrame, path: str, mode: str = "append", dat
     untouched.
     """
     out = with_date(metrics) if "date" not in metrics.columns else metrics
-    out = out.select(*STORE_SCHEMA.fieldNames()).repartition(*STORE_PARTITIONS)
+    out = out.select(*STORE_SCHEMA.fieldNames()).withColumn("road_segment_id", stored_segment(F.col("road_segment_id")))
+    out = out.repartition(*STORE_PARTITIONS)
     writer = out.write.partitionBy(*STORE_PARTITIONS)
     if dates_only:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -40,6 +50,7 @@ def write_metrics_store(metrics: DataFrame, path: str, mode: str = "append", dat
 def start_metrics_store(final_metrics: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stream final (watermarked) windows into the partitioned store, append mode."""
     out = with_date(final_metrics).select(*STORE_SCHEMA.fieldNames())
+    out = out.withColumn("road_segment_id", stored_segment(F.col("road_segment_id")))
     writer = (
         out.writeStream.format("parquet")
         .option("path", path)
@@ -62,31 +73,43 @@ def read_metrics_store(
     """
     df = spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_SCHEMA.fieldNames())
     if segments is not None:
-        df = df.where(F.col("road_segment_id").isin(list(segments)) if segments else F.lit(False))
+        df = df.where(F.col("road_segment_id").isin([stored_segment(F.lit(s)) for s in segments]) if segments else F.lit(False))
     if dates is not None:
         df = df.where(F.col("date").isin([F.lit(d).cast("date") for d in dates]) if dates else F.lit(False))
-    return df
+    # A row without a window marks a folder that a backfill emptied.
+    return df.where(F.col("window_start").isNotNull()).withColumn("road_segment_id", _segment_read(F.col("road_segment_id")))
 
 
-# Column types of the serving table; text keys must be VARCHAR to be compared.
-SERVING_DDL = (
-    "road_segment_id VARCHAR(512), window_start TIMESTAMP, window_end TIMESTAMP, "
-    "avg_speed DOUBLE, vehicle_count INTEGER, percent_slow DOUBLE"
-)
+def _serving_ddl(segment_length: int) -> str:
+    """Columns of the serving table.
+
+    ``segment_key`` is the segment id with a closing bar, or empty for null: never
+    null, and unlike plain text it keeps ids apart that differ by trailing blanks.
+    """
+    return (
+        f"segment_key VARCHAR({segment_length + 1}) NOT NULL, road_segment_id VARCHAR({segment_length}), "
+        "window_start TIMESTAMP NOT NULL, window_end TIMESTAMP, avg_speed DOUBLE, vehicle_count INTEGER, "
+        "percent_slow DOUBLE, PRIMARY KEY (segment_key, window_start)"
+    )
 
 
 def _jdbc_execute(spark: SparkSession, url: str, statements: list[str], properties: dict | None = None) -> None:
-    """Run DDL or a MERGE inside the database; no rows pass through Spark's driver."""
+    """Run statements inside the database, as one transaction; no rows pass through Spark's driver."""
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in (properties or {}).items():
         props.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
+        conn.setAutoCommit(False)
         stmt = conn.createStatement()
         for sql in statements:
             stmt.execute(sql)
         stmt.close()
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
     finally:
         conn.close()
 
@@ -113,54 +136,40 @@ def jdbc_upsert_metrics(
     batch_id: int | None = None,
     properties: dict | None = None,
     connections: int = 8,
+    writer: str = "",
+    segment_length: int = 512,
 ) -> None:
     """Stage a batch of metrics in the database, then merge it on (segment, window).
 
-    The staging table is written by Spark's JDBC writer in parallel; the merge
-    runs as one statement inside the database, so a rerun or a replayed batch
-    replaces rows by key instead of adding copies.  Null segments match null.
-    ``connections`` caps the parallel writers, so a large batch does not open
-    one database connection per Spark partition.
+    Spark's JDBC writer fills the staging table in parallel, over ``connections``
+    connections.  One statement merges it by the primary key, so a rerun or a
+    replayed batch replaces rows instead of adding copies.  A staging table left by
+    an interrupted run is replaced; ``writer`` keeps those of several queries apart.
+    Segment ids may have up to ``segment_length`` characters.
     """
     spark = batch.sparkSession
-    staging = f"{table}_stage" if batch_id is None else f"{table}_stage_{batch_id}"
-    cols = schemas.SEGMENT_METRIC_COLUMNS
+    staging = "_".join([table, "stage", *([writer] if writer else []), *([] if batch_id is None else [str(batch_id)])])
     if not _table_exists(spark, url, table, properties):
-        _jdbc_execute(spark, url, [f"CREATE TABLE {table} ({SERVING_DDL})"], properties)
-    # The segment is staged as non-null text plus a null flag: some JDBC
-    # dialects bind a null string with a type the VARCHAR column rejects.
-    # Spark's JDBC writer quotes column names, so staging columns are quoted.
-    staged = batch.select(
-        F.coalesce(F.col("road_segment_id"), F.lit("")).alias("segment_key"),
-        F.col("road_segment_id").isNull().cast("int").alias("segment_is_null"),
-        *[c for c in cols if c != "road_segment_id"],
-    )
+        _jdbc_execute(spark, url, [f"CREATE TABLE {table} ({_serving_ddl(segment_length)})"], properties)
+    values = [c for c in schemas.SEGMENT_METRIC_COLUMNS if c != "road_segment_id"]
+    key = F.coalesce(F.concat("road_segment_id", F.lit("|")), F.lit("")).alias("segment_key")
     (
-        staged.write.mode("overwrite")
-        .option("numPartitions", connections)
-        .option("createTableColumnTypes", "segment_key VARCHAR(512)")
+        batch.select(key, *values)
+        .repartition(connections)
+        .write.mode("overwrite")
+        .option("createTableColumnTypes", f"segment_key VARCHAR({segment_length + 1})")
         .jdbc(url, staging, properties=properties or {})
     )
-    merged_in = f"{staging}_rows"
-    restore = (
-        f'INSERT INTO {merged_in} SELECT CASE WHEN "segment_is_null" = 1 THEN CAST(NULL AS VARCHAR(512)) '
-        'ELSE "segment_key" END, ' + ", ".join(f'"{c}"' for c in cols if c != "road_segment_id") + f" FROM {staging}"
-    )
-    same_segment = (
-        "(t.road_segment_id = s.road_segment_id OR (t.road_segment_id IS NULL AND s.road_segment_id IS NULL))"
-    )
+    # Spark's writer quotes column names, so those of the staging table are quoted.
+    segment = "CASE WHEN s.\"segment_key\" = '' THEN NULL ELSE SUBSTR(s.\"segment_key\", 1, LENGTH(s.\"segment_key\") - 1) END"
+    changed = ", ".join(f'{c} = s."{c}"' for c in values if c != "window_start")
     merge = (
-        f"MERGE INTO {table} t USING {merged_in} s "
-        f"ON {same_segment} AND t.window_start = s.window_start "
-        "WHEN MATCHED THEN UPDATE SET "
-        + ", ".join(f"{c} = s.{c}" for c in cols if c not in ("road_segment_id", "window_start"))
-        + f" WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
-    )
-    _jdbc_execute(
-        spark, url,
-        [f"CREATE TABLE {merged_in} ({SERVING_DDL})", restore, merge, f"DROP TABLE {merged_in}", f"DROP TABLE {staging}"],
-        properties,
+        f'MERGE INTO {table} t USING {staging} s ON t.segment_key = s."segment_key" AND t.window_start = s."window_start" '
+        f"WHEN MATCHED THEN UPDATE SET {changed} "
+        f"WHEN NOT MATCHED THEN INSERT (segment_key, road_segment_id, {', '.join(values)}) "
+        f"""VALUES (s."segment_key", {segment}, {', '.join(f's."{c}"' for c in values)})"""
     )
+    _jdbc_execute(spark, url, [merge, f"DROP TABLE {staging}"], properties)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:

@@ -39,7 +39,9 @@ class KafkaTopicSink:
 
     @staticmethod
     def records(df: DataFrame) -> DataFrame:
-        """Only the columns the Kafka sink writes."""
+        """Only the columns the Kafka sink writes; rows without a ``value`` become JSON."""
+        if "value" not in df.columns:
+            df = df.withColumn("value", F.to_json(F.struct("*")))
         return df.select(*[c for c in KAFKA_COLUMNS if c in df.columns])
 
     def start(self, df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -108,13 +110,22 @@ class SnapshotSink:
 
     Every batch is written to its own folder and the newest folder is the
     current table, so a reader never sees a half-written snapshot and a
-    replayed batch rewrites only its own folder.
+    replayed batch rewrites only its own folder.  Of the snapshots that this sink
+    wrote itself, the newest two stay.
     """
 
     path: str
+    written: list[str] = field(default_factory=list, compare=False, repr=False)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        folder = f"{self.path}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(folder)
+        if folder not in self.written:
+            self.written.append(folder)
+        context = df.sparkSession.sparkContext
+        while len(self.written) > 2:
+            old = context._jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
+            old.getFileSystem(context._jsc.hadoopConfiguration()).delete(old, True)
 
     def start(self, df: DataFrame, checkpoint: str, mode: str = "complete", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
         writer = df.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", checkpoint).outputMode(mode)
@@ -146,20 +157,23 @@ class SnapshotSink:
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Prints each micro-batch, like Spark's console sink; optionally records it.
+    """Prints every row of each micro-batch; optionally records it.
+
+    Rows come to the driver one partition at a time; bound the batches at the source.
 
     ``record`` keeps every printed micro-batch as Parquet, so the printed rows
     can be checked afterwards.
     """
 
-    num_rows: int = 20
     record: str | None = None
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         batch = df.persist() if self.record else df
         try:
             print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
-            batch.show(self.num_rows, truncate=False)
+            print(" | ".join(batch.columns))
+            for row in batch.toLocalIterator():
+                print(" | ".join(map(str, row)))
             if self.record:
                 batch.write.mode("overwrite").parquet(f"{self.record}/batch_id={batch_id}")
         finally:
@@ -167,13 +181,7 @@ class ConsoleSink:
                 batch.unpersist()
 
     def start(self, df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-        """Spark's own console sink, or a printing and recording batch writer
-        when ``record`` is set."""
-        if self.record:
-            writer = df.writeStream.foreachBatch(self.write_batch)
-        else:
-            writer = df.writeStream.format("console").option("numRows", self.num_rows).option("truncate", False)
-        writer = writer.option("checkpointLocation", checkpoint).outputMode(mode)
+        writer = df.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", checkpoint).outputMode(mode)
         if name:
             writer = writer.queryName(name)
         return _apply_trigger(writer, trigger).start()

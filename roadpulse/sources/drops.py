@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +57,8 @@ def device_csv_scan(
 
     Paths are checked first: a path that does not exist, or a file in it that
     cannot be opened, is reported, because ``ignoreMissingFiles`` only covers
-    files that vanish after planning; files that fail while being read are
-    skipped (``ignoreCorruptFiles``).  All present paths go into one scan; each
+    files that vanish after planning.  Then all files are read once, and one that
+    fails is left out whole and reported too.  All good files go into one scan; each
     row's device comes from the file it was read from.  Returns the rows and
     the list of paths and files that could not be loaded.
     """
@@ -77,12 +78,23 @@ def device_csv_scan(
         tagged = T.StructType([*schema.fields, T.StructField("device", T.StringType())])
         return spark.createDataFrame([], tagged), missing
     lookup = F.create_map(*[x for p, d in present.items() for x in (F.lit(p), F.lit(d))])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("ignoreCorruptFiles", True)
-        .csv(list(present))
-    )
+    files = spark.read.schema(schema).option("header", True).csv(list(present)).inputFiles()
+    while files:
+        df = spark.read.schema(schema).option("header", True).csv(files)
+        try:
+            df.write.format("noop").mode("overwrite").save()
+            break
+        except Exception as error:
+            named = re.search(r"reading file\s+(\S+?)\.?\s", str(error))
+            damaged = next((f for f in files if named and f.split("/")[-1] == named[1].split("/")[-1]), None)
+            if damaged is None:
+                raise
+            files.remove(damaged)
+            missing.append(damaged)
+            log.warning("device file damaged, skipped: %s", damaged)
+    if not files:
+        tagged = T.StructType([*schema.fields, T.StructField("device", T.StringType())])
+        return spark.createDataFrame([], tagged), missing
     file_path = F.col("_metadata.file_path")
     folder = F.regexp_replace(file_path, "/[^/]*$", "")
     device = F.coalesce(lookup[file_path], lookup[folder])

@@ -29,7 +29,6 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": self.starting_offsets,
-            "failOnDataLoss": "false",
         }
         opts.update(self.options)
         return opts

@@ -199,7 +199,7 @@ def test_kafka_options_are_built(spark):
     src = KafkaTopic("b:9092", "traffic_stream", "earliest", {"maxOffsetsPerTrigger": "10000"})
     assert src.source_options() == {
         "kafka.bootstrap.servers": "b:9092", "subscribe": "traffic_stream", "startingOffsets": "earliest",
-        "failOnDataLoss": "false", "maxOffsetsPerTrigger": "10000",
+        "maxOffsetsPerTrigger": "10000",
     }
     assert KafkaTopicSink("b:9092", "segment_metrics").sink_options() == {"kafka.bootstrap.servers": "b:9092", "topic": "segment_metrics"}
 
