@@ -17,7 +17,7 @@ from operator import add
 import numpy as np
 
 #: Words and pieces that an encoder remembers, about 200 bytes each; then it starts afresh.
-MAX_KNOWN = 700_000
+MAX_KNOWN = 150_000
 _END_OF_WORD = "</w>"
 
 
