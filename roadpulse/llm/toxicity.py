@@ -77,12 +77,12 @@ def fit_chain(
     def present(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: np.bincount([place[f] for f in word_features(t) if f in place], minlength=len(place)).astype(float))
 
-    rows = labelled.repartition(6).select("id", *categories, present("text").alias("x"), F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(folds)).alias("fold"))
+    rows = labelled.repartition(3).select("id", *categories, present("text").alias("x"), F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(folds)).alias("fold"))
     rows = written(rows, "toxicity")
     models = []
     for i, category in enumerate(categories):
         data = rows.select("id", "fold", *categories, "x", array_to_vector("x").alias("features"))
-        learner = LogisticRegression(labelCol=category, regParam=0.003, elasticNetParam=1.0, maxIter=60)
+        learner = LogisticRegression(labelCol=category, regParam=0.003, elasticNetParam=1.0, maxIter=20)
         fitted = learner.fit(data)
         models.append((fitted.coefficients.toArray(), float(np.clip(fitted.intercept, -20, 20))))
         if i + 1 < len(categories):
