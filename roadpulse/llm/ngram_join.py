@@ -199,12 +199,13 @@ def near_duplicates(
     open_lists = written(labelled.join(mixed.select("gram"), "gram", "left_semi"), "near-duplicates")
     x, y = open_lists.alias("x"), open_lists.alias("y")
     size_a, size_b = F.col("x.size"), F.col("y.size")
+    # At the first n-gram that two sets share, all they share lies from there on.
     left = F.least(size_a - F.col("x.place"), size_b - F.col("y.place"))
     need = F.ceil(percent * (size_a + size_b) / (100 + percent))
     rest = x.join(
         y,
         (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") < F.col("y.group"))
-        & fits(size_a, size_b) & (left + F.least("x.place", "y.place") >= need),
+        & fits(size_a, size_b) & (left >= need),
     )
     pairs = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     more = _linked(written(pairs, "near-duplicates"), sets, percent)
