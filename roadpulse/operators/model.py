@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.windows import duration_seconds
@@ -65,6 +65,33 @@ def congestion_label(metrics: DataFrame, horizon: int = 0, duration: str = M.DEF
     )
 
 
+def daily_congestion(windows: DataFrame, duration: str = M.DEFAULT_DURATION) -> DataFrame:
+    """How long and how badly each segment was congested on each UTC date.
+
+    ``windows`` are segment metrics with ``speed_sum`` and ``speeds`` (sum and number of
+    the speeds).  A run of congested windows ends at a missing or free window and at
+    midnight.  All steps are keyed by segment and date, which bounds a group to the
+    windows of one day, and share one shuffle.
+    """
+    width = duration_seconds(duration)
+    dated = windows.withColumns({"date": F.to_date("window_start"), "congested": congestion_rule()})
+    # Free windows sort first, so congested ones that follow each other keep the same distance to their number.
+    by_day = Window.partitionBy("road_segment_id", "date").orderBy("congested", "window_start")
+    run = F.unix_seconds("window_start") - F.row_number().over(by_day) * width
+    runs = dated.withColumn("run", run).groupBy("road_segment_id", "date", "congested", "run").agg(
+        F.count("*").alias("n"), F.sum("vehicle_count").alias("messages"),
+        F.sum("speed_sum").alias("speed_sum"), F.sum("speeds").alias("speeds"),
+    )
+    jammed = F.when(F.col("congested") == 1, F.col("n")).otherwise(0)
+    return runs.groupBy("road_segment_id", "date").agg(
+        F.sum("messages").alias("messages"),
+        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_speed"),
+        F.sum("n").alias("windows"),
+        F.sum(jammed).alias("congested_windows"),
+        (F.max(jammed) * width / 60).cast("long").alias("longest_minutes"),
+    )
+
+
 def weather_mode() -> Column:
     """Most frequent integer weather code of a window; lowest on ties; -1 if none known."""
     code = F.col("weather_code").try_cast("int")

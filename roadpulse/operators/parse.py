@@ -13,6 +13,16 @@ SOURCE_COLUMNS = ("topic", "partition", "offset")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _sent_as_text(text: F.Column, name: str, value: F.Column) -> F.Column:
+    """``value`` of a text field, or null if it was sent as true, false, an object or a list.
+
+    The reader gives these as text too.  Only values that look like one are looked up
+    again to tell them from the same characters sent as text.
+    """
+    sent = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    return F.when(value.rlike(r"^(?:true|false)\z|^[\[{]") & (sent != F.lit("STRING")), F.lit(None)).otherwise(value)
+
+
 def parse_object(text: F.Column, schema: T.StructType) -> F.Column:
     """The fields of ``text`` as columns, and ``_is_obj``: it is one complete JSON object.
 
@@ -26,7 +36,10 @@ def parse_object(text: F.Column, schema: T.StructType) -> F.Column:
 
     def only(found: F.Column) -> F.Column:
         item = F.get(found, F.lit(0))
-        fields = [item[f].alias(f) for f in schema.fieldNames()]
+        fields = [
+            (_sent_as_text(text, f.name, item[f.name]) if isinstance(f.dataType, T.StringType) else item[f.name]).alias(f.name)
+            for f in schema.fields
+        ]
         return F.when((F.size(found) == 1) & item.isNotNull(), F.struct(*fields, F.lit(True).alias("_is_obj")))
 
     return F.inline(F.transform(F.array(items), only))

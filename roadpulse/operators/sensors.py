@@ -97,6 +97,15 @@ def speed_trend(sensor: DataFrame, duration: str = "1 minute", span: int = 3) ->
     )
 
 
+READING = ("id", "serial_number", "timestamp_seconds", "lane", "vehicle_class", "vehicle_volume", "vehicle_avg_speed")
+
+
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """Each reading once, however often and by whatever way it arrived; NaN speeds are null."""
+    speed = F.col("vehicle_avg_speed")
+    return readings.select(*READING[:-1], F.when(~F.isnan(speed), speed).alias(READING[-1])).distinct()
+
+
 def device_row_counts(readings: DataFrame) -> DataFrame:
     """Rows loaded per device file tag, repeated rows included."""
     return readings.groupBy("device").agg(F.count(F.lit(1)).alias("row_count"))

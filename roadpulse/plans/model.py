@@ -77,6 +77,12 @@ def _train_and_save(spark: SparkSession, rows: DataFrame, job: str, data_dir: st
     return summary, path
 
 
+def daily_segment_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily congestion history of each segment, for dashboards."""
+    speeds = [F.sum("speed").alias("speed_sum"), F.count("speed").alias("speeds")]
+    return ML.daily_congestion(M.segment_metrics(telemetry_rows(spark, data_dir, fields=M.METRIC_INPUT), extra=speeds))
+
+
 def congestion_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and reload the congestion classifier; one summary row of the split and test AUC."""
     rows = ML.training_set(congestion_features(spark, data_dir))
@@ -171,3 +177,26 @@ CONGESTION_TRAINING_SET_SQL = (
     + CONGESTION_FEATURES_SQL
     + ") WHERE avg_speed IS NOT NULL"
 )
+
+DAILY_SEGMENT_CONGESTION_SQL = TELEMETRY_MESSAGES_SQL + """
+, days AS (
+  SELECT road_segment_id, CAST(event_time AS DATE) AS date, count(*) AS messages, avg(speed) AS avg_speed
+  FROM events WHERE event_time IS NOT NULL GROUP BY ALL
+), labelled AS (
+  SELECT road_segment_id, window_start, CAST(window_start AS DATE) AS date,
+         coalesce(avg_speed < 15 AND percent_slow > 0.4, false) AS congested
+  FROM windows
+), runs AS (
+  SELECT road_segment_id, date, count(*) AS n FROM (
+    SELECT *, window_start - INTERVAL 2 MINUTE * row_number() OVER (PARTITION BY road_segment_id, date ORDER BY window_start) AS run
+    FROM labelled WHERE congested
+  ) GROUP BY road_segment_id, date, run
+), counted AS (
+  SELECT road_segment_id, date, count(*) AS windows, count(*) FILTER (WHERE congested) AS congested_windows
+  FROM labelled GROUP BY ALL
+)
+SELECT d.*, c.windows, c.congested_windows,
+       coalesce((SELECT max(n) FROM runs r WHERE r.date = d.date AND r.road_segment_id IS NOT DISTINCT FROM d.road_segment_id), 0) * 2
+         AS longest_minutes
+FROM days d JOIN counted c ON c.date = d.date AND c.road_segment_id IS NOT DISTINCT FROM d.road_segment_id
+"""

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from roadpulse import schemas
 from roadpulse.functions import epoch_to_timestamp, format_reading, time_key
 from roadpulse.operators import sensors as S
+from roadpulse.operators.quality import classify_sensor
 from roadpulse.operators.sensors import ROLLUP_INPUT
 from roadpulse.operators.parse import SOURCE_COLUMNS, parse_sensor, parse_sensor_csv
 from roadpulse.session import run_dir, use_utc
+from roadpulse.sinks.topics import FileTopicSink
 from roadpulse.sources.tables import read_table, table_path
 
 
@@ -122,6 +124,37 @@ def time_of_day_slice(spark: SparkSession, data_dir: str, hhmmss: str = "07:30:0
     return S.time_of_day_slice(readings(spark, data_dir), hhmmss)
 
 
+def sensor_serving_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per device, second and class over live messages and device drops, each reading once.
+
+    The job's folder also gets the unprocessed input (``raw``), what cannot be used and
+    why (``rejected``), the cleaned readings (``readings``), the totals (``serving``) and
+    their records for a topic (``sensor_totals``).
+    """
+    use_utc(spark)
+    base = run_dir(spark, "sensor_serving")
+    log, drops = read_table(spark, data_dir, "sensor_log"), readings(spark, data_dir)
+    log.write.parquet(f"{base}/raw/messages")
+    drops.write.parquet(f"{base}/raw/drops")
+
+    messages = classify_sensor(log.withColumn("payload", F.col("value")), ("payload",))
+    complete = F.col("serial_number").isNotNull() & F.col("timestamp_seconds").isNotNull()
+    rows = drops.withColumns({
+        "payload": F.to_json(F.struct("*")).cast("binary"), "reason": F.when(~complete, F.lit("missing_required")),
+    })
+    columns = ["payload", "reason", *S.READING]
+    arrived = messages.select(columns).unionByName(rows.select(columns))
+    arrived.where(F.col("reason").isNotNull()).select("payload", "reason").write.parquet(f"{base}/rejected")
+    S.distinct_readings(arrived.where(F.col("reason").isNull())).write.parquet(f"{base}/readings")
+
+    cleaned = spark.read.parquet(f"{base}/readings")
+    S.sensor_rollup(cleaned, counted=True).write.parquet(f"{base}/serving")
+    totals = spark.read.parquet(f"{base}/serving")
+    records = totals.select(F.col("serial_number").alias("key"), F.to_json(F.struct("*")).alias("value"))
+    FileTopicSink(f"{base}/sensor_totals", topic="sensor_totals").write_batch(records, 0)
+    return totals
+
+
 def batch_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the device drops into the processing zone with the stream schema.
 
@@ -150,8 +183,8 @@ WITH msg AS (
   SELECT *, CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS j FROM msg
 ), sensor AS (
   SELECT "topic", "partition", "offset", arrival,
-    j ->> '$.id' AS id,
-    j ->> '$.serial_number' AS serial_number,
+    CASE WHEN json_type(j, '$.id') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN j ->> '$.id' END AS id,
+    CASE WHEN json_type(j, '$.serial_number') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN j ->> '$.serial_number' END AS serial_number,
     CASE WHEN json_type(j, '$.message_number') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.message_number' AS INTEGER) END AS message_number,
     CASE WHEN json_type(j, '$.timestamp_seconds') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.timestamp_seconds' AS BIGINT) END AS timestamp_seconds,
     CASE WHEN json_type(j, '$.lane') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.lane' AS INTEGER) END AS lane,

@@ -113,7 +113,7 @@ def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views by name) stating what the
 # telemetry queries return.  Parsed messages: a value that is one JSON object
-# gives its fields; text fields take any JSON value as text, numeric fields
+# gives its fields; text fields take text and numbers, numeric fields
 # only JSON numbers; event time only for date-time text with an optional
 # fraction and Z or +HH:MM offset.
 TELEMETRY_MESSAGES_SQL = r"""
@@ -125,14 +125,14 @@ WITH msg AS (
   SELECT *, CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS j FROM msg
 ), tel AS (
   SELECT "topic", "partition", "offset", arrival, txt, j IS NOT NULL AS is_obj,
-    j ->> '$.vehicle_id' AS vehicle_id,
-    j ->> '$.timestamp' AS "timestamp",
+    CASE WHEN json_type(j, '$.vehicle_id') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN j ->> '$.vehicle_id' END AS vehicle_id,
+    CASE WHEN json_type(j, '$.timestamp') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN j ->> '$.timestamp' END AS "timestamp",
     CASE WHEN json_type(j, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.lat')::DOUBLE END AS lat,
     CASE WHEN json_type(j, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.lon')::DOUBLE END AS lon,
     CASE WHEN json_type(j, '$.speed') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.speed')::DOUBLE END AS speed,
     CASE WHEN json_type(j, '$.heading') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.heading')::DOUBLE END AS heading,
-    j ->> '$.road_segment_id' AS road_segment_id,
-    j ->> '$.weather_code' AS weather_code
+    CASE WHEN json_type(j, '$.road_segment_id') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN j ->> '$.road_segment_id' END AS road_segment_id,
+    CASE WHEN json_type(j, '$.weather_code') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN j ->> '$.weather_code' END AS weather_code
   FROM obj
 ), events AS (
   SELECT *,

@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions import encode_json
 from roadpulse.operators import metrics as M
+from roadpulse.operators import model as ML
 from roadpulse.operators import sensors as S
 from roadpulse.operators.parse import parse_counter, parse_counter_long, parse_sensor, parse_telemetry, with_event_time
+from roadpulse.schemas import SEGMENT_METRIC
 from roadpulse.sources.topics import KafkaTopic
 
 METRIC_FIELDS = ["road_segment_id", "window_start", "window_end", "avg_speed", "vehicle_count", "percent_slow"]
@@ -76,6 +78,27 @@ def final_segment_metrics(
     return M.segment_metrics(telemetry_events(envelopes, delay), duration, slow_below)
 
 
+def decode_metrics(records: DataFrame) -> DataFrame:
+    """The six metric fields of keyed JSON records."""
+    options = {"timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+    return records.select(F.from_json(F.col("value").cast("string"), SEGMENT_METRIC, options).alias("m")).select("m.*")
+
+
+def start_congestion_scoring(
+    spark: SparkSession, source, sink, model, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Score the records of the metrics topic and publish the probabilities.
+
+    Each state of a window is scored as published.  Scores carry its vehicle count,
+    which only grows, so the newest score of a window is the one with the largest.
+    """
+    metrics = decode_metrics(source.read_stream(spark))
+    fields = ("road_segment_id", "window_start", "vehicle_count")
+    scores = ML.score(model, metrics, keep=fields).withColumn("vehicle_count", F.col("vehicle_count").cast("int"))
+    records = scores.select(F.col("road_segment_id").alias("key"), F.to_json(F.struct("*")).alias("value"), "*")
+    return sink.start(records, checkpoint, "append", trigger, "congestion_scoring")
+
+
 def start_final_windows(
     spark: SparkSession, source, sink, checkpoint: str, delay: str = "2 minutes", trigger: dict | None = None
 ) -> StreamingQuery:
