@@ -41,12 +41,15 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A repeated row stays once; different texts under that one id all stay.
+    """
     groups = written(near_duplicates(docs), "corpus")
     repeated = written(groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "corpus")
     kept = _without(docs, groups.where("component_id != doc_id").select("doc_id").distinct())
     again = kept.join(broadcast_if_small(repeated, BROADCAST_ROWS), "doc_id", "left_semi").select(docs.columns)
-    return _without(kept, repeated).unionByName(again.dropDuplicates(["doc_id"]))
+    return _without(kept, repeated).unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
