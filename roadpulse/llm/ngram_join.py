@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
@@ -66,11 +66,6 @@ def ngrams(text: str | None, n: int) -> np.ndarray:
         return np.unique(grams + np.uint64(n))
 
 
-def _required(a, b, percent: int):
-    """How many n-grams sets of sizes ``a`` and ``b`` must share to be linked."""
-    return -((-percent * (a + b)) // (100 + percent))
-
-
 def _sets(docs: DataFrame, n: int) -> DataFrame:
     """For each document its size and a 128-bit digest of its set; and counts of all n-grams, by task."""
 
@@ -133,8 +128,23 @@ def _index(docs: DataFrame, frequencies: np.ndarray, n: int, percent: int) -> Da
     return docs.mapInArrow(run, "gram long, place int, size int, id long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough."""
+def _can_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column, percent: int) -> Column:
+    """Whether sets could be similar enough if the first n-gram that they share has these places.
+
+    All that they share lies from there on.  Linked sets always pass at that n-gram.
+    """
+    similar_size = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
+    left = F.least(size_a - place_a, size_b - place_b)
+    return similar_size & (left >= F.ceil(percent * (size_a + size_b) / (100 + percent)))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar enough; only their n-grams are stored."""
+    pairs = written(pairs.distinct(), "near-duplicates")
+    members = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-duplicates")
+    packed = F.pandas_udf(lambda s: s.map(lambda t: ngrams(t, n).tobytes()), "binary")
+    sets = texts.join(broadcast_if_small(members, BROADCAST_ROWS), "id", "left_semi").select("id", packed("text").alias("grams"))
+    sets = written(sets, "near-duplicates")
 
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -178,18 +188,13 @@ def near_duplicates(
     alone = F.lag("id").over(by_place).isNull() & F.lead("id").over(by_place).isNull()
     lists = written(index.withColumn("alone", alone).where(~F.col("alone")).drop("alone"), "near-duplicates")
 
-    members = broadcast_if_small(written(lists.select("id").distinct(), "near-duplicates"), BROADCAST_ROWS)
-    packed = F.pandas_udf(lambda s: s.map(lambda t: ngrams(t, n).tobytes()), "binary")
-    sets = written(distinct.join(members, "id", "left_semi").select("id", packed("text").alias("grams")), "near-duplicates")
-
-    fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    entry = F.struct("id", "size")
+    entry = F.struct("id", "size", "place")
     leaders = F.array(*[F.nth_value(entry, i + 1).over(by_place) for i in range(LEADERS)])
-    stars = lists.select("id", "size", leaders.alias("leaders"))
-    stars = stars.select("id", "size", F.explode("leaders").alias("leader")).where(F.col("leader.id") != F.col("id"))
-    pairs = stars.where(fits(F.col("size"), F.col("leader.size")))
-    pairs = pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
-    links = written(_linked(written(pairs, "near-duplicates"), sets, percent), "near-duplicates")
+    stars = lists.select("id", "size", "place", leaders.alias("leaders"))
+    stars = stars.select("id", "size", "place", F.explode("leaders").alias("leader")).where(F.col("leader.id") != F.col("id"))
+    pairs = stars.where(_can_link(F.col("size"), F.col("place"), F.col("leader.size"), F.col("leader.place"), percent))
+    pairs = pairs.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
+    links = written(_linked(pairs, distinct, n, percent), "near-duplicates")
     groups = connected_components(links)
     # Pairs that are not in one group yet and could still be linked.
     labelled = lists.select("gram", "place", "size", "id").join(groups, F.col("id") == F.col("node"), "left")
@@ -198,17 +203,9 @@ def near_duplicates(
     mixed = labelled.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_lists = written(labelled.join(mixed.select("gram"), "gram", "left_semi"), "near-duplicates")
     x, y = open_lists.alias("x"), open_lists.alias("y")
-    size_a, size_b = F.col("x.size"), F.col("y.size")
-    # At the first n-gram that two sets share, all they share lies from there on.
-    left = F.least(size_a - F.col("x.place"), size_b - F.col("y.place"))
-    need = F.ceil(percent * (size_a + size_b) / (100 + percent))
-    rest = x.join(
-        y,
-        (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") < F.col("y.group"))
-        & fits(size_a, size_b) & (left >= need),
-    )
-    pairs = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    more = _linked(written(pairs, "near-duplicates"), sets, percent)
+    possible = _can_link(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"), percent)
+    rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") < F.col("y.group")) & possible)
+    more = _linked(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), distinct, n, percent)
     links = written(links.unionByName(more), "near-duplicates")
     groups = connected_components(links).select(F.col("node").alias("set"), "component")
 
