@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm.text import use_small_batches
 from roadpulse.llm.tokenizer import forced_boundary_encoder
 
 #: Texts turned into one batch of results.
@@ -24,6 +25,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
     executor.  Null and empty texts have no ids and decode to an empty text.  Other
     columns are not read.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     schema = texts.select(id_col, F.array().cast("array<int>").alias("ids"), F.lit("").alias("decoded")).schema
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.text import broadcast_if_small, written
+from roadpulse.llm.text import broadcast_if_small, use_small_batches, written
 
 #: Hashed trigrams told apart, and the most of them that count for one text: its
 #: trigrams depend on each other, so a long text is no surer than this.
@@ -42,6 +42,7 @@ def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
     The rows are chosen by a hash of their text.  Rows without text or label are ignored.
     """
+    use_small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
     every = max(1, math.ceil(rows.count() / max_rows))
     rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).repartition(8)
@@ -82,6 +83,7 @@ def identify_languages(
     Rows whose text has no letters have a null language and confidence 0, as do all
     rows if the ``model`` knows no language.
     """
+    use_small_batches(rows.sparkSession)
     langs = list(model)
     keep = [c for c in rows.columns if c not in ("language", "confidence")]
     if not langs:

@@ -26,13 +26,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
-from roadpulse.llm.text import broadcast_if_small, written
+from roadpulse.llm.text import broadcast_if_small, use_small_batches, written
 
 #: Counters of n-gram frequency.  More of them tell frequent n-grams apart in larger corpora.
 COUNTERS = 1 << 18
 #: Sets at the head of each index list that the rest of it is compared with first.
 LEADERS = 6
 BROADCAST_ROWS = 2_000_000
+#: Texts whose n-grams a task holds at once.
+SLICE = 500
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -72,17 +74,17 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            rows, seen = [], [np.empty(0, np.uint64)]
-            for text in batch.column(1):
-                grams = ngrams(text.as_py(), n)
-                seen.append(grams)
-                with np.errstate(over="ignore"):
-                    rows.append((len(grams), int(_mixed(grams).sum().view(np.int64)), int(_mixed(grams ^ _MIX[0]).sum().view(np.int64))))
-            counts += np.bincount((np.concatenate(seen) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-            size, a, b = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_pydict(
-                {"id": batch.column(0), "size": pa.array(size, pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "counts": pa.nulls(len(rows), pa.binary())}
-            )
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                rows, seen = [], []
+                for text in part.column(1):
+                    grams = ngrams(text.as_py(), n)
+                    seen.append(grams)
+                    with np.errstate(over="ignore"):
+                        rows.append((len(grams), int(_mixed(grams).sum().view(np.int64)), int(_mixed(grams ^ _MIX[0]).sum().view(np.int64))))
+                counts += np.bincount((np.concatenate(seen) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                size, a, b = (pa.array(c, pa.int64()) for c in zip(*rows))
+                yield pa.RecordBatch.from_pydict({"id": part.column(0), "size": size, "a": a, "b": b, "counts": pa.nulls(len(rows), pa.binary())})
         none = pa.nulls(1, pa.int64())
         packed = pa.array([counts.astype("<u4").tobytes()], pa.binary())
         yield pa.RecordBatch.from_pydict({"id": none, "size": none, "a": none, "b": none, "counts": packed})
@@ -110,8 +112,8 @@ def _index(docs: DataFrame, frequencies: np.ndarray, n: int, percent: int) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
                 grams, places, sizes, ids = [], [], [], []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     own = ngrams(text, n)
@@ -173,7 +175,7 @@ def near_duplicates(
     and linked with nothing.  Repeated rows are linked through their equal sets; rows
     with a null id get a null group.  Other columns are not read.
     """
-    spark = docs.sparkSession
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     measured = written(_sets(texts, n), "near-duplicates")
     rows = measured.where(F.col("counts").isNull()).drop("counts")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.session import run_dir
@@ -39,6 +39,17 @@ def gram_hashes(items: Column, k: int) -> Column:
     return F.when(F.size(items) >= k, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
+def use_small_batches(spark: SparkSession, max_rows: int = 1000) -> None:
+    """Pass at most ``max_rows`` rows at once to Python, in this session from now on.
+
+    Spark's default of 10,000 suits numbers; that many whole texts fill buffers on both
+    sides, which executors then keep.  A smaller setting of the session stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= max_rows:
+        spark.conf.set(key, str(max_rows))
+
+
 def row_key(*columns: Column) -> Column:
     """A key of a row by content: never null, and equal rows share it."""
     return F.xxhash64(*columns)
