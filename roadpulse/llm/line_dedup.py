@@ -3,7 +3,8 @@
 A line repeated within one site may be its style; one that many sites carry is
 boilerplate.  The sites of each line are counted by HyperLogLog sketches, which
 merge in the aggregate; only lines whose estimate lies near the threshold have
-their sites counted exactly.
+their sites counted exactly.  One document keeps each line, so that no text is lost
+when many sites carry all of it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.text import broadcast_if_small, row_key, written
 
-#: Line hashes (8 bytes each) that may be broadcast.
+#: Line hashes (8 bytes each, or 16 with a document) that may be broadcast.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -48,10 +49,12 @@ def remove_boilerplate(
     min_sites: int = 5,
     min_chars: int = 20,
     lg_k: int = 10,
+    id_col: str = "doc_id",
 ) -> DataFrame:
-    """``docs`` without the lines that at least ``min_sites`` sites carry.
+    """``docs`` with each line that at least ``min_sites`` sites carry left in one document.
 
-    Lines end at a line feed and are compared without surrounding white space and
+    That is the one with the smallest id of those that hold the line.  Rows of equal
+    id, text and site are one document; those without an id come last.  Lines end at a line feed and are compared without surrounding white space and
     letter case.  Lines of fewer than ``min_chars`` characters stay, since short
     ones recur by chance.  Returns all columns of ``docs`` with the shortened text,
     and ``n_lines`` and ``n_removed`` (replacing columns of these names).  A text
@@ -59,14 +62,19 @@ def remove_boilerplate(
     null site counts as one site of its own.  Repeated rows are all returned.
     """
     row = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
-    row = row.withColumn("doc", row_key(F.col("text")))
     site = F.coalesce(F.concat(F.lit("="), F.col("row")[site_col].cast("string")), F.lit(""))
+    # Hashing skips nulls: the flag tells a missing id from others.
+    row = row.withColumns({"id": F.col("row")[id_col], "site": site})
+    row = row.withColumn("doc", row_key(F.col("id").isNull(), F.col("id"), F.col("text"), F.col("site")))
     pieces = F.split("text", "\n")
     long_lines = F.filter(pieces, lambda s: F.length(F.trim(s)) >= min_chars)
-    lines = row.select("doc", site.alias("site"), F.explode(long_lines).alias("s"))
-    lines = written(lines.select("doc", "site", F.xxhash64(F.lower(F.trim("s"))).alias("line")), "line-dedup")
+    lines = row.select("doc", "id", "site", F.explode(long_lines).alias("s"))
+    lines = written(lines.select("doc", "id", "site", F.xxhash64(F.lower(F.trim("s"))).alias("line")), "line-dedup")
     common = written(boilerplate_lines(lines.select("line", "site"), min_sites, lg_k), "line-dedup")
-    found = lines.select("doc", "line").join(broadcast_if_small(common, BROADCAST_ROWS), "line")
+    carried = lines.select("doc", "id", "line").join(broadcast_if_small(common, BROADCAST_ROWS), "line")
+    first = F.min_by("doc", F.struct(F.col("id").isNull(), "id", "doc"))
+    keepers = written(carried.groupBy("line").agg(first.alias("keeper")), "line-dedup")
+    found = lines.select("doc", "line").join(broadcast_if_small(keepers, BROADCAST_ROWS), "line").where("doc != keeper")
     drops = written(found.groupBy("doc").agg(F.collect_set("line").alias("drop")), "line-dedup")
     joined = row.join(broadcast_if_small(drops, BROADCAST_ROWS // 10), "doc", "left")
     kept = F.filter(

@@ -172,13 +172,14 @@ def test_learned_patterns_find_unseen_identifiers(make_docs):
 
 def dedup_by_hand(rows, min_sites=5, min_chars=20):
     norm = lambda s: s.strip(" ").lower()
-    sites = {}
-    for _, text, site in rows:
+    sites, ids = {}, {}
+    for i, text, site in rows:
         for s in (text or "").split("\n"):
             if len(norm(s)) >= min_chars:
                 sites.setdefault(norm(s), set()).add(site)
-    common = {s for s, v in sites.items() if len(v) >= min_sites}
-    return {i: None if t is None else "\n".join(s for s in t.split("\n") if norm(s) not in common) for i, t, _ in rows}
+                ids.setdefault(norm(s), set()).add(i)
+    keeper = {s: min(ids[s]) for s, v in sites.items() if len(v) >= min_sites}
+    return {i: None if t is None else "\n".join(s for s in t.split("\n") if keeper.get(norm(s), i) == i) for i, t, _ in rows}
 
 
 def test_line_removal_equals_brute_force(spark, data_root, documents):
@@ -196,7 +197,7 @@ def test_line_removal_of_odd_rows(make_docs):
     assert set(out.columns) == set(docs.columns) | {"n_removed"}
     rows = out.collect()
     assert {r.doc_id: r.text for r in rows} == dedup_by_hand(list(zip(range(len(texts)), texts, sources)), 4)
-    assert {r.row for r in rows} == {"r"} and sum(r.n_removed for r in rows) == 8
+    assert {r.row for r in rows} == {"r"} and sum(r.n_removed for r in rows) == 7
     assert remove_boilerplate(make_docs([])).count() == 0
 
 
