@@ -3,13 +3,14 @@
 A line repeated within one site may be its style; one that many sites carry is
 boilerplate.  The sites of each line are counted by HyperLogLog sketches, which
 merge in the aggregate; only lines whose estimate lies near the threshold have
-their sites counted exactly.  One document keeps each line, so that no text is lost
+their sites counted exactly.  A long passage does not recur by chance, so two
+documents that hold it are enough, even on one site.  One document keeps each line, so that no text is lost
 when many sites carry all of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.text import broadcast_if_small, row_key, written
@@ -42,6 +43,15 @@ def boilerplate_lines(lines: DataFrame, min_sites: int, lg_k: int = 10, sigmas:
     return spread.where(sure).select("line").unionByName(exact.select("line"))
 
 
+def _is_passage(line: Column, min_words: int) -> Column:
+    """Whether a line has ``min_words`` words, or six bytes for each: some scripts put no spaces between words."""
+    return (
+        F.when(F.octet_length(line) >= 6 * min_words, True)
+        .when(F.length(line) < 2 * min_words - 1, False)
+        .otherwise(F.size(F.filter(F.split(line, r"\s"), lambda w: w != "")) >= min_words)
+    )
+
+
 def remove_boilerplate(
     docs: DataFrame,
     text_col: str = "text",
@@ -50,10 +60,12 @@ def remove_boilerplate(
     min_chars: int = 20,
     lg_k: int = 10,
     id_col: str = "doc_id",
+    passage_words: int = 50,
 ) -> DataFrame:
     """``docs`` with each line that at least ``min_sites`` sites carry left in one document.
 
-    That is the one with the smallest id of those that hold the line.  Rows of equal
+    For lines of at least ``passage_words`` words, two documents of any site suffice.
+    The document that keeps a line is the one with the smallest id of those that hold the line.  Rows of equal
     id, text and site are one document; those without an id come last.  Lines end at a line feed and are compared without surrounding white space and
     letter case.  Lines of fewer than ``min_chars`` characters stay, since short
     ones recur by chance.  Returns all columns of ``docs`` with the shortened text,
@@ -69,8 +81,12 @@ def remove_boilerplate(
     pieces = F.split("text", "\n")
     long_lines = F.filter(pieces, lambda s: F.length(F.trim(s)) >= min_chars)
     lines = row.select("doc", "id", "site", F.explode(long_lines).alias("s"))
-    lines = written(lines.select("doc", "id", "site", F.xxhash64(F.lower(F.trim("s"))).alias("line")), "line-dedup")
-    common = written(boilerplate_lines(lines.select("line", "site"), min_sites, lg_k), "line-dedup")
+    lines = lines.withColumn("s", F.lower(F.trim("s")))
+    passage = _is_passage(F.col("s"), passage_words).alias("passage")
+    lines = written(lines.select("doc", "id", "site", F.xxhash64("s").alias("line"), passage), "line-dedup")
+    spread = boilerplate_lines(lines.where("not passage").select("line", "site"), min_sites, lg_k)
+    repeated = lines.where("passage").groupBy("line").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b")
+    common = written(spread.unionByName(repeated.select("line")), "line-dedup")
     carried = lines.select("doc", "id", "line").join(broadcast_if_small(common, BROADCAST_ROWS), "line")
     first = F.min_by("doc", F.struct(F.col("id").isNull(), "id", "doc"))
     keepers = written(carried.groupBy("line").agg(first.alias("keeper")), "line-dedup")

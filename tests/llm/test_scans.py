@@ -178,7 +178,8 @@ def dedup_by_hand(rows, min_sites=5, min_chars=20):
             if len(norm(s)) >= min_chars:
                 sites.setdefault(norm(s), set()).add(site)
                 ids.setdefault(norm(s), set()).add(i)
-    keeper = {s: min(ids[s]) for s, v in sites.items() if len(v) >= min_sites}
+    passage = lambda s: len(s.split()) >= 50 or len(s.encode()) >= 300
+    keeper = {s: min(ids[s]) for s, v in sites.items() if len(v) >= min_sites or passage(s) and len(ids[s]) > 1}
     return {i: None if t is None else "\n".join(s for s in t.split("\n") if keeper.get(norm(s), i) == i) for i, t, _ in rows}
 
 
@@ -201,6 +202,14 @@ def test_line_removal_of_odd_rows(make_docs):
     assert remove_boilerplate(make_docs([])).count() == 0
 
 
+def test_long_passages_of_one_site_stay_once(make_docs):
+    # The passages are made up for the test.
+    passage = " ".join(f"w{i}" for i in range(51))
+    short = " ".join(f"w{i}" for i in range(30))
+    rows = remove_boilerplate(make_docs([f"{i}\n{passage}\n{short}" for i in range(3)], ["hot"] * 3)).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: f"0\n{passage}\n{short}", 1: f"1\n{short}", 2: f"2\n{short}"}
+
+
 @pytest.mark.parametrize("threshold", [90, 100, 101])
 def test_sites_near_the_threshold_are_counted_exactly(spark, threshold):
     lines = spark.range(20).crossJoin(spark.range(100).withColumnRenamed("id", "s")).select(
