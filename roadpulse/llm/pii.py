@@ -25,8 +25,13 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Long hexadecimal strings with letters and digits: keys and tokens.
 SECRET = r"(?<![A-Za-z0-9])(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{16,}+(?![A-Za-z0-9])"
 
-#: A label ending in = or :, with an optional quote, and the 8 or more characters that it introduces.
-CONTEXT = r"(?<![A-Za-z0-9_-])([A-Za-z][A-Za-z0-9_-]{1,30}+\x20?[=:]\x20?[\"']?)([A-Za-z0-9._%+@-]{8,}+)"
+#: Digits in groups, as in numbers without a country code: 555-123-4567, (030) 123 45 67.
+NUMBER = r"(?=[\x20().0-9-]{8})\(?[0-9]++(?:[\x20().-]{1,3}[0-9]{2,}+)*+(?![A-Za-z0-9_%+@]|[.-][A-Za-z0-9])"
+#: A label ending in = or :, with an optional quote, and what it introduces: a match of a fixed format, a number, or 8 or more characters.
+CONTEXT = (
+    r"(?<![A-Za-z0-9_-])([A-Za-z][A-Za-z0-9_-]{1,30}+\x20?[=:]\x20?[\"']?)"
+    rf"({EMAIL}|{PHONE}|(?=(?:[0-9][\x20-]?){{16}}){CARD}(?![A-Za-z0-9])|{IP}(?![A-Za-z0-9])|{NUMBER}|[A-Za-z0-9._%+@-]{{8,}}+)"
+)
 
 BROADCAST_ROWS = 1_000_000
 SPANS = "array<struct<start:int,end:int,value:string>>"
@@ -90,14 +95,22 @@ def _passing(spans: Column, check) -> Column:
 
 
 def _introduced(texts: DataFrame) -> DataFrame:
-    """Strings after a label: key, pattern (the label), value, start, end."""
-    found = texts.select("key", F.explode(find_spans(F.col("text"), CONTEXT, r"[=:]\x20?[\"']?[A-Za-z0-9._%+@-]{8}")).alias("s"))
+    """Strings after a label: key, pattern (the label), value, start, end, seed.
+
+    A seed is a secret or passes as one of the fixed formats.  Other strings count
+    from 8 characters with a digit.
+    """
+    found = texts.select("key", F.explode(find_spans(F.col("text"), CONTEXT, r"[=:]\x20?[\"']?[A-Za-z0-9._%+(-][A-Za-z0-9._%+@()\x20-]{4}")).alias("s"))
     label = F.regexp_extract(F.col("s.value"), CONTEXT, 1)
     value = F.substring(F.col("s.value"), F.length(label) + 1, F.length(F.col("s.value")))
-    return found.select(
+    seed = F.col("value").rlike(rf"^(?:{SECRET})\z")
+    for _, pattern, _, check in FORMATS:
+        seed = seed | (F.col("value").rlike(rf"^(?:{pattern})\z") & check(F.col("value")))
+    values = found.select(
         "key", F.lower(label).alias("pattern"), value.alias("value"),
         (F.col("s.start") + F.length(label)).alias("start"), F.col("s.end").alias("end"),
-    ).where(F.col("value").rlike("[0-9]"))
+    )
+    return values.withColumn("seed", seed).where(F.col("seed") | (F.col("value").rlike("[0-9]") & (F.length("value") >= 8)))
 
 
 def score_patterns(links: DataFrame, rounds: int = 3) -> DataFrame:
@@ -146,8 +159,7 @@ def find_pii(
     texts = texts.withColumn("key", row_key(F.col("text")))
 
     introduced = written(_introduced(texts), "pii")
-    is_seed = F.col("value").rlike(rf"^(?:{SECRET}|{EMAIL}|{IP})\z")
-    links = written(introduced.select("pattern", "value", is_seed.alias("seed")).distinct(), "pii")
+    links = written(introduced.select("pattern", "value", "seed").distinct(), "pii")
     good = score_patterns(links, rounds).where((F.col("score") >= min_confidence) & (F.col("seeds") >= min_seeds))
     good = written(good.select("pattern"), "pii")
     learned = (

@@ -50,7 +50,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_pii(read_table(spark, data_dir, "documents"))
     base = ("email", "ip", "card", "phone")
     fixed = F.concat(*[_listed(k, F.col(k)) for k in base])
-    known = F.col("secret")["start"]
+    known = F.concat(*[F.col(k)["start"] for k in (*base, "secret")])
     learned = F.filter("learned", lambda s: ~F.array_contains(known, s["start"]))
     everything = F.concat(fixed, _listed("secret", F.col("secret")), _listed("learned", learned))
     return found.select(

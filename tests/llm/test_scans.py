@@ -167,6 +167,17 @@ def test_learned_patterns_find_unseen_identifiers(make_docs):
     assert rows[21].learned == [] and rows[22].learned == []
 
 
+def test_cards_phones_and_addresses_are_seeds(make_docs):
+    # Numbers and addresses here are made up for the test.
+    card = lambda i: next(f"4000 0000 {i:04} 000{d}" for d in range(10) if luhn(f"40000000{i:04}000{d}"))
+    texts = [t for i in range(10) for t in (f"phone: +49 (30) 1234-5{i}", f"card={card(i)}", f"email: {chr(97 + i)}nna@example.org")]
+    unseen = ["555-123-4567", "(555) 123-4567"], ["4000 0000 0000"], ["user77.example.org"]
+    texts += [f"é {label}{v} now" for label, values in zip(("phone: ", "card=", "email: "), unseen) for v in values]
+    rows = {r.doc_id: r for r in find_pii(make_docs(texts)).collect()}
+    assert [[s.value for s in rows[i].learned] for i in range(30, 34)] == [[v] for values in unseen for v in values]
+    assert all(texts[i][s.start : s.end] == s.value for i in rows for s in rows[i].learned)
+
+
 # -- boilerplate lines -------------------------------------------------------------------
 
 
