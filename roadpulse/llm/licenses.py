@@ -1,7 +1,8 @@
 """License scan: exact phrases, and text blocks that contain a license notice.
 
-A block (a line) matches a notice if it contains at least ``threshold`` of the
-notice's distinct words.  The search is an exact set-similarity join: the notices'
+A block matches a notice if it contains at least ``threshold`` of the notice's
+distinct words.  Blocks are the lines, and overlapping runs of words that go on over
+line breaks, as notices are often wrapped.  The search is an exact set-similarity join: the notices'
 words are ordered by how many documents hold them, rarest first, and a notice is
 looked up only by its first few words in that order (its prefix), one of which
 every match must contain.  Length and position rule out most of the rest.
@@ -88,14 +89,23 @@ def _index(spark: SparkSession, entries: list[dict]) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def matching_notices(lines: DataFrame, index: DataFrame, order: list[str]) -> DataFrame:
-    """Lines (key, line) that contain a notice of the ``index``: key, label, containment.
+def word_runs(words: Column, n: int) -> Column:
+    """Overlapping runs of 2 * ``n`` words, so that any ``n`` words in a row lie in one of them.
 
-    Only a line's words known from notices matter, sorted as ``order``.  With ``at``
+    ``words`` must be a plain column.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n, F.lit(1)), F.lit(n))
+    return F.transform(starts, lambda i: F.slice(words, i, 2 * n))
+
+
+def matching_notices(blocks: DataFrame, index: DataFrame, order: list[str]) -> DataFrame:
+    """Blocks (key, words) that contain a notice of the ``index``: key, label, containment.
+
+    Only a block's words known from notices matter, sorted as ``order``.  With ``at``
     and ``pos`` the places of a common word in notice and line, no more words can be
     common than the smaller of both before it and the smaller of both from it on.
     """
-    blocks = lines.select("key", F.array_intersect(_text_array(order), words(F.col("line"))).alias("block"))
+    blocks = blocks.select("key", F.array_intersect(_text_array(order), "words").alias("block"))
     after = F.least(F.size("notice") - F.col("at"), F.size("block") - F.col("pos"))
     overlap = F.size(F.array_intersect("block", "notice"))
     return (
@@ -121,7 +131,7 @@ def scan_licenses(
     label of each exact phrase, by word), ``phrase_labels``, ``labels`` (those and
     the labels of notices found by similarity; both sorted and distinct) and
     ``score``: 1 for an exact phrase, else the largest share of a notice's words
-    found in one line, else 0.  Null and empty texts have no words and no labels.
+    found in one block, else 0.  Null and empty texts have no words and no labels.
     Repeated rows get equal results.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -143,7 +153,13 @@ def scan_licenses(
         F.when(F.arrays_overlap("words", _text_array(rare)), F.split("text", "\n")).alias("lines"),
     )
     found = written(found, "licenses")
-    similar = matching_notices(found.select("key", F.explode("lines").alias("line")), index, order)
+    lines = found.where(F.size("lines") > 0).select("key", F.transform("lines", words).alias("lines"))
+    lines = lines.withColumn("words", F.flatten("lines"))
+    # A quarter longer than the longest notice, for words put in between.
+    longest = max((len(re.findall("[0-9a-z]+", text.lower())) for _, text in notices), default=1)
+    runs = F.when(F.size("lines") > 1, word_runs(F.col("words"), math.ceil(1.25 * longest)))
+    blocks = F.concat("lines", F.coalesce(runs, F.array().cast("array<array<string>>")))
+    similar = matching_notices(lines.select("key", F.explode(blocks).alias("words")), index, order)
     similar = written(
         similar.groupBy("key").agg(F.collect_set("label").alias("more"), F.max("containment").alias("best")),
         "licenses",

@@ -110,6 +110,14 @@ def test_notices_found_by_similarity(make_docs):
     assert scan_licenses(make_docs([])).count() == 0
 
 
+def test_notices_wrapped_over_lines(make_docs):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    filler = "\n".join(["some other words of the file"] * 9)
+    texts = [bsd, f"{filler}\n{bsd}\n{filler}", f"x\n * {bsd.replace(' and binary', chr(10) + ' * and binary')}", filler]
+    rows = {r.doc_id: r for r in scan_licenses(make_docs(texts)).collect()}
+    assert [rows[i].labels for i in range(4)] == [["bsd"]] * 3 + [[]]
+
+
 # -- personal data -----------------------------------------------------------------------
 
 
