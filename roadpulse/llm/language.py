@@ -9,7 +9,6 @@ hosts borrow and large hosts speak for themselves.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 from operator import add
@@ -37,15 +36,20 @@ def _trigrams(text: str | None) -> np.ndarray:
     return mixed[letter[1:-1]].astype(np.int64)
 
 
-def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 20_000) -> dict[str, np.ndarray]:
-    """Log-probabilities of trigrams for each language of about ``max_rows`` labelled rows.
+def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_texts: int = 5_000) -> dict[str, np.ndarray]:
+    """Log-probabilities of trigrams for each language of the labelled rows.
 
-    The rows are chosen by a hash of their text.  Rows without text or label are ignored.
+    A language with more than about ``max_texts`` different texts is learned from so many,
+    chosen by a hash; a rarer one from all of its texts.  Copies of a text count once.
+    Rows without text or label are ignored.
     """
     use_small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
-    every = max(1, math.ceil(rows.count() / max_rows))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).repartition(8)
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = rows.select("lang", "hash").distinct().groupBy("lang").count()
+    every = F.ceil(F.col("count") / max_texts)
+    rows = rows.join(F.broadcast(sizes), "lang").where(F.pmod("hash", every) == 0)  # a row for each language
+    rows = rows.dropDuplicates(["lang", "hash"]).select("lang", "text").repartition(8)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
