@@ -148,5 +148,7 @@ def visible_text(html: Column) -> Column:
 
 def declared_language(html: Column) -> Column:
     """The language that a page's html tag declares, without region; null if none."""
-    found = F.regexp_extract(html, r"(?i)<html\b[^>]{0,500}?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1)
+    # Whole tags first: one pass, however long they are.
+    tags = F.array_join(F.regexp_extract_all(html, F.lit(r"(?i)<html\b[^>]*+"), 0), ">")
+    found = F.regexp_extract(tags, r"(?i)\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1)
     return F.when(found != "", found)
