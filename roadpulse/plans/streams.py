@@ -26,6 +26,8 @@ from roadpulse.streaming import jobs as J
 from roadpulse.streaming.reliability import start_dead_letter_router
 
 DRAIN = {"availableNow": True}
+#: Files of a log in one printed micro-batch, whose rows all pass through the driver.
+PRINTED_FILES = 8
 
 WIRE_METRIC = T.StructType(
     [
@@ -142,7 +144,8 @@ def counter_console_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "counter_console")
     sink = ConsoleSink(record=f"{base}/printed")
-    J.start_counter_console(spark, _topic(data_dir, "counter_log"), sink, f"{base}/checkpoint", DRAIN).awaitTermination()
+    topic = ArchivedTopic(table_path(data_dir, "counter_log"), max_files_per_trigger=PRINTED_FILES)
+    J.start_counter_console(spark, topic, sink, f"{base}/checkpoint", DRAIN).awaitTermination()
     return sink.read(spark).drop("batch_id")
 
 

@@ -161,8 +161,8 @@ class ConsoleSink:
 
     Rows come to the driver one partition at a time; bound the batches at the source.
 
-    ``record`` keeps every printed micro-batch as Parquet, so the printed rows
-    can be checked afterwards.
+    ``record`` keeps every micro-batch as Parquet, stored before it is printed, so
+    the printed rows can be checked afterwards.
     """
 
     record: str | None = None
@@ -170,12 +170,12 @@ class ConsoleSink:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         batch = df.persist() if self.record else df
         try:
+            if self.record:
+                batch.write.mode("overwrite").parquet(f"{self.record}/batch_id={batch_id}")
             print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
             print(" | ".join(batch.columns))
             for row in batch.toLocalIterator():
                 print(" | ".join(map(str, row)))
-            if self.record:
-                batch.write.mode("overwrite").parquet(f"{self.record}/batch_id={batch_id}")
         finally:
             if self.record:
                 batch.unpersist()

@@ -373,6 +373,27 @@ def test_plain_console_sink_runs(spark):
     assert q.lastProgress["numInputRows"] == 1
 
 
+def test_console_batches_are_bounded_and_recorded_first(spark, monkeypatch):
+    from roadpulse.plans import streams
+    from roadpulse.sinks import topics
+
+    base = fresh("console-batches")
+    messages = [f'{{"event_id": {i}, "event_value": 10, "timestamp": 1}}' for i in range(20)]
+    envelopes(spark, messages, "my-topic").repartition(20).write.parquet(f"{base}/counter_log.parquet")
+    batches = []
+    monkeypatch.setattr(topics, "print", lambda line: batches.append(line) if "Batch:" in line else None, raising=False)
+    assert streams.counter_console_stream(spark, base).count() == 20
+    assert len(batches) > 1
+
+    def fail(line):
+        raise OSError("closed")
+
+    monkeypatch.setattr(topics, "print", fail)
+    with pytest.raises(OSError):
+        topics.ConsoleSink(record=f"{base}/record").write_batch(spark.range(3), 0)
+    assert spark.read.parquet(f"{base}/record").count() == 3
+
+
 def test_consumer_lag_edges(spark):
     from roadpulse.operators.monitoring import consumer_lag
 
