@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from roadpulse.operators import metrics as M
 from roadpulse.operators import model as ML
 from roadpulse.plans.telemetry import METRIC_INPUT, TELEMETRY_MESSAGES_SQL, segment_metrics, telemetry_rows
-from roadpulse.session import run_dir
+from roadpulse.session import exists, run_dir
 
 TRAIN_CUTOFF = "2026-03-10 00:00:00"
 SEED = 42
@@ -100,17 +100,11 @@ def congestion_forecast_training(spark: SparkSession, data_dir: str) -> DataFram
 def saved_model_path(spark: SparkSession, data_dir: str) -> str:
     """Path of the congestion model trained on this folder, training it if needed."""
     key = ("congestion_model", data_dir)
-    if key not in _saved_models or not _exists(spark, _saved_models[key]):
+    if key not in _saved_models or not exists(spark, _saved_models[key]):
         congestion_model_training(spark, data_dir)
     return _saved_models[key]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def score_congestion_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored segment windows scored with the saved congestion model."""
     model = PipelineModel.load(saved_model_path(spark, data_dir))

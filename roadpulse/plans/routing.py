@@ -44,6 +44,7 @@ def route_topic(spark: SparkSession, data_dir: str, log: str, kind: str) -> Data
 DEAD_LETTER = (
     "key binary, value binary, source_topic string, source_partition int, source_offset bigint, reason string"
 )
+REPLAYED = f"{DEAD_LETTER}, batch_id int, topic string"
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
             spark, dead, sink, f"{base}/checkpoints/replay_{kind}", other, target, trigger=drain
         ).awaitTermination()
         replayed.append(
-            sink.read(spark).select(
+            sink.read(spark, REPLAYED).select(
                 F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition"),
                 F.col("source_offset").alias("offset"), "reason",
                 F.when(F.col("topic") == target, F.lit(target)).alias("replayed_to"),

@@ -15,14 +15,16 @@ from pyspark.sql import types as T
 from roadpulse import schemas
 from roadpulse.plans.model import CONGESTION_FEATURES_SQL
 from roadpulse.plans.sensors import SENSOR_ROLLUP_SQL, SENSOR_WINDOWED_ROLLUP_5S_SQL
-from roadpulse.plans.telemetry import LATEST_SEGMENT_STATE_SQL, TELEMETRY_MESSAGES_SQL
+from roadpulse.plans.telemetry import LATEST_SEGMENT_STATE_SQL, SUSTAINED_CONGESTION_SQL, TELEMETRY_MESSAGES_SQL
 from roadpulse.operators import metrics as M
+from roadpulse.operators import model as ML
 from roadpulse.sinks.storage import write_metrics_store
 from roadpulse.sinks.topics import ConsoleSink, FileTopicSink, SnapshotSink, last_per_key
 from roadpulse.session import run_dir, use_utc
 from roadpulse.sources.tables import table_path
 from roadpulse.sources.topics import ArchivedTopic
 from roadpulse.streaming import jobs as J
+from roadpulse.streaming.alerts import standing_alerts, start_congestion_alerts
 from roadpulse.streaming.reliability import start_dead_letter_router
 
 DRAIN = {"availableNow": True}
@@ -83,6 +85,21 @@ def sustained_congestion_stream(spark: SparkSession, data_dir: str, delay: str =
     return sink.read(spark).drop("batch_id")
 
 
+def congestion_alert_topic(spark: SparkSession, data_dir: str, topic: str = "congestion_alerts") -> DataFrame:
+    """The alerts that stand on the alert topic once the telemetry log is drained.
+
+    One job publishes segment metrics, and again when late messages change a window; a
+    second one reads them and publishes notices of alerts raised and withdrawn.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "congestion_alerts")
+    metrics, alerts = FileTopicSink(f"{base}/segment_metrics", topic="segment_metrics"), FileTopicSink(f"{base}/{topic}", topic=topic)
+    J.start_segment_metrics(spark, _topic(data_dir, "telemetry_log"), metrics, f"{base}/checkpoints/metrics", DRAIN).awaitTermination()
+    published = ArchivedTopic(f"{metrics.path}/batch_id=*")
+    start_congestion_alerts(spark, published, alerts, f"{base}/checkpoints/alerts", DRAIN).awaitTermination()
+    return standing_alerts(alerts.read(spark, "key string, value string, batch_id int"))
+
+
 def stream_congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features from the telemetry stream in update mode; newest row per window."""
     use_utc(spark)
@@ -251,6 +268,8 @@ STREAM_CONGESTION_FEATURES_SQL = CONGESTION_FEATURES_SQL
 STREAM_SENSOR_WINDOWED_ROLLUP_SQL = SENSOR_WINDOWED_ROLLUP_5S_SQL
 SENSOR_ROLLUP_AVAILABLE_NOW_SQL = SENSOR_ROLLUP_SQL
 
+CONGESTION_ALERT_TOPIC_SQL = "SELECT road_segment_id AS key, * FROM (" + SUSTAINED_CONGESTION_SQL + ")"
+
 TOPIC_RELAY_SQL = 'SELECT "topic", "partition", "offset", "key", "value" FROM counter_log'
 
 RAW_MESSAGE_ARCHIVE_SQL = """

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse import schemas
+from roadpulse.operators.metrics import latest_per_key
 
 STORE_PARTITIONS = ["road_segment_id", "date"]
 STORE_SCHEMA = T.StructType([*schemas.SEGMENT_METRIC.fields, T.StructField("date", T.DateType())])
@@ -47,18 +48,23 @@ def write_metrics_store(metrics: DataFrame, path: str, mode: str = "append", dat
     writer.parquet(path)
 
 
-def start_metrics_store(final_metrics: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stream final (watermarked) windows into the partitioned store, append mode."""
-    out = with_date(final_metrics).select(*STORE_SCHEMA.fieldNames())
-    out = out.withColumn("road_segment_id", stored_segment(F.col("road_segment_id")))
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(*STORE_PARTITIONS)
-        .outputMode("append")
-        .queryName("metrics_store")
-    )
+def start_metrics_store(
+    metrics: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, mode: str = "append"
+) -> StreamingQuery:
+    """Stream windows into the partitioned store that backfills repair.
+
+    Use mode ``append`` for final (watermarked) windows and ``update`` for windows that
+    late messages may still change.  Each micro-batch only adds rows, and the reader takes
+    the newest state of each window.  So a repeated micro-batch changes nothing, and a
+    reader finds every window at any time.  The store belongs to no query: a backfill may
+    replace its partitions between two runs of the stream, which also merges their files.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_metrics_store(batch, path)
+
+    writer = metrics.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    writer = writer.outputMode(mode).queryName("metrics_store")
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
@@ -69,7 +75,8 @@ def read_metrics_store(
 
     The store is read with its fixed schema, so partition values keep their
     types, and the filters on partition columns prune folders at planning time.
-    An empty list selects nothing.
+    An empty list selects nothing.  A live stream adds a window again when late
+    messages change it: the state with the most messages is the newest and counts.
     """
     df = spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_SCHEMA.fieldNames())
     if segments is not None:
@@ -77,7 +84,8 @@ def read_metrics_store(
     if dates is not None:
         df = df.where(F.col("date").isin([F.lit(d).cast("date") for d in dates]) if dates else F.lit(False))
     # A row without a window marks a folder that a backfill emptied.
-    return df.where(F.col("window_start").isNotNull()).withColumn("road_segment_id", _segment_read(F.col("road_segment_id")))
+    df = latest_per_key(df.where(F.col("window_start").isNotNull()), [*STORE_PARTITIONS, "window_start"], "vehicle_count")
+    return df.withColumn("road_segment_id", _segment_read(F.col("road_segment_id"))).select(*STORE_SCHEMA.fieldNames())
 
 
 def _serving_ddl(segment_length: int) -> str:

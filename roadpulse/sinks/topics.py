@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadpulse.session import exists
 
 def _apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
@@ -88,9 +89,17 @@ class FileTopicSink:
             writer = writer.queryName(name)
         return _apply_trigger(writer, trigger).start()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All published records with their ``batch_id``."""
-        return spark.read.parquet(self.path)
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """All published records with their ``batch_id``.
+
+        With a ``schema``, which names the batch id too, a topic that nothing was
+        published to reads as empty; without one it is an error.
+        """
+        if schema is None:
+            return spark.read.parquet(self.path)
+        if not exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path)
 
     def read_topic(self, spark: SparkSession, topic: str) -> DataFrame:
         """Records routed to one topic (a partition filter on the folders)."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,11 @@ def _qualify(spark: SparkSession, path: str) -> tuple[str, bool, list[str]]:
     return qualified.toString(), True, unreadable
 
 
+def _plain_path(url: str) -> str:
+    """The path of a file, however Spark writes its address."""
+    return unquote(urlsplit(url).path)
+
+
 def device_csv_scan(
     spark: SparkSession, device_paths: dict[str, str], schema: T.StructType = schemas.SENSOR
 ) -> tuple[DataFrame, list[str]]:
@@ -86,7 +92,7 @@ def device_csv_scan(
             break
         except Exception as error:
             named = re.search(r"reading file\s+(\S+?)\.?\s", str(error))
-            damaged = next((f for f in files if named and f.split("/")[-1] == named[1].split("/")[-1]), None)
+            damaged = next((f for f in files if named and _plain_path(f) == _plain_path(named[1])), None)
             if damaged is None:
                 raise
             files.remove(damaged)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions import encode_json
+from roadpulse.functions import encode_json, epoch_to_timestamp
 from roadpulse.operators import metrics as M
 from roadpulse.operators import model as ML
 from roadpulse.operators import sensors as S
 from roadpulse.operators.parse import parse_counter, parse_counter_long, parse_sensor, parse_telemetry, with_event_time
 from roadpulse.schemas import SEGMENT_METRIC
+from roadpulse.sinks.storage import start_metrics_store
 from roadpulse.sources.topics import KafkaTopic
 
 METRIC_FIELDS = ["road_segment_id", "window_start", "window_end", "avg_speed", "vehicle_count", "percent_slow"]
@@ -78,6 +79,14 @@ def final_segment_metrics(
     return M.segment_metrics(telemetry_events(envelopes, delay), duration, slow_below)
 
 
+def start_live_metrics_store(
+    spark: SparkSession, source, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the metrics history current: late messages still correct the windows stored before."""
+    metrics = M.segment_metrics(telemetry_events(source.read_stream(spark)))
+    return start_metrics_store(metrics, path, checkpoint, trigger, "update")
+
+
 def decode_metrics(records: DataFrame) -> DataFrame:
     """The six metric fields of keyed JSON records."""
     options = {"timestampFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -205,7 +214,7 @@ def start_sensor_windowed_rollup(
     """
     fields = (*S.ROLLUP_INPUT, "lane")
     sensor = parse_sensor(source.read_stream(spark), fields=fields).where(F.col("timestamp_seconds").isNotNull())
-    events = sensor.withColumn("event_time", F.timestamp_seconds("timestamp_seconds"))
+    events = sensor.withColumn("event_time", epoch_to_timestamp("timestamp_seconds"))
     if watermark:
         events = events.withWatermark("event_time", watermark)
     rolled = S.sensor_windowed_rollup(events, duration)
