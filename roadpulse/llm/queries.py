@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.bpe import encode_and_decode
 from roadpulse.llm.decontaminate import find_contamination
+from roadpulse.llm.filter_audit import audit_filters, failed_filters
 from roadpulse.llm.language import declared_language, fit_text_model, identify_languages, visible_text
 from roadpulse.llm.licenses import scan_licenses
 from roadpulse.llm.line_dedup import remove_boilerplate
@@ -134,3 +135,10 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     columns = [F.col(c) for c in ("text", "declared", "suffix", "host")]
     return identify_languages(both, model, *columns).select("doc_id", "page_id", "language", "confidence")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of applying them."""
+    labels = read_table(spark, data_dir, "labels")
+    labels = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(failed_filters(read_table(spark, data_dir, "documents")), labels)
