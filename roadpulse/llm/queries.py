@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.bpe import encode_and_decode
 from roadpulse.llm.decontaminate import find_contamination
 from roadpulse.llm.filter_audit import audit_filters, failed_filters
+from roadpulse.llm.hidden_markov import score_texts
 from roadpulse.llm.language import declared_language, fit_text_model, identify_languages, visible_text
 from roadpulse.llm.licenses import scan_licenses
 from roadpulse.llm.line_dedup import remove_boilerplate
@@ -142,3 +143,12 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels")
     labels = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
     return audit_filters(failed_filters(read_table(spark, data_dir, "documents")), labels)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of the language of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
