@@ -19,10 +19,10 @@ from roadpulse.plans.telemetry import LATEST_SEGMENT_STATE_SQL, SUSTAINED_CONGES
 from roadpulse.operators import metrics as M
 from roadpulse.operators import model as ML
 from roadpulse.sinks.storage import write_metrics_store
-from roadpulse.sinks.topics import ConsoleSink, FileTopicSink, SnapshotSink, last_per_key
+from roadpulse.sinks.topics import ConsoleSink, FileTopicSink, KafkaTopicSink, SnapshotSink, StoredTopic, last_per_key
 from roadpulse.session import run_dir, use_utc
 from roadpulse.sources.tables import table_path
-from roadpulse.sources.topics import ArchivedTopic
+from roadpulse.sources.topics import ArchivedTopic, KafkaTopic
 from roadpulse.streaming import jobs as J
 from roadpulse.streaming.alerts import standing_alerts, start_congestion_alerts
 from roadpulse.streaming.reliability import start_dead_letter_router
@@ -67,6 +67,29 @@ def segment_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def segment_metrics_kafka_round_trip(
+    spark: SparkSession, data_dir: str, servers: str | None = None, topic: str = "segment_metrics"
+) -> DataFrame:
+    """Segment metrics published to a topic of the broker ``servers`` and read back from its earliest offset.
+
+    Of the states of a window, the one with the most messages is the newest, whatever
+    partitions its records lie in.  Records that earlier runs left on the topic don't
+    count.  Without ``servers`` a stored log with the same record fields stands in.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "metrics_round_trip")
+    run = base.rsplit("/", 1)[-1]
+    if servers:
+        sink, source = KafkaTopicSink(servers, topic), KafkaTopic(servers, topic, "earliest", {"includeHeaders": "true"})
+    else:
+        sink = source = StoredTopic(f"{base}/{topic}", topic)
+    log = _topic(data_dir, "telemetry_log")
+    J.start_segment_metrics(spark, log, sink, f"{base}/checkpoint", DRAIN, run=run).awaitTermination()
+    records = J.of_run(source.read_batch(spark), run).select("key", "value", F.lit(0).alias("batch_id"))
+    states = decode_metric_records(records).drop("batch_id").withColumn("seen", F.col("vehicle_count"))
+    return last_per_key(states, ["key", "road_segment_id", "window_start"], "seen")
+
+
 def stream_final_windows(spark: SparkSession, data_dir: str, delay: str = "2 minutes") -> DataFrame:
     """Segment windows emitted once each after a watermark delay (append mode)."""
     use_utc(spark)
@@ -263,6 +286,7 @@ SELECT road_segment_id AS key, road_segment_id,
 FROM windows
 """
 
+SEGMENT_METRICS_KAFKA_ROUND_TRIP_SQL = SEGMENT_METRICS_STREAM_SQL
 STREAM_LATEST_SEGMENT_STATE_SQL = LATEST_SEGMENT_STATE_SQL
 STREAM_CONGESTION_FEATURES_SQL = CONGESTION_FEATURES_SQL
 STREAM_SENSOR_WINDOWED_ROLLUP_SQL = SENSOR_WINDOWED_ROLLUP_5S_SQL

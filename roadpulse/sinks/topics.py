@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from roadpulse.schemas import ENVELOPE
 from roadpulse.session import exists
 
+HEADERS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
+
 def _apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
@@ -113,6 +117,57 @@ def last_per_key(published: DataFrame, keys: list[str], order: str = "batch_id")
     return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in others])
 
 
+@dataclass(frozen=True)
+class StoredTopic:
+    """A topic kept as broker records in files, for where no broker can be reached.
+
+    Both a sink and a source.  As on a broker, a key always goes to the same one of the
+    ``partitions``, records without a key spread over all, and offsets count up from 0 in
+    each.  A repeated micro-batch replaces its own records.
+    """
+
+    path: str
+    topic: str
+    partitions: int = 4
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        order = F.monotonically_increasing_id()
+        if "key" not in df.columns:
+            df = df.withColumn("key", F.lit(None))
+        if "headers" not in df.columns:
+            df = df.withColumn("headers", F.lit(None).cast(HEADERS))
+        key = F.col("key").cast("binary")
+        placed = df.select(
+            key.alias("key"), F.col("value").cast("binary").alias("value"), "headers",
+            F.pmod(F.when(key.isNull(), order).otherwise(F.xxhash64(key)), F.lit(self.partitions)).cast("int").alias("partition"),
+            order.alias("order"),
+        )
+        before = self.read_batch(spark).where(F.col("batch_id") < batch_id).groupBy("partition").agg(F.max("offset").alias("last"))
+        place = F.row_number().over(Window.partitionBy("partition").orderBy("order"))
+        records = placed.join(F.broadcast(before), "partition", "left").withColumn("offset", F.coalesce("last", F.lit(-1)) + place)
+        records.select(
+            "key", "value", F.lit(self.topic).alias("topic"), "partition", "offset",
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), "headers",
+        ).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def start(self, df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+        writer = df.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", checkpoint).outputMode(mode)
+        if name:
+            writer = writer.queryName(name)
+        return _apply_trigger(writer, trigger).start()
+
+    def read_batch(self, spark: SparkSession) -> DataFrame:
+        """All records from the earliest on, with their ``headers`` and ``batch_id``."""
+        schema = T.StructType([*ENVELOPE.fields, T.StructField("headers", HEADERS), T.StructField("batch_id", T.LongType())])
+        if not exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path)
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return spark.readStream.schema(ENVELOPE).parquet(f"{self.path}/batch_id=*")
+
+
 @dataclass(frozen=True)
 class SnapshotSink:
     """Each micro-batch replaces the snapshot; readers see the newest complete one.

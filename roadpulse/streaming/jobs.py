@@ -44,10 +44,22 @@ def telemetry_events(
     return events.withWatermark("event_time", watermark) if watermark else events
 
 
-def keyed_metric_records(metrics: DataFrame) -> DataFrame:
-    """Wire records: the segment as key and the six metric fields as JSON value."""
+def keyed_metric_records(metrics: DataFrame, run: str | None = None) -> DataFrame:
+    """Wire records: the segment as key and the six metric fields as JSON value.
+
+    ``run`` marks the records in a header, so that readers of a topic that outlives
+    its jobs can leave out what earlier runs published.
+    """
     wire = M.flatten_window(metrics)
-    return wire.select(F.col("road_segment_id").alias("key"), encode_json(*METRIC_FIELDS).alias("value"))
+    records = wire.select(F.col("road_segment_id").alias("key"), encode_json(*METRIC_FIELDS).alias("value"))
+    if run is None:
+        return records
+    return records.withColumn("headers", F.array(F.struct(F.lit("run").alias("key"), F.lit(run).cast("binary").alias("value"))))
+
+
+def of_run(records: DataFrame, run: str) -> DataFrame:
+    """The records of a topic, read with their headers, that ``run`` published."""
+    return records.where(F.exists("headers", lambda h: (h["key"] == "run") & (h["value"] == F.lit(run).cast("binary"))))
 
 
 def start_segment_metrics(
@@ -58,6 +70,7 @@ def start_segment_metrics(
     trigger: dict | None = None,
     duration: str = M.DEFAULT_DURATION,
     slow_below: float = M.DEFAULT_SLOW_BELOW,
+    run: str | None = None,
 ) -> StreamingQuery:
     """Telemetry topic to keyed JSON segment metrics, in update mode.
 
@@ -65,7 +78,7 @@ def start_segment_metrics(
     however late the data; the aggregate state is kept in the checkpoint.
     """
     metrics = M.segment_metrics(telemetry_events(source.read_stream(spark)), duration, slow_below)
-    return sink.start(keyed_metric_records(metrics), checkpoint, "update", trigger, "segment_metrics")
+    return sink.start(keyed_metric_records(metrics, run), checkpoint, "update", trigger, "segment_metrics")
 
 
 def final_segment_metrics(
