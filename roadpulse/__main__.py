@@ -2,11 +2,12 @@
 
     python -m roadpulse list
     python -m roadpulse run <job> <data_dir> <output> [--format parquet|orc|json|csv] [--mode errorifexists|overwrite]
-    python -m roadpulse stream-metrics --servers HOST:PORT --checkpoint DIR [--source traffic_stream] [--target segment_metrics]
+    python -m roadpulse stream <stream> --servers HOST:PORT --checkpoint DIR [--source TOPIC] [--target TOPIC]
 
 ``run`` computes the job on the cluster and writes it with Spark's writer;
-nothing is collected.  ``stream-metrics`` starts the flagship streaming job
-from one Kafka topic to another and waits for it.
+nothing is collected.  ``stream`` starts a streaming job from one Kafka topic to
+another, or to the console, and waits for it; ``stream-metrics`` is short for
+``stream segment-metrics``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ import argparse
 import sys
 
 from roadpulse.plans import model, operations, routing, sensors, storage, streams, telemetry
+from roadpulse.sinks.topics import ConsoleSink, KafkaTopicSink
+from roadpulse.sources.topics import KafkaTopic
+from roadpulse.streaming import jobs as J
+from roadpulse.streaming.alerts import start_congestion_alerts
 
 JOBS = {
     "segment_metrics": telemetry.segment_metrics,
@@ -80,6 +85,20 @@ JOBS = {
     "daily_segment_congestion": model.daily_segment_congestion,
     "sensor_serving_build": sensors.sensor_serving_build,
     "dead_letter_replay": routing.dead_letter_replay,
+    "congestion_alert_topic": streams.congestion_alert_topic,
+    "segment_metrics_kafka_round_trip": streams.segment_metrics_kafka_round_trip,
+    "congestion_model_register": model.congestion_model_register,
+    "live_operations_metrics": operations.live_operations_metrics,
+}
+
+#: Streams to start from the command line: function, topic read and topic written (None: the console).
+STREAMS = {
+    "segment-metrics": (J.start_segment_metrics, "traffic_stream", "segment_metrics"),
+    "congestion-alerts": (start_congestion_alerts, "segment_metrics", "congestion_alerts"),
+    "counter-doubling": (J.start_counter_doubling, "my-topic", "output-topic"),
+    "counter-console": (J.start_counter_console, "my-topic", None),
+    "topic-relay": (J.start_topic_relay, "my-topic", "out-topic"),
+    "sensor-rollup": (J.start_sensor_rollup, "sensor_stream", None),
 }
 
 
@@ -93,12 +112,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output")
     run.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
-    live = sub.add_parser("stream-metrics", help="Kafka topic to keyed segment metrics, update mode")
-    live.add_argument("--servers", required=True)
-    live.add_argument("--checkpoint", required=True)
-    live.add_argument("--source", default="traffic_stream")
-    live.add_argument("--target", default="segment_metrics")
-    live.add_argument("--starting-offsets", default="latest")
+    live = sub.add_parser("stream", help="start a streaming job on Kafka topics and wait for it")
+    live.add_argument("stream", choices=sorted(STREAMS))
+    short = sub.add_parser("stream-metrics", help="Kafka topic to keyed segment metrics, update mode")
+    short.set_defaults(stream="segment-metrics")
+    for command in (live, short):
+        command.add_argument("--servers", required=True)
+        command.add_argument("--checkpoint", required=True)
+        command.add_argument("--source", help="topic to read, if not the usual one")
+        command.add_argument("--target", help="topic to write, if not the usual one")
+        command.add_argument("--starting-offsets", default="latest")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -112,17 +135,10 @@ def main(argv: list[str] | None = None) -> int:
         JOBS[args.job](spark, args.data_dir).write.mode(args.mode).format(args.format).save(args.output)
         return 0
 
-    from roadpulse.sinks.topics import KafkaTopicSink
-    from roadpulse.sources.topics import KafkaTopic
-    from roadpulse.streaming.jobs import start_segment_metrics
-
-    query = start_segment_metrics(
-        spark,
-        KafkaTopic(args.servers, args.source, args.starting_offsets),
-        KafkaTopicSink(args.servers, args.target),
-        args.checkpoint,
-    )
-    query.awaitTermination()
+    start, source, target = STREAMS[args.stream]
+    target = args.target or target
+    sink = KafkaTopicSink(args.servers, target) if target else ConsoleSink()
+    start(spark, KafkaTopic(args.servers, args.source or source, args.starting_offsets), sink, args.checkpoint).awaitTermination()
     return 0
 
 

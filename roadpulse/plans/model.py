@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadpulse.functions.windows import duration_seconds
 from roadpulse.operators import metrics as M
 from roadpulse.operators import model as ML
 from roadpulse.plans.telemetry import METRIC_INPUT, TELEMETRY_MESSAGES_SQL, segment_metrics, telemetry_rows
-from roadpulse.session import exists, run_dir
+from roadpulse.register import ModelRegister
+from roadpulse.session import run_dir, shared_dir
 
 TRAIN_CUTOFF = "2026-03-10 00:00:00"
 SEED = 42
+#: Training rows that a task goes through in each boosting round, and the least number of tasks.
+ROWS_PER_TASK = 250_000
 TRAIN_PARTITIONS = 8
+#: Times at which the congestion forecast is trained anew.
+RETRAINED = ("2026-03-09 11:00:00", "2026-03-09 17:00:00", "2026-03-09 23:00:00")
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -26,9 +34,15 @@ SUMMARY_SCHEMA = T.StructType(
     ]
 )
 
-# Models trained in this session, by (job, data folder): scoring jobs reuse the
-# model that the training job saved instead of fitting it again.
-_saved_models: dict[tuple[str, str], str] = {}
+REGISTERED = (
+    "version int, trained_until timestamp, train_rows long, train_positives long, scored_rows long, scored_positives long, auc double"
+)
+
+
+def model_register(spark: SparkSession, job: str, data_dir: str) -> ModelRegister:
+    """The versions that ``job`` trained on a data folder, for every process with the same shared folder."""
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return ModelRegister(spark, f"{shared_dir(spark)}/models/{job}/{folder}")
 
 
 def congestion_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,21 +74,25 @@ def _summary(spark: SparkSession, train: DataFrame, test: DataFrame, test_auc: f
     return spark.createDataFrame([(tr["n"], te["n"], tr["p"], te["p"], test_auc)], SUMMARY_SCHEMA)
 
 
-def _train_and_save(spark: SparkSession, rows: DataFrame, job: str, data_dir: str) -> tuple[DataFrame, str]:
-    # Each boosting round passes over every partition, and samples rows by partition:
-    # a fixed, small number keeps rounds short and the trees alike on any machine.
-    rows = rows.coalesce(TRAIN_PARTITIONS).persist()
+def _for_training(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` kept in memory, and the same in as many partitions as their number asks for.
+
+    Each boosting round passes over every partition: few rows in few partitions keep rounds short.
+    """
+    kept = rows.persist()
+    return kept, kept.coalesce(max(TRAIN_PARTITIONS, kept.count() // ROWS_PER_TASK))
+
+
+def _train_and_save(spark: SparkSession, rows: DataFrame, job: str, data_dir: str) -> DataFrame:
+    kept, rows = _for_training(rows)
     train, test = ML.split_by_time(rows, TRAIN_CUTOFF)
-    model = ML.fit_congestion_model(train, SEED)
-    path = f"{run_dir(spark, job)}/model"
-    model.write().save(path)
-    _saved_models[(job, data_dir)] = path
-    reloaded = PipelineModel.load(path)
-    scored = ML.score(reloaded, test)
+    register = model_register(spark, job, data_dir)
+    version = register.register(ML.fit_congestion_model(train, SEED))
+    scored = ML.score(register.load(version), test)
     summary = _summary(spark, train, test, ML.auc(scored))
     summary = spark.createDataFrame(summary.collect(), SUMMARY_SCHEMA)
-    rows.unpersist()
-    return summary, path
+    kept.unpersist()
+    return summary
 
 
 def daily_segment_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,28 +104,51 @@ def daily_segment_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and reload the congestion classifier; one summary row of the split and test AUC."""
     rows = ML.training_set(congestion_features(spark, data_dir))
-    summary, _ = _train_and_save(spark, rows, "congestion_model", data_dir)
-    return summary
+    return _train_and_save(spark, rows, "congestion_model", data_dir)
 
 
 def congestion_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier to predict the next window's label."""
     rows = ML.congestion_label(congestion_features(spark, data_dir), horizon=1).where(F.col("avg_speed").isNotNull())
-    summary, _ = _train_and_save(spark, rows, "congestion_forecast_model", data_dir)
-    return summary
-
-
-def saved_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Path of the congestion model trained on this folder, training it if needed."""
-    key = ("congestion_model", data_dir)
-    if key not in _saved_models or not exists(spark, _saved_models[key]):
+    return _train_and_save(spark, rows, "congestion_forecast_model", data_dir)
+
+
+def congestion_model_register(spark: SparkSession, data_dir: str, retrained: tuple[str, ...] = RETRAINED) -> DataFrame:
+    """Train the congestion forecast anew as data grows; one row per registered version.
+
+    Version n learns from all rows whose next window has ended by the n-th time.  It then
+    scores the rows from that time on, until the next version takes over.
+    """
+    kept, rows = _for_training(ML.congestion_label(congestion_features(spark, data_dir), horizon=1).where(F.col("avg_speed").isNotNull()))
+    register = ModelRegister(spark, f"{run_dir(spark, 'congestion_model_register')}/forecast")
+    start, width = F.col("window_start"), duration_seconds(M.DEFAULT_DURATION)
+    summaries = []
+    for until, following in zip(retrained, [*retrained[1:], None]):
+        now = F.lit(until).cast("timestamp")
+        train = rows.where(F.unix_seconds(start) + 2 * width <= F.unix_seconds(now))
+        later = rows.where((start >= now) & (start < F.lit(following).cast("timestamp") if following else start >= now))
+        learned = train.agg(F.count("*"), F.count_if(F.col("congested") == 1)).first()
+        trained_until = spark.range(1).select(now).first()[0]
+        version = register.register(ML.fit_congestion_model(train, SEED) if learned[0] else None, trained_until)
+        model = register.load(version)
+        scored = later.agg(F.count("*"), F.count_if(F.col("congested") == 1)).first()
+        auc = ML.auc(ML.score(model, later)) if model else None
+        summaries.append((version, trained_until, *learned, *scored, auc))
+    kept.unpersist()
+    return spark.createDataFrame(summaries, REGISTERED)
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The current congestion model of this folder, whichever process trained it; trained now if there is none."""
+    register = model_register(spark, "congestion_model", data_dir)
+    if register.current() is None:
         congestion_model_training(spark, data_dir)
-    return _saved_models[key]
+    return register.load()
 
 
 def score_congestion_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored segment windows scored with the saved congestion model."""
-    model = PipelineModel.load(saved_model_path(spark, data_dir))
+    model = saved_model(spark, data_dir)
     return ML.score(model, congestion_features(spark, data_dir)).select(
         "road_segment_id", "window_start", "probability", "prediction"
     )
@@ -120,7 +161,7 @@ def latest_congestion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and AUC of the saved model on the held-out later windows."""
-    model = PipelineModel.load(saved_model_path(spark, data_dir))
+    model = saved_model(spark, data_dir)
     rows = ML.training_set(congestion_features(spark, data_dir))
     _, test = ML.split_by_time(rows, TRAIN_CUTOFF)
     scored = ML.score(model, test, keep=("road_segment_id", "window_start", "congested")).persist()

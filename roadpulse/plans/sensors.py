@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from roadpulse import schemas
 from roadpulse.functions import epoch_to_timestamp, format_reading, time_key
 from roadpulse.operators import sensors as S
-from roadpulse.operators.quality import classify_sensor
+from roadpulse.operators.quality import arrived_readings
 from roadpulse.operators.sensors import ROLLUP_INPUT
 from roadpulse.operators.parse import SOURCE_COLUMNS, parse_sensor, parse_sensor_csv
-from roadpulse.session import run_dir, use_utc
+from roadpulse.session import exists, run_dir, use_utc
 from roadpulse.sinks.topics import FileTopicSink
 from roadpulse.sources.tables import read_table, table_path
+from roadpulse.streaming.sensor_totals import carry_over_totals, read_sensor_totals, start_reading_intake, start_sensor_totals
 
 
 def sensor_rows(
@@ -124,6 +125,24 @@ def time_of_day_slice(spark: SparkSession, data_dir: str, hhmmss: str = "07:30:0
     return S.time_of_day_slice(readings(spark, data_dir), hhmmss)
 
 
+def live_sensor_totals(
+    spark: SparkSession, messages: str, drops: str, base: str, generation: int = 1, state_partitions: int | None = None
+) -> DataFrame:
+    """Bring the sensor totals up to date with all messages and device drops that are new in two folders.
+
+    ``base`` keeps what the job saves between runs.  To change ``state_partitions``, raise
+    ``generation`` by one: the job then goes on from the saved state of the one before.
+    """
+    use_utc(spark)
+    drain = {"availableNow": True}
+    folder, checkpoints, table = f"{base}/readings/{generation}", f"{base}/checkpoints", f"{base}/totals"
+    if generation > 1 and not exists(spark, folder):
+        carry_over_totals(spark, f"{checkpoints}/totals-{generation - 1}", folder)
+    start_reading_intake(spark, messages, drops, folder, f"{checkpoints}/intake", drain).awaitTermination()
+    start_sensor_totals(spark, folder, table, f"{checkpoints}/totals-{generation}", state_partitions, drain).awaitTermination()
+    return read_sensor_totals(spark, table)
+
+
 def sensor_serving_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per device, second and class over live messages and device drops, each reading once.
 
@@ -137,13 +156,7 @@ def sensor_serving_build(spark: SparkSession, data_dir: str) -> DataFrame:
     log.write.parquet(f"{base}/raw/messages")
     drops.write.parquet(f"{base}/raw/drops")
 
-    messages = classify_sensor(log.withColumn("payload", F.col("value")), ("payload",))
-    complete = F.col("serial_number").isNotNull() & F.col("timestamp_seconds").isNotNull()
-    rows = drops.withColumns({
-        "payload": F.to_json(F.struct("*")).cast("binary"), "reason": F.when(~complete, F.lit("missing_required")),
-    })
-    columns = ["payload", "reason", *S.READING]
-    arrived = messages.select(columns).unionByName(rows.select(columns))
+    arrived = arrived_readings(log, drops)
     arrived.where(F.col("reason").isNotNull()).select("payload", "reason").write.parquet(f"{base}/rejected")
     S.distinct_readings(arrived.where(F.col("reason").isNull())).write.parquet(f"{base}/readings")
 

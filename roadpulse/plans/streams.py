@@ -18,7 +18,7 @@ from roadpulse.plans.sensors import SENSOR_ROLLUP_SQL, SENSOR_WINDOWED_ROLLUP_5S
 from roadpulse.plans.telemetry import LATEST_SEGMENT_STATE_SQL, SUSTAINED_CONGESTION_SQL, TELEMETRY_MESSAGES_SQL
 from roadpulse.operators import metrics as M
 from roadpulse.operators import model as ML
-from roadpulse.sinks.storage import write_metrics_store
+from roadpulse.sinks.storage import start_metrics_store
 from roadpulse.sinks.topics import ConsoleSink, FileTopicSink, KafkaTopicSink, SnapshotSink, StoredTopic, last_per_key
 from roadpulse.session import run_dir, use_utc
 from roadpulse.sources.tables import table_path
@@ -26,6 +26,7 @@ from roadpulse.sources.topics import ArchivedTopic, KafkaTopic
 from roadpulse.streaming import jobs as J
 from roadpulse.streaming.alerts import standing_alerts, start_congestion_alerts
 from roadpulse.streaming.reliability import start_dead_letter_router
+from roadpulse.streaming.serving import read_congestion_serving, start_congestion_serving
 
 DRAIN = {"availableNow": True}
 #: Files of a log in one printed micro-batch, whose rows all pass through the driver.
@@ -209,34 +210,33 @@ def raw_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _scored_topic(spark: SparkSession, data_dir: str, telemetry: ArchivedTopic, base: str) -> tuple[FileTopicSink, DataFrame]:
-    """Publish segment metrics, score them off their topic; the metrics topic and the newest scores."""
-    from pyspark.ml import PipelineModel
+def _scored_topic(spark: SparkSession, data_dir: str, telemetry: ArchivedTopic, base: str) -> tuple[FileTopicSink, FileTopicSink]:
+    """Publish segment metrics and score them off their topic; the topics of metrics and scores."""
+    from roadpulse.plans.model import saved_model
 
-    from roadpulse.plans.model import saved_model_path
-
-    model = PipelineModel.load(saved_model_path(spark, data_dir))
+    model = saved_model(spark, data_dir)
     metrics = FileTopicSink(f"{base}/segment_metrics", topic="segment_metrics")
     scores = FileTopicSink(f"{base}/congestion_scores", topic="congestion_scores")
     J.start_segment_metrics(spark, telemetry, metrics, f"{base}/checkpoints/metrics", DRAIN).awaitTermination()
     published = ArchivedTopic(f"{metrics.path}/batch_id=*")
     J.start_congestion_scoring(spark, published, scores, model, f"{base}/checkpoints/scores", DRAIN).awaitTermination()
-    fields = ["road_segment_id", "window_start", "vehicle_count", "probability", "prediction"]
-    return metrics, last_per_key(scores.read(spark).select(fields), fields[:2], "vehicle_count")
+    return metrics, scores
 
 
 def congestion_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the metrics topic with the saved model and publish to congestion_scores."""
     use_utc(spark)
     _, scores = _scored_topic(spark, data_dir, _topic(data_dir, "telemetry_log"), run_dir(spark, "congestion_scoring"))
-    return scores.select("road_segment_id", "window_start", "probability", "prediction")
+    fields = ["road_segment_id", "window_start", "vehicle_count", "probability", "prediction"]
+    return last_per_key(scores.read(spark).select(fields), fields[:2], "vehicle_count")
 
 
 def live_congestion_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live job: valid telemetry to metrics, metrics to scores, both in a serving table.
 
-    Unusable messages go to the dead-letter topic.  The table has one row per segment
-    and window: its final metrics, also stored by segment and date, and their score.
+    Unusable messages go to the dead-letter topic.  Streams with checkpoints of their own
+    publish the metrics, score them, store their history by segment and date, and take
+    new metrics and scores over into the serving table with each micro-batch.
     """
     use_utc(spark)
     base = run_dir(spark, "live_congestion")
@@ -245,18 +245,12 @@ def live_congestion_serving(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _topic(data_dir, "telemetry_log"), routed, f"{base}/checkpoints/router", trigger=DRAIN
     ).awaitTermination()
     valid = ArchivedTopic(f"{routed.path}/batch_id=*/topic=valid_traffic_stream")
-    published, scores = _scored_topic(spark, data_dir, valid, base)
-
-    key = ["road_segment_id", "window_start"]
-    metrics = last_per_key(J.decode_metrics(published.read(spark)).withColumn("seen", F.col("vehicle_count")), key, "seen")
-    write_metrics_store(metrics, f"{base}/history", mode="errorifexists")
-    # A state without a speed has no score, and no later state loses its speeds again.
-    scores = scores.select(*[F.col(c).alias(f"_{c}") for c in key], "probability", "prediction")
-    same = F.col("road_segment_id").eqNullSafe(F.col("_road_segment_id")) & (F.col("window_start") == F.col("_window_start"))
-    table = SnapshotSink(f"{base}/serving")
-    served = metrics.join(scores, same, "left").select(*J.METRIC_FIELDS, "probability", "prediction")
-    table.write_batch(served, 0)
-    return table.read(spark)
+    published, scores = (ArchivedTopic(f"{sink.path}/batch_id=*") for sink in _scored_topic(spark, data_dir, valid, base))
+    history = J.decode_metrics(published.read_stream(spark))
+    start_metrics_store(history, f"{base}/history", f"{base}/checkpoints/history", DRAIN).awaitTermination()
+    table = f"{base}/serving"
+    start_congestion_serving(spark, published, scores, table, f"{base}/checkpoints/serving", DRAIN).awaitTermination()
+    return read_congestion_serving(spark, table)
 
 
 def sensor_windowed_rollup_final(spark: SparkSession, data_dir: str, delay: str = "10 seconds") -> DataFrame:

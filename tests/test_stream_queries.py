@@ -87,12 +87,10 @@ def test_scores_track_the_rule(spark, sf01):
 
 
 def test_stream_scores_equal_batch_scores_without_weather(spark, sf01):
-    from pyspark.ml import PipelineModel
-
     from roadpulse.operators import model as ML
 
     live = PS.congestion_scoring_stream(spark, sf01)
-    model = PipelineModel.load(PM.saved_model_path(spark, sf01))
+    model = PM.saved_model(spark, sf01)
     batch = ML.score(model, PT.segment_metrics(spark, sf01)).select("road_segment_id", "window_start", "probability", "prediction")
     assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
 
