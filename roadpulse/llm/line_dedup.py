@@ -17,6 +17,8 @@ from roadpulse.llm.text import broadcast_if_small, row_key, written
 
 #: Line hashes (8 bytes each, or 16 with a document) that may be broadcast.
 BROADCAST_ROWS = 1_000_000
+#: Rows of the table of bits that tells which documents change; up to 16 MB.
+MARKS = 1 << 20
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int, lg_k: int = 10, sigmas: float = 4.0) -> DataFrame:
@@ -43,6 +45,24 @@ def boilerplate_lines(lines: DataFrame, min_sites: int, lg_k: int = 10, sigmas:
     return spread.where(sure).select("line").unionByName(exact.select("line"))
 
 
+def _split_by_marks(rows: DataFrame, drops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that may have an entry in ``drops``, by ``doc``, and those that certainly have none.
+
+    Each entry sets one of ``64 * MARKS`` bits.  The table of bits is small at any size of
+    the corpus, so it reaches all rows by broadcast, and only rows whose bit is set need
+    to move for a join.
+    """
+    def place(doc: Column) -> tuple[Column, Column]:
+        return F.pmod(doc, F.lit(MARKS)).cast("int"), F.pmod(F.shiftright(doc, 40), F.lit(64)).cast("int")
+
+    slot, bit = place(F.col("doc"))
+    marks = drops.select(slot.alias("slot"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark"))
+    marks = written(marks.groupBy("slot").agg(F.bit_or("mark").alias("marks")), "line-dedup")
+    marked = rows.withColumn("slot", slot).join(F.broadcast(marks), "slot", "left")
+    known = F.coalesce(F.getbit("marks", bit), F.lit(0)) == 1
+    return marked.where(known).select(*rows.columns), marked.where(~known).select(*rows.columns)
+
+
 def _is_passage(line: Column, min_words: int) -> Column:
     """Whether a line has ``min_words`` words, or six bytes for each: some scripts put no spaces between words."""
     return (
@@ -73,7 +93,8 @@ def remove_boilerplate(
     that loses every line becomes empty; null texts stay null with no lines.  A
     null site counts as one site of its own.  Repeated rows are all returned.
     """
-    row = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
+    row = docs.select(F.struct("*").alias("row"))
+    row = row.withColumn("text", F.col("row")[text_col].cast("string"))
     site = F.coalesce(F.concat(F.lit("="), F.col("row")[site_col].cast("string")), F.lit(""))
     # Hashing skips nulls: the flag tells a missing id from others.
     row = row.withColumns({"id": F.col("row")[id_col], "site": site})
@@ -92,7 +113,10 @@ def remove_boilerplate(
     keepers = written(carried.groupBy("line").agg(first.alias("keeper")), "line-dedup")
     found = lines.select("doc", "line").join(broadcast_if_small(keepers, BROADCAST_ROWS), "line").where("doc != keeper")
     drops = written(found.groupBy("doc").agg(F.collect_set("line").alias("drop")), "line-dedup")
-    joined = row.join(broadcast_if_small(drops, BROADCAST_ROWS // 10), "doc", "left")
+    # The text is taken from the row again after the join: only one copy of it moves.
+    changed, same = _split_by_marks(row.select("row", "doc"), drops)
+    joined = changed.join(drops, "doc", "left").unionByName(same.withColumn("drop", F.lit(None).cast("array<bigint>")))
+    joined = joined.withColumn("text", F.col("row")[text_col].cast("string"))
     kept = F.filter(
         pieces,
         lambda s: (F.length(F.trim(s)) < min_chars) | ~F.array_contains("drop", F.xxhash64(F.lower(F.trim(s)))),
