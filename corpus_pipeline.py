@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.bpe import encode_and_decode
+from roadpulse.llm.bpe import encode
 from roadpulse.llm.decontaminate import find_contamination
 from roadpulse.llm.language import fit_text_model, identify_languages
 from roadpulse.llm.line_dedup import remove_boilerplate
@@ -61,7 +61,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, ready for training."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_and_decode(docs, path).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return encode(docs, path).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [
