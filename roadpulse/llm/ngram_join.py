@@ -17,6 +17,7 @@ Large groups of copies thus cost a comparison or two a set, not one a pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -140,13 +141,39 @@ def _can_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column,
     return similar_size & (left >= F.ceil(percent * (size_a + size_b) / (100 + percent)))
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """How many of a set's n-grams fall into each bin; there are two to four for each bin."""
+    bins = max(1, 1 << max(0, len(grams).bit_length() - 2))
+    counts = np.bincount((grams & np.uint64(bins - 1)).astype(np.int64), minlength=bins)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _most_shared(a: bytes, b: bytes) -> float:
+    """An upper bound, from two sketches, of how many n-grams their sets share."""
+    x, y = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
+    if max(x.max(), y.max()) == 255:  # a full bin may stand for more
+        return math.inf
+    n = min(len(x), len(y))
+    return float(np.minimum(x.reshape(-1, n).sum(axis=0), y.reshape(-1, n).sum(axis=0)).sum())
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough; only their n-grams are stored."""
+    """Those of ``pairs`` (a, b) whose sets are similar enough.
+
+    Sketches, a twentieth of the size of the sets, rule out most of the others first.
+    """
     pairs = written(pairs.distinct(), "near-duplicates")
     members = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-duplicates")
-    packed = F.pandas_udf(lambda s: s.map(lambda t: ngrams(t, n).tobytes()), "binary")
-    sets = texts.join(broadcast_if_small(members, BROADCAST_ROWS), "id", "left_semi").select("id", packed("text").alias("grams"))
-    sets = written(sets, "near-duplicates")
+
+    @F.pandas_udf("size int, sketch binary, grams binary")
+    def packed(texts: pd.Series) -> pd.DataFrame:
+        sets = [ngrams(t, n) for t in texts]
+        return pd.DataFrame({"size": [len(s) for s in sets], "sketch": [_sketch(s) for s in sets], "grams": [s.tobytes() for s in sets]})
+
+    @F.pandas_udf("boolean")
+    def possible(x: pd.DataFrame, y: pd.DataFrame) -> pd.Series:
+        needed = percent * (x["size"] + y["size"])
+        return pd.Series([(100 + percent) * _most_shared(a, b) >= need for a, b, need in zip(x["sketch"], y["sketch"], needed)], dtype=bool)
 
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -159,9 +186,16 @@ def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFra
             out.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pd.Series(out, dtype=bool)
 
-    first = sets.select(F.col("id").alias("a"), F.col("grams").alias("x"))
-    second = sets.select(F.col("id").alias("b"), F.col("grams").alias("y"))
-    return pairs.join(first, "a").join(second, "b").where(similar("x", "y")).select("a", "b")
+    def both(pairs: DataFrame, value: Column) -> DataFrame:
+        first = sets.select(F.col("id").alias("a"), value.alias("x"))
+        second = sets.select(F.col("id").alias("b"), value.alias("y"))
+        return pairs.join(first, "a").join(second, "b")
+
+    sets = texts.join(broadcast_if_small(members, BROADCAST_ROWS), "id", "left_semi").select("id", packed("text").alias("set"))
+    sets = written(sets.select("id", "set.*"), "near-duplicates")
+    close = both(pairs, F.struct("size", "sketch")).where(possible("x", "y")).select("a", "b")
+    close = written(close, "near-duplicates")
+    return both(close, F.col("grams")).where(similar("x", "y")).select("a", "b")
 
 
 def near_duplicates(
