@@ -35,6 +35,8 @@ CONTEXT = (
 
 BROADCAST_ROWS = 1_000_000
 SPANS = "array<struct<start:int,end:int,value:string>>"
+#: Matches placed at once: each step of a fold copies what it has gathered, so long lists are folded in parts.
+BLOCK = 100
 
 
 def _digits(value: Column) -> Column:
@@ -66,15 +68,23 @@ FORMATS = (
 )
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def find_spans(text: Column, pattern: str, hint: str | None = None) -> Column:
     """Leftmost, non-overlapping matches with their places in characters (code points).
 
     ``text`` must be a plain column.  Starts add up the lengths of the matches and of
-    the text between them.
+    the text between them.  The time taken is in proportion to the text.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
     gaps = F.split(text, pattern, -1)
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    pieces = F.filter(
+        F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("value"))),
+        lambda p: p["value"].isNotNull(),
+    )
 
     def add(acc: Column, piece: Column) -> Column:
         start = acc["at"] + F.length(piece["gap"])
@@ -82,11 +92,22 @@ def find_spans(text: Column, pattern: str, hint: str | None = None) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    pieces = F.filter(
-        F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("value"))),
-        lambda p: p["value"].isNotNull(),
-    )
-    spans = F.aggregate(pieces, zero, add, lambda acc: acc["spans"])
+    def placed(part: Column, at: Column) -> Column:
+        return F.aggregate(part, F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")), add, lambda acc: acc["spans"])
+
+    def after(starts: Column, part: Column) -> Column:
+        length = F.aggregate(part, F.lit(0), lambda n, piece: n + F.length(piece["gap"]) + F.length(piece["value"]))
+        return F.concat(starts, F.array(F.element_at(starts, -1) + length))
+
+    def in_parts(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(pieces), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda i: F.slice(pieces, i, BLOCK))
+
+    def joined(parts: Column) -> Column:
+        starts = F.slice(F.aggregate(parts, F.array(F.lit(0)), after), F.lit(1), F.size(parts))
+        return F.flatten(F.zip_with(parts, starts, placed))
+
+    spans = _once(_once(pieces, in_parts), joined)
     return F.when(text.rlike(hint or pattern), spans).otherwise(F.array().cast(SPANS))
 
 
@@ -151,7 +172,8 @@ def find_pii(
     Returns one row per row of ``docs``: the id; ``email``, ``ip``, ``card`` and
     ``phone`` (spans of the fixed formats: start, end, value); ``secret`` (long
     hexadecimal strings); ``learned`` (strings introduced by a pattern with at least
-    ``min_seeds`` different known entities and ``min_confidence``).  Places count
+    ``min_seeds`` different known entities and ``min_confidence``).  A pattern's label has
+    2 to 31 characters; of a longer name, nothing is learned.  Places count
     code points; ends are exclusive.  Null and empty texts have no spans.  Repeated
     rows get equal results.  Other columns are not read.
     """

@@ -55,9 +55,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.concat(*[F.col(k)["start"] for k in (*base, "secret")])
     learned = F.filter("learned", lambda s: ~F.array_contains(known, s["start"]))
     everything = F.concat(fixed, _listed("secret", F.col("secret")), _listed("learned", learned))
+    total = F.size("secret") + F.size(learned)
+    for kind in base:
+        total = total + F.size(kind)
     return found.select(
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in base],
         F.sha2(F.array_join(fixed, ","), 256).alias("base_sha256"), F.array_join(everything, ",").alias("spans"),
+        total.cast("long").alias("n_spans"),
     )
 
 
