@@ -141,8 +141,11 @@ def identify_languages(
 
 
 def visible_text(html: Column) -> Column:
-    """The text of a page without scripts, styles, comments and tags."""
-    hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*+>"
+    """The text of a page without scripts, styles, comments and tags.
+
+    What is never closed hides the rest of the page, as in a browser.
+    """
+    hidden = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<(?=[a-z/!?])[^>]*+(?:>|\z)"
     return F.regexp_replace(html, hidden, " ")
 
 

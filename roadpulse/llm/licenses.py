@@ -1,8 +1,9 @@
 """License scan: exact phrases, and text blocks that contain a license notice.
 
 A block matches a notice if it contains at least ``threshold`` of the notice's
-distinct words.  Blocks are the lines, and overlapping runs of words that go on over
-line breaks, as notices are often wrapped.  The search is an exact set-similarity join: the notices'
+distinct words, with those that name the license and none that name another.  Blocks
+are the short lines, and overlapping runs of words, so words scattered over a long line
+don't count and notices may be wrapped.  The search is an exact set-similarity join: the notices'
 words are ordered by how many documents hold them, rarest first, and a notice is
 looked up only by its first few words in that order (its prefix), one of which
 every match must contain.  Length and position rule out most of the rest.
@@ -25,16 +26,20 @@ PHRASES = (
     ("general public license", "gpl"),
 )
 
-#: License notices as they are put into files, by label.
+#: License notices as they are put into files: label, text, words that a block must hold
+#: to be this notice, and words that make it another license's.
 NOTICES = (
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("mit", "Released under the MIT License", ("mit",), ()),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ("permission", "granted"), ()),
+    ("apache", "Licensed under the Apache License, Version 2.0", ("apache",), ()),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", ("general", "public"), ("lesser", "affero")),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ("redistribution", "binary"), ()),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", ("mozilla",), ()),
+    (
+        "cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        ("creative", "commons", "attribution"), ("noncommercial", "noderivatives", "noderivs", "sharealike", "nc", "nd", "sa"),
+    ),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc", "by", "nc"), ("nd", "sa")),
 )
 
 
@@ -75,11 +80,11 @@ def word_order(texts: DataFrame, vocabulary: list[str]) -> list[str]:
 def prefix_entries(notices, order: list[str], threshold: float) -> list[dict]:
     """For each notice, its first words in ``order``, one of which every matching block holds."""
     entries = []
-    for label, text in notices:
+    for label, text, must, never in notices:
         by_rank = sorted(_notice_words(text), key=order.index)
         need = math.ceil(threshold * len(by_rank))
         for at, word in enumerate(by_rank[: len(by_rank) - need + 1]):
-            entries.append({"word": word, "at": at, "label": label, "need": need, "notice": by_rank})
+            entries.append({"word": word, "at": at, "label": label, "need": need, "notice": by_rank, "must": list(must), "never": list(never)})
     return entries
 
 
@@ -112,7 +117,7 @@ def matching_notices(blocks: DataFrame, index: DataFrame, order: list[str]) -> D
         blocks.select("key", "block", F.posexplode("block").alias("pos", "word"))
         .join(F.broadcast(index), "word")  # a few rows for each notice given
         .where((F.size("block") >= F.col("need")) & (F.least("at", "pos") + after >= F.col("need")))
-        .where(overlap >= F.col("need"))
+        .where((overlap >= F.col("need")) & (F.size(F.array_except("must", "block")) == 0) & ~F.arrays_overlap("never", "block"))
         .select("key", "label", (overlap / F.size("notice")).alias("containment"))
     )
 
@@ -135,7 +140,7 @@ def scan_licenses(
     Repeated rows get equal results.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    order = word_order(texts, sorted({w for _, text in notices for w in _notice_words(text)}))
+    order = word_order(texts, sorted({w for _, text, must, never in notices for w in (*_notice_words(text), *must, *never)}))
     entries = prefix_entries(notices, order, threshold)
     index = _index(docs.sparkSession, entries)
     rare = sorted({e["word"] for e in entries})
@@ -156,9 +161,9 @@ def scan_licenses(
     lines = found.where(F.size("lines") > 0).select("key", F.transform("lines", words).alias("lines"))
     lines = lines.withColumn("words", F.flatten("lines"))
     # A quarter longer than the longest notice, for words put in between.
-    longest = max((len(re.findall("[0-9a-z]+", text.lower())) for _, text in notices), default=1)
-    runs = F.when(F.size("lines") > 1, word_runs(F.col("words"), math.ceil(1.25 * longest)))
-    blocks = F.concat("lines", F.coalesce(runs, F.array().cast("array<array<string>>")))
+    longest = math.ceil(1.25 * max((len(re.findall("[0-9a-z]+", text.lower())) for _, text, *_ in notices), default=1))
+    short = F.filter("lines", lambda line: F.size(line).between(1, 2 * longest))
+    blocks = F.concat(short, word_runs(F.col("words"), longest))
     similar = matching_notices(lines.select("key", F.explode(blocks).alias("words")), index, order)
     similar = written(
         similar.groupBy("key").agg(F.collect_set("label").alias("more"), F.max("containment").alias("best")),

@@ -45,8 +45,8 @@ def _byte_characters() -> dict[int, int]:
 class ByteLevelEncoder:
     """Encodes with a byte-level tokenizer whose ids rank its merges.
 
-    Such files can be run by tiktoken, which is several times faster; any other file
-    is run by the tokenizers library.
+    Such files can be run by tiktoken, which is several times faster; any other file,
+    and texts that tiktoken can't split, are run by the tokenizers library.
     """
 
     PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -72,7 +72,10 @@ class ByteLevelEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``; the strings of special tokens give their ids."""
         if self.fast:
-            return self.fast.encode_to_numpy(text, allowed_special="all").astype(self.dtype)
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all").astype(self.dtype)
+            except ValueError:  # hundreds of thousands of spaces in a row
+                pass
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
 

@@ -41,6 +41,12 @@ def test_encoders_equal_the_tokenizers_library(documents, make, name):
         assert got == expected, text[:50]
 
 
+def test_a_million_spaces():
+    encoder = byte_level_encoder(path("byte_bpe_50k.json"))
+    text = "a" + " " * 1_000_000 + "b"
+    assert encoder.encode(text).tolist() == load(path("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+
+
 def test_some_boundaries_are_forced():
     encoder = forced_boundary_encoder(path("word_bpe_49k.json"))
     assert encoder.fragments("qzx") != ["qzx"] and encoder.fragments("the") == ["the"]

@@ -1,13 +1,14 @@
 """The scans that use only built-in functions, against plain Python over the same rows."""
 
 import hashlib
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.llm.decontaminate import find_contamination
-from roadpulse.llm.licenses import scan_licenses
+from roadpulse.llm.licenses import NOTICES, scan_licenses
 from roadpulse.llm.line_dedup import boilerplate_lines, remove_boilerplate
 from roadpulse.llm.pii import find_pii
 from roadpulse.llm import queries
@@ -118,6 +119,37 @@ def test_notices_wrapped_over_lines(make_docs):
     assert [rows[i].labels for i in range(4)] == [["bsd"]] * 3 + [[]]
 
 
+def notices_by_hand(text):
+    lines = [words(line) for line in (text or "").split("\n")]
+    every = [w for line in lines for w in line]
+    n = math.ceil(1.25 * max(len(words(notice)) for _, notice, *_ in NOTICES))
+    blocks = [set(line) for line in lines if len(line) <= 2 * n]
+    blocks += [set(every[i : i + 2 * n]) for i in range(0, max(len(every) - n, 1), n)]
+    return {
+        label for label, notice, must, never in NOTICES for block in blocks
+        if len(block & set(words(notice))) >= 0.8 * len(set(words(notice))) and block >= set(must) and not block & set(never)
+    }
+
+
+def test_notices_equal_comparing_every_block(make_docs, documents):
+    texts = [r.text for r in documents.collect()] + odd_texts()
+    for _, notice, *_ in NOTICES:
+        w = notice.split()
+        texts += [" ".join(w[:i] + w[i + k :]) for k in (1, 2, 3) for i in range(len(w))]
+        texts += ["\n".join(w), " ".join(w[::-1]), " x y z ".join(w)]
+    rows = scan_licenses(make_docs(texts)).collect()
+    assert {r.doc_id: set(r.labels) for r in rows} == {i: notices_by_hand(t) | set(licenses_by_hand(t)[4].split(",")) - {""} for i, t in enumerate(texts)}
+
+
+def test_other_licenses_get_no_wrong_label(make_docs):
+    album = "The album was released " + "to much praise in many countries " * 20 + "while he drove under the influence without a driving license"
+    texts = [
+        "Released under the BSD License", "Licensed under the Eclipse Public License, version 2.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", album,
+    ]
+    assert all(r.labels == [] and r.score == 0 for r in scan_licenses(make_docs(texts)).collect())
+
+
 # -- personal data -----------------------------------------------------------------------
 
 
@@ -164,6 +196,13 @@ def test_fixed_formats_of_odd_rows(make_docs):
     assert find_pii(make_docs([])).count() == 0
 
 
+def test_many_addresses_in_one_text(make_docs):
+    # Addresses are made up for the test.
+    text = "é " + " ".join(f"u{i}@example.org" for i in range(100_000))
+    spans = find_pii(make_docs([text])).head().email
+    assert len(spans) == 100_000 and all(text[s.start : s.end] == s.value for s in spans)
+
+
 def test_learned_patterns_find_unseen_identifiers(make_docs):
     # Keys and names here are made up for the test.
     known = [f'conf api_key = "{hashlib.md5(bytes([i])).hexdigest()}" end' for i in range(20)]
