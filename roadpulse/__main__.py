@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from roadpulse.plans import model, operations, routing, sensors, storage, streams, telemetry
+from roadpulse.plans import model, operations, routing, sensors, storage, streams, telemetry, vehicles
 from roadpulse.sinks.topics import ConsoleSink, KafkaTopicSink
 from roadpulse.sources.topics import KafkaTopic
 from roadpulse.streaming import jobs as J
@@ -50,6 +50,8 @@ JOBS = {
     "congestion_model_training": model.congestion_model_training,
     "score_congestion_batch": model.score_congestion_batch,
     "latest_congestion_scores": model.latest_congestion_scores,
+    "vehicle_trips": vehicles.vehicle_trips,
+    "missing_segment_repair": vehicles.missing_segment_repair,
     "metrics_backfill": storage.metrics_backfill,
     "raw_message_archive": streams.raw_message_archive,
     "text_to_timestamp_parse": telemetry.text_to_timestamp_parse,
