@@ -163,7 +163,6 @@ def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFra
     Sketches, a twentieth of the size of the sets, rule out most of the others first.
     """
     pairs = written(pairs.distinct(), "near-duplicates")
-    members = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-duplicates")
 
     @F.pandas_udf("size int, sketch binary, grams binary")
     def packed(texts: pd.Series) -> pd.DataFrame:
@@ -186,16 +185,21 @@ def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFra
             out.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pd.Series(out, dtype=bool)
 
-    def both(pairs: DataFrame, value: Column) -> DataFrame:
+    def both(pairs: DataFrame, sets: DataFrame, value: Column) -> DataFrame:
         first = sets.select(F.col("id").alias("a"), value.alias("x"))
         second = sets.select(F.col("id").alias("b"), value.alias("y"))
         return pairs.join(first, "a").join(second, "b")
 
-    sets = texts.join(broadcast_if_small(members, BROADCAST_ROWS), "id", "left_semi").select("id", packed("text").alias("set"))
+    def members(pairs: DataFrame) -> DataFrame:
+        ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-duplicates")
+        return broadcast_if_small(ids, BROADCAST_ROWS)
+
+    sets = texts.join(members(pairs), "id", "left_semi").select("id", packed("text").alias("set"))
     sets = written(sets.select("id", "set.*"), "near-duplicates")
-    close = both(pairs, F.struct("size", "sketch")).where(possible("x", "y")).select("a", "b")
+    close = both(pairs, sets, F.struct("size", "sketch")).where(possible("x", "y")).select("a", "b")
     close = written(close, "near-duplicates")
-    return both(close, F.col("grams")).where(similar("x", "y")).select("a", "b")
+    whole = sets.join(members(close), "id", "left_semi")
+    return both(close, whole, F.col("grams")).where(similar("x", "y")).select("a", "b")
 
 
 def near_duplicates(
