@@ -16,7 +16,7 @@ from roadpulse.session import shared_dir
 from roadpulse.sinks.topics import FileTopicSink
 from roadpulse.sources.topics import ArchivedTopic
 from roadpulse.streaming import jobs as J
-from roadpulse.streaming.sensor_totals import DROPPED
+from roadpulse.streaming.sensor_totals import DROPPED, start_sensor_totals
 from roadpulse.streaming.serving import read_congestion_serving, start_congestion_serving
 from tests.helpers import BASE, envelopes, telemetry
 
@@ -131,6 +131,19 @@ def test_totals_go_on_from_saved_state_with_more_partitions(spark, tmp_path):
     assert sorted(r.reason for r in rejected.collect()) == ["empty", "malformed"]
 
 
+def test_totals_need_no_python_per_key_and_no_single_task_per_date(spark, tmp_path):
+    ids = F.col("id").cast("string")
+    rows = spark.range(400).select(
+        F.lit("s1").alias("serial_number"), (F.col("id") % 200).alias("timestamp_seconds"), F.lit(1).alias("vehicle_class"),
+        ids.alias("id"), F.lit(1).alias("lane"), F.lit(2).alias("vehicle_volume"), F.lit(30.0).alias("vehicle_avg_speed"),
+    )
+    rows.write.parquet(f"{tmp_path}/readings/batch_id=0/topic=readings")
+    query = start_sensor_totals(spark, f"{tmp_path}/readings", f"{tmp_path}/table", f"{tmp_path}/cp", 4, DRAIN)
+    query.awaitTermination()
+    assert {s["operatorName"] for s in query.lastProgress["stateOperators"]} == {"stateStoreSave", "dedupe"}
+    assert len([f for f in os.listdir(f"{tmp_path}/table/date=1970-01-01") if f.endswith(".parquet")]) == 4
+
+
 @pytest.mark.parametrize("stream", ["segment-metrics", "congestion-alerts", "counter-doubling", "counter-console", "topic-relay", "sensor-rollup"])
 def test_command_line_starts_each_stream(monkeypatch, stream):
     from roadpulse import __main__ as cli
