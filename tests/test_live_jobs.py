@@ -57,6 +57,17 @@ def test_late_messages_withdraw_and_restore_an_alert(spark, base):
     assert records.count() == 3, "an alert that still holds is not announced again"
 
 
+def test_alert_state_needs_no_python_and_no_free_windows(spark, base):
+    land(spark, f"{base}/in", [(120 * i, SLOW if i < 3 else FAST, "a") for i in range(50)])
+    metrics = FileTopicSink(f"{base}/metrics")
+    J.start_segment_metrics(spark, ArchivedTopic(f"{base}/in"), metrics, f"{base}/cp/metrics", DRAIN).awaitTermination()
+    source, alerts = ArchivedTopic(f"{base}/metrics/batch_id=*"), FileTopicSink(f"{base}/alerts")
+    query = start_congestion_alerts(spark, source, alerts, f"{base}/cp/alerts", DRAIN)
+    query.awaitTermination()
+    # Three slow windows can be part of five runs.
+    assert [(s["operatorName"], s["numRowsTotal"]) for s in query.lastProgress["stateOperators"]] == [("stateStoreSave", 5)]
+
+
 def test_alerts_of_null_and_empty_segments_stay_apart(spark, base):
     land(spark, f"{base}/in", [(s, SLOW, segment) for s in (0, 130, 250) for segment in (None, "")])
     assert {r.road_segment_id for r in standing_alerts(run_alerts(spark, base)).collect()} == {None, ""}
