@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.plans import operations, routing, storage, telemetry
-from roadpulse.sinks.storage import read_metrics_store
+from roadpulse.sinks.storage import read_metrics_store, write_metrics_store
 from roadpulse.sinks.topics import FileTopicSink
 from roadpulse.sources.drops import device_csv_scan
 from roadpulse.sources.tables import table_path
@@ -98,6 +98,18 @@ def test_stream_and_backfill_share_a_store(spark, base):
     check()
 
 
+def test_many_small_folders_of_the_store_are_shared_among_tasks(spark, base):
+    at = F.lit(BASE)
+    rows = spark.range(100).select(
+        F.concat(F.lit("s"), "id").alias("road_segment_id"), at.alias("window_start"), at.alias("window_end"),
+        F.lit(5.0).alias("avg_speed"), F.lit(1).alias("vehicle_count"), F.lit(1.0).alias("percent_slow"),
+    )
+    write_metrics_store(rows, f"{base}/store")
+    files = [f for _, _, names in os.walk(f"{base}/store") for f in names if f.startswith("part-")]
+    assert len(files) == 100 and len({f.split("-")[1] for f in files}) > 8
+    assert read_metrics_store(spark, f"{base}/store").count() == 100
+
+
 def test_a_new_checkpoint_leaves_older_batches_alone(spark, base):
     from roadpulse.streaming.reliability import start_idempotent_metrics_write
 
