@@ -31,7 +31,7 @@ def start_congestion_serving(
     changes = states.unionByName(scored, allowMissingColumns=True).withColumn("date", F.to_date("window_start"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch.repartition("date").write.mode("append").partitionBy("date").parquet(path)
+        batch.write.mode("append").partitionBy("date").parquet(path)
 
     writer = changes.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).queryName("congestion_serving")
     return (writer.trigger(**trigger) if trigger else writer).start()

@@ -9,6 +9,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from roadpulse.operators import metrics as M
 from roadpulse.operators import model as ML
 from roadpulse.plans import model, sensors
 from roadpulse.register import ModelRegister
@@ -55,6 +56,17 @@ def test_a_score_is_served_only_with_the_metrics_it_belongs_to(spark, tmp_path,
     assert read_congestion_serving(spark, table, ["2026-03-08"]).count() == 0
 
 
+def test_windows_of_one_date_are_served_by_many_tasks(spark, tmp_path):
+    events = J.telemetry_events(envelopes(spark, [telemetry(120 * i) for i in range(64)]))
+    records = J.keyed_metric_records(M.segment_metrics(events))
+    records.repartition(16).write.parquet(f"{tmp_path}/metrics/batch_id=0")
+    records.limit(0).write.parquet(f"{tmp_path}/scores/batch_id=0")
+    metrics, scores = (ArchivedTopic(f"{tmp_path}/{t}/batch_id=*") for t in ("metrics", "scores"))
+    start_congestion_serving(spark, metrics, scores, f"{tmp_path}/table", f"{tmp_path}/cp", DRAIN).awaitTermination()
+    assert len([f for f in os.listdir(f"{tmp_path}/table/date=2026-03-09") if f.endswith(".parquet")]) > 1
+    assert read_congestion_serving(spark, f"{tmp_path}/table").count() == 64
+
+
 def test_registered_versions_stay_and_can_become_current_again(spark, tmp_path, small_model):
     register = ModelRegister(spark, f"{tmp_path}/models")
     assert register.current() is None and register.load() is None
