@@ -159,11 +159,16 @@ def score(model: PipelineModel, features: DataFrame, keep: tuple[str, ...] = ("r
 
 def auc(scored: DataFrame, label: str = "congested") -> float | None:
     """Area under the ROC curve, or None when one class is absent."""
-    counts = scored.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
-    if not counts["p"] or not counts["n"]:
-        return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC")
-    return float(evaluator.evaluate(scored.select(F.col("probability"), F.col(label).cast("double").alias("label"))))
+    # The curve takes several passes, which would each score all rows again.
+    rows = scored.select("probability", F.col(label).cast("double").alias("label")).persist()
+    try:
+        counts = rows.agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")).first()
+        if not counts["p"] or not counts["n"]:
+            return None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC")
+        return float(evaluator.evaluate(rows))
+    finally:
+        rows.unpersist()
 
 
 def split_by_time(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
