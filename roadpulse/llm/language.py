@@ -103,6 +103,8 @@ def identify_languages(
             out.append(list(fits))
         return pd.Series(out)
 
+    # Or else Spark evaluates it again for each filter on its result, in a second Python worker.
+    likelihoods = likelihoods.asNondeterministic()
     value = lambda c: F.lit(None).cast("string") if c is None else F.lower(c.cast("string"))
     facts = rows.select(
         F.struct(*keep).alias("row"), likelihoods(text.cast("string")).alias("fits"), value(declared).alias("declared"),

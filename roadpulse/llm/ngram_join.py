@@ -103,9 +103,13 @@ def _frequencies(counts: DataFrame) -> np.ndarray:
                 total += np.frombuffer(part, "<u4") if len(part) == 4 * COUNTERS else np.frombuffer(part, "<u8")
         yield pd.DataFrame({"counts": [total.tobytes()]})
 
-    while counts.rdd.getNumPartitions() > 8:
-        counts = counts.coalesce(max(8, counts.rdd.getNumPartitions() // 16)).mapInPandas(add, "counts binary")
-    return sum((np.frombuffer(r.counts, "<u8") for r in counts.mapInPandas(add, "counts binary").collect()), np.zeros(COUNTERS, np.uint64))
+    # Each level is stored: chained levels would hold a Python worker each in the same task.
+    parts = counts.rdd.getNumPartitions() // 16
+    while parts > 8:
+        counts = written(counts.coalesce(parts).mapInPandas(add, "counts binary"), "near-duplicates")
+        parts //= 16
+    added = counts.coalesce(8).mapInPandas(add, "counts binary").collect()
+    return sum((np.frombuffer(r.counts, "<u8") for r in added), np.zeros(COUNTERS, np.uint64))
 
 
 def _index(docs: DataFrame, frequencies: np.ndarray, n: int, percent: int) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import random
 
-from roadpulse.llm import queries
+import numpy as np
+from pyspark.sql import functions as F
+
+from roadpulse.llm import ngram_join, queries
 from roadpulse.llm.ngram_join import near_duplicates, ngrams
 
 
@@ -66,3 +69,16 @@ def test_ngrams_are_distinct_runs_of_words():
     assert len(ngrams("a b c d e a b c d e", 5)) == 5
     assert len(ngrams("a b", 5)) == 1 and len(ngrams("", 5)) == 0
     assert ngrams("ab c", 5)[0] != ngrams("a bc", 5)[0]
+
+
+def test_counts_are_added_by_one_python_worker_a_task(spark, monkeypatch):
+    rows = spark.range(0, 40, 1, 40).select(F.lit(np.ones(ngram_join.COUNTERS, "<u4").tobytes()).alias("counts"))
+    plans, collect = [], type(rows).collect
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return collect(df)
+
+    monkeypatch.setattr(type(rows), "collect", noted)
+    assert (ngram_join._frequencies(rows) == 40).all()
+    assert [plan.count("MapInPandas") for plan in plans] == [1]
