@@ -110,6 +110,36 @@ def test_many_small_folders_of_the_store_are_shared_among_tasks(spark, base):
     assert read_metrics_store(spark, f"{base}/store").count() == 100
 
 
+def test_the_dates_of_a_segment_are_written_by_one_task(spark, base):
+    rows = spark.range(200).select(
+        F.concat(F.lit("s"), F.col("id") % 20).alias("road_segment_id"),
+        (F.lit(BASE) + F.make_dt_interval((F.col("id") / 20).cast("int"))).alias("window_start"),
+        F.lit(BASE).alias("window_end"), F.lit(5.0).alias("avg_speed"), F.lit(1).alias("vehicle_count"), F.lit(1.0).alias("percent_slow"),
+    )
+    write_metrics_store(rows, f"{base}/store")
+    for segment in range(20):
+        folder = f"{base}/store/road_segment_id=s{segment}"
+        files = [f for _, _, names in os.walk(folder) for f in names if f.startswith("part-")]
+        assert len(files) == 10 and len({f.split("-")[1] for f in files}) == 1
+
+
+def test_a_backfill_computes_once_and_replaces_segments_that_are_gone(spark, base, monkeypatch):
+    old, new, store = f"{base}/old", f"{base}/new", f"{base}/store"
+    land(spark, table_path(old, "telemetry_log"), [(0, SLOW, s) for s in (None, "", "a", "b")])
+    land(spark, table_path(new, "telemetry_log"), [(0, FAST, "a"), (0, FAST, "c")])
+    write_metrics_store(telemetry.segment_metrics(spark, old), store)
+    written = []
+
+    def write(metrics, *args, **options):
+        written.append(metrics._jdf.queryExecution().optimizedPlan().toString())
+        write_metrics_store(metrics, *args, **options)
+
+    monkeypatch.setattr(storage.St, "write_metrics_store", write)
+    storage.backfill(spark, new, store, ["2026-03-09"])
+    assert {(r.road_segment_id, r.avg_speed) for r in read_metrics_store(spark, store).collect()} == {("a", FAST), ("c", FAST)}
+    assert [plan.count("Relation ") for plan in written] == [2], "one scan of the messages and one of the store"
+
+
 def test_a_new_checkpoint_leaves_older_batches_alone(spark, base):
     from roadpulse.streaming.reliability import start_idempotent_metrics_write
 
