@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +111,32 @@ def test_many_small_folders_of_the_store_are_shared_among_tasks(spark, base):
     assert read_metrics_store(spark, f"{base}/store").count() == 100
 
 
+def test_small_files_of_the_store_are_read_by_few_tasks(spark, base):
+    def rows(speed, count):
+        ids = spark.range(100).select(F.when(F.col("id") > 1, F.concat(F.lit("s"), "id")).when(F.col("id") == 1, "").alias("road_segment_id"))
+        at = F.lit(BASE)
+        return ids.select(
+            "road_segment_id", at.alias("window_start"), at.alias("window_end"),
+            F.lit(speed).alias("avg_speed"), F.lit(count).alias("vehicle_count"), F.lit(1.0).alias("percent_slow"),
+        )
+
+    for state in ((5.0, 1), (7.0, 3), (7.0, 3)):
+        write_metrics_store(rows(*state), f"{base}/store")
+    name, cores = "spark.sql.files.maxPartitionBytes", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(name)
+    spark.conf.set(name, "4m")
+    try:
+        stored = read_metrics_store(spark, f"{base}/store")
+        tasks = re.search(r"Coalesce (\d+)", stored._jdf.queryExecution().executedPlan().toString())
+        assert int(tasks[1]) == max(300 // 8, cores)
+        found = stored.collect()
+    finally:
+        spark.conf.set(name, before)
+    assert len(found) == len({r.road_segment_id for r in found}) == 100
+    assert {None, "", "s2"} < {r.road_segment_id for r in found}
+    assert {(r.avg_speed, r.vehicle_count) for r in found} == {(7.0, 3)}
+
+
 def test_the_dates_of_a_segment_are_written_by_one_task(spark, base):
     rows = spark.range(200).select(
         F.concat(F.lit("s"), F.col("id") % 20).alias("road_segment_id"),
