metrics_backfill: drop messages of other dates before grouping

Symptom: A backfill spent more CPU on reading the messages than the first build of the store, from the same messages.
Evidence: Spark moved the filter on the windows' date below the grouping and wrote the time parse out four times there, so each message's time was parsed up to five times. That stage took 13.7 CPU seconds, and 9.3 in the first build (761,250 messages).
Fix: Messages are filtered by the date of their event time, which stands in the plan twice at most. Windows of two minutes never span midnight, so the rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2653 -> 1598 s, shuffle 0.36 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 68 -> 28 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 12511 -> 9373 s, shuffle 2.21 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.49 GB, longest task 200 -> 272 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2433 -> 2627 s, shuffle 0.36 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 38 -> 61 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -35,9 +35,13 @@ def telemetry_rows(
     return with_event_time(parse_telemetry(log, keep, fields))
 
 
-def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average speed, message count and slow share per segment and 2-minute window."""
-    return M.segment_metrics(telemetry_rows(spark, data_dir, fields=METRIC_INPUT))
+def segment_metrics(spark: SparkSession, data_dir: str, dates: list | None = None) -> DataFrame:
+    """Average speed, message count and slow share per segment and 2-minute window (of chosen UTC dates)."""
+    rows = telemetry_rows(spark, data_dir, fields=METRIC_INPUT)
+    if dates is not None:
+        # No window spans midnight.  A filter on the windows would parse each message's time several times more.
+        rows = rows.where(F.to_date("event_time").isin([F.lit(d).cast("date") for d in dates]))
+    return M.segment_metrics(rows)
 
 
 def segment_metrics_wire(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.functions.scalars import EVENT_TIME_PATTERN
 from roadpulse.plans import operations, routing, storage, telemetry
-from roadpulse.sinks.storage import read_metrics_store, write_metrics_store
+from roadpulse.sinks.storage import read_metrics_store, with_date, write_metrics_store
 from roadpulse.sinks.topics import FileTopicSink
 from roadpulse.sources.drops import device_csv_scan
 from roadpulse.sources.tables import table_path
@@ -167,6 +168,21 @@ def test_a_backfill_computes_once_and_replaces_segments_that_are_gone(spark, bas
     assert [plan.count("Relation ") for plan in written] == [2], "one scan of the messages and one of the store"
 
 
+def test_metrics_of_chosen_dates_parse_times_once_more_at_most(spark, base):
+    midnight = 16 * 3600
+    land(spark, table_path(base, "telemetry_log"), [(s, SLOW, g) for s in (0, midnight - 1, midnight, 2 * midnight) for g in ("a", "", None)])
+    times = ("2026-03-10T01:00:00+02:00", "2026-03-09T23:59:59-00:01", "12:00:00", "", None)
+    odd = [{"timestamp": t, "speed": None, "road_segment_id": "a"} for t in times]
+    envelopes(spark, [*odd, "{", None]).write.mode("append").parquet(table_path(base, "telemetry_log"))
+    windows = with_date(telemetry.segment_metrics(spark, base))
+    for dates in (["2026-03-09"], ["2026-03-09", "2026-03-10"], ["2025-01-01"], []):
+        chosen = telemetry.segment_metrics(spark, base, dates)
+        want = [r for r in windows.collect() if r.date.isoformat() in dates]
+        assert sorted(map(repr, with_date(chosen).collect())) == sorted(map(repr, want))
+        assert bool(want) == ("2026-03-09" in dates)
+        assert chosen._jdf.queryExecution().optimizedPlan().toString().count(EVENT_TIME_PATTERN) <= 2
+
+
 def test_a_new_checkpoint_leaves_older_batches_alone(spark, base):
     from roadpulse.streaming.reliability import start_idempotent_metrics_write
 
